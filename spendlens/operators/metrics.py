@@ -5,6 +5,10 @@
   scores fall into order-preserving value buckets (binade of the score times
   4096 steps inside it), bucket totals give the negatives below each bucket,
   and a window per bucket gives the negatives below each score inside it.
+Both start Spark jobs: the distinct-score table (one row per distinct
+score, not per prescriber) and the scored rows are checkpointed to the
+shared folder before the passes that read them again.
+
 * ``precision_at_top`` finds the k-th highest score exactly with
   :func:`kth_smallest`, then breaks ties at that score by id, again exactly.
 """
@@ -15,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.operators.ranking import kth_smallest, top_count
+from spendlens.plans.workspace import shared_dir
 from spendlens.profile import TOP_FRACTION
 
 STEPS_PER_BINADE = 4096
@@ -36,6 +41,7 @@ def order_bucket(score: Column) -> Column:
 
 def auroc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """One row: exact area under the ROC curve; null when a class is missing."""
+    shared_dir(scored.sparkSession)
     per_score = (
         scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
         .groupBy(F.col(score).cast("double").alias("_s"))
@@ -44,6 +50,7 @@ def auroc(scored: DataFrame, score: str = "score", label: str = "label") -> Data
             F.count_if(F.col(label) != 1).alias("_neg"),
         )
         .withColumn("_b", order_bucket(F.col("_s")))
+        .checkpoint(eager=True)
     )
     per_bucket = per_score.groupBy("_b").agg(F.sum("_neg").alias("_bneg"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -71,6 +78,10 @@ def precision_at_top(scored: DataFrame, score: str = "score", label: str = "labe
     """
     key = order_key if order_key is not None else F.col("npi").cast("bigint")
     rows = scored.select(F.col(score).cast("double").alias("_s"), F.col(label).alias("_y"), key.alias("_id"))
+    # The selection reads its input several times; a reliable checkpoint in
+    # the shared folder computes the scores once and survives lost executors.
+    shared_dir(scored.sparkSession)
+    rows = rows.checkpoint(eager=True)
     k_of = top_count(fraction)
     # The k-th highest score is the (n - k + 1)-th smallest.
     sel = kth_smallest(rows, "_s", lambda n: n - k_of(n) + 1)
@@ -84,7 +95,7 @@ def precision_at_top(scored: DataFrame, score: str = "score", label: str = "labe
         (F.col("_s") > F.col("_cut")) | ((F.col("_s") == F.col("_cut")) & (F.col("_id") <= F.col("_last_id")))
     )
     hits = chosen.agg(F.sum("_y").alias("_hits"))
-    n = scored.agg(F.count(F.lit(1)).alias("n"))
+    n = rows.agg(F.count(F.lit(1)).alias("n"))
     res = n.join(F.broadcast(hits), how="inner")
     k = k_of(F.col("n"))
     return res.select(

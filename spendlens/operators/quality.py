@@ -68,8 +68,10 @@ def _key_stats(df: DataFrame, by: Sequence[str], spec: FeedSpec, weight: Column
         F.sum(w).alias("_rows"),
         *[F.sum(F.when(F.col(c).isNull(), w).otherwise(0)).alias(f"_null_{c}") for c in null_cols],
         F.sum(F.when(F.col(spec.negative_column) < 0, w).otherwise(0)).alias("_negative"),
+        F.sum(F.when(valid_row(spec), w).otherwise(0)).alias("_valid_rows"),
     )
     return per_key.groupBy(*by).agg(
+        F.sum("_valid_rows").alias("_valid_rows"),
         F.sum("_rows").alias("_rows"),
         *[F.sum(f"_null_{c}").alias(f"_null_{c}") for c in null_cols],
         F.sum("_negative").alias("_negative"),
@@ -84,10 +86,14 @@ def quality_report(df: DataFrame, stage: str, spec: FeedSpec = PRESCRIBER_FEED,
     ``with_rows`` each record also carries ``rows``, the input row count,
     from the same single pass.
     """
-    stats = _key_stats(df, (), spec)
-    recs = _records(stats.withColumn("rows", F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint")), ["rows"], spec, True)
+    stats = _key_stats(df, (), spec).select(
+        "*",
+        F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.col("_valid_rows"), F.lit(0)).cast("bigint").alias("valid_rows"),
+    )
+    recs = _records(stats, ["rows", "valid_rows"], spec, True)
     cols = [F.lit(stage).alias("stage"), "check", "value", "threshold", "passed"]
-    return recs.select(*cols, "rows") if with_rows else recs.select(*cols)
+    return recs.select(*cols, "rows", "valid_rows") if with_rows else recs.select(*cols)
 
 
 def null_rates(df: DataFrame, spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:

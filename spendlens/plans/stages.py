@@ -22,7 +22,7 @@ from spendlens.operators import learn, metrics
 from spendlens.operators.conform import clean_year, filter_states
 from spendlens.operators.outcomes import hash_split, label_next_year, split_summary
 from spendlens.operators.quality import STAGE_AFTER, STAGE_BEFORE, log_failures, quality_report
-from spendlens.operators.rollup import GOLD_SCHEMA, prescriber_year_features
+from spendlens.operators.rollup import GOLD_COLUMNS, GOLD_SCHEMA, prescriber_year_features
 from spendlens.profile import FEATURE_YEAR, LABEL_YEAR, PRESCRIBER_FEED, TOP_FRACTION, FeedSpec
 from spendlens.sources.tables import TableStore
 
@@ -115,7 +115,9 @@ class Pipeline:
         silver, typed = clean_year(bronze, year, self.spec)
         before = quality_report(typed, STAGE_BEFORE, self.spec, with_rows=True).collect()
         bronze_rows = int(before[0]["rows"]) if before else 0
-        self.store.replace_partition(silver, self.layout.silver, self.spec.period_column, int(year))
+        no_valid_rows = not before or int(before[0]["valid_rows"]) == 0
+        self.store.replace_partition(silver, self.layout.silver, self.spec.period_column, int(year),
+                                     empty=no_valid_rows)
         written = self.store.scan_partition(self.spark, self.layout.silver, self.spec.period_column, int(year),
                                             SILVER_SCHEMA)
         after = quality_report(written, STAGE_AFTER, self.spec, with_rows=True).collect()
@@ -153,11 +155,13 @@ class Pipeline:
         return self.spark.createDataFrame(rows, "year int, bronze_rows bigint, silver_rows bigint")
 
     # -- gold -------------------------------------------------------------
-    def gold_year(self, year: int) -> int:
+    def gold_year(self, year: int) -> None:
         silver = self.store.scan_partition(self.spark, self.layout.silver, self.spec.period_column, int(year),
                                            SILVER_SCHEMA)
-        return self.store.replace_partition(prescriber_year_features(silver, self.spec), self.layout.gold, "year",
-                                            int(year))
+        # Counting stored Parquet rows reads only file footers.
+        empty = silver.count() == 0
+        self.store.replace_partition(prescriber_year_features(silver, self.spec), self.layout.gold, "year",
+                                     int(year), empty=empty)
 
     def stage_gold(self, years: Sequence[int]) -> DataFrame:
         """Per year: read that year of silver, roll it up, replace that year of gold."""
@@ -169,10 +173,10 @@ class Pipeline:
         return self.gold()
 
     def silver(self) -> DataFrame:
-        return self.store.read(self.spark, self.layout.silver, SILVER_SCHEMA)
+        return self.store.read(self.spark, self.layout.silver, SILVER_SCHEMA).select(*self.spec.silver_columns)
 
     def gold(self) -> DataFrame:
-        return self.store.read(self.spark, self.layout.gold, GOLD_SCHEMA)
+        return self.store.read(self.spark, self.layout.gold, GOLD_SCHEMA).select(*GOLD_COLUMNS)
 
     def quality_log(self) -> DataFrame:
         return self.store.read(self.spark, self.layout.quality_log, QUALITY_SCHEMA)

@@ -15,7 +15,7 @@ as zero rows of the right shape.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,32 +67,33 @@ class TableStore:
         out = df.coalesce(1) if single_file else df
         out.write.mode("append").parquet(self.path(name))
 
-    def replace_partition(self, df: DataFrame, name: str, column: str, value) -> int:
-        """Replace exactly the ``column = value`` part of the table; returns rows written.
+    def replace_partition(self, df: DataFrame, name: str, column: str, value, empty: bool | None = None) -> None:
+        """Replace exactly the ``column = value`` part of the table.
 
         A missing table is created. Rows with another value (or null) make
-        the job fail before commit, leaving the table as it was.
+        the write job fail before commit, leaving the table as it was.
+        ``empty`` says whether ``df`` has no rows when the caller already
+        knows it; otherwise a one-row probe job finds out. Empty input
+        clears the partition.
         """
         spark = df.sparkSession
-        guard = F.when(F.col(column) == F.lit(value), F.col(column)).otherwise(
-            F.raise_error(F.lit(f"row outside {column}={value} offered to {name}"))
-        )
-        checked = df.withColumn(column, guard)
-        obs = Observation(f"replace_{name}_{column}_{value}".replace("-", "_"))
-        observed = checked.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if empty is None:
+            empty = df.isEmpty()
+        if empty:
+            cleared = spark.createDataFrame([], df.drop(column).schema)
+            cleared.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
+            return
+        marker = f"row outside {column}={value} offered to {name}"
+        guard = F.when(F.col(column) == F.lit(value), F.col(column)).otherwise(F.raise_error(F.lit(marker)))
         try:
             (
-                observed.write.mode("overwrite")
+                df.withColumn(column, guard)
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(column)
                 .parquet(self.path(name))
             )
         except Exception as exc:
-            if f"row outside {column}={value}" in str(exc):
+            if marker in str(exc):
                 raise PartitionMismatch(f"{name}: rows outside {column}={value}; nothing written") from exc
             raise
-        rows = int(obs.get.get("rows", 0) or 0)
-        if rows == 0:
-            empty = spark.createDataFrame([], df.drop(column).schema)
-            empty.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
-        return rows
