@@ -385,3 +385,42 @@ def _silver_schema() -> str:
     from spendlens.plans.stages import SILVER_SCHEMA
 
     return SILVER_SCHEMA
+
+
+# -- streams ------------------------------------------------------------------
+def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spendlens.sources.feed import FEED_TABLE
+    from spendlens.streaming.landing import read_feed_stream
+
+    schema = read_feed(spark, data_dir).schema
+    return read_feed_stream(spark, data_dir, schema, file_glob=f"{FEED_TABLE}.parquet")
+
+
+def stream_ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into per-year bronze data; rows stored per year once drained."""
+    from spendlens.streaming.landing import drain, start_bronze
+
+    root = fresh_root(spark, "stream-bronze")
+    drain(start_bronze(_feed_stream(spark, data_dir), f"{root}/bronze", f"{root}/_checkpoint"))
+    stored = spark.read.parquet(f"{root}/bronze")
+    return stored.groupBy(F.col("feed_year").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows")
+    )
+
+
+def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into silver; the stored silver rows once drained."""
+    from spendlens.streaming.landing import drain, start_silver
+
+    root = fresh_root(spark, "stream-silver")
+    drain(start_silver(_feed_stream(spark, data_dir), f"{root}/silver", f"{root}/_checkpoint"))
+    return spark.read.parquet(f"{root}/silver").select(*SILVER_COLUMNS)
+
+
+def stream_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into running prescriber-year totals; the totals once drained."""
+    from spendlens.streaming.landing import current_totals, drain, start_totals
+
+    root = fresh_root(spark, "stream-totals")
+    drain(start_totals(_feed_stream(spark, data_dir), f"{root}/changes", f"{root}/_checkpoint"))
+    return current_totals(spark, f"{root}/changes")
