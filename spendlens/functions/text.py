@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Runs of ASCII white space: space, tab, line feed, carriage return, form feed, vertical tab.
-ASCII_SPACE_RUN = "[ \\t\\n\\r\\f\\x0B]+"
+# ASCII white space other than the space itself: tab, line feed, carriage return, form feed, vertical tab.
+OTHER_ASCII_SPACE = "\t\n\r\f\x0b"
 
 
 def squash_text(column: Column | str, upper: bool = False) -> Column:
@@ -16,6 +16,10 @@ def squash_text(column: Column | str, upper: bool = False) -> Column:
     space. No-break spaces and accented letters are left as they are.
     """
     col = F.col(column) if isinstance(column, str) else column
-    text = F.trim(F.regexp_replace(col, ASCII_SPACE_RUN, " "))
+    # Map every ASCII white-space character to a space (a character table,
+    # no regex), and only run the regex when two spaces actually meet.
+    spaced = F.translate(col, OTHER_ASCII_SPACE, " " * len(OTHER_ASCII_SPACE))
+    single = F.when(F.instr(spaced, "  ") > 0, F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
+    text = F.trim(single)
     text = F.when(text != "", text)
     return F.upper(text) if upper else text

@@ -98,11 +98,17 @@ def silver_from_typed(typed: DataFrame, spec: FeedSpec = PRESCRIBER_FEED, period
 
     With ``period`` the rows are one period's; without it ``typed`` must
     already carry the period column, and duplicates are judged within it.
+
+    Copies are collapsed first and validity is carried as an aggregate of
+    each distinct row. A plain filter would be pushed below the typing
+    projection and evaluate every parse and normalisation a second time;
+    as an aggregate result it stays above, reads the typed columns once,
+    and invalid rows (a small share) only cost their partial aggregate.
     """
-    valid = filter_valid_rows(typed, spec)
-    if period is not None:
-        valid = stamp_period(valid, period, spec)
-    return dedupe_exact(valid.select(*spec.silver_columns))
+    rows = typed if period is None else stamp_period(typed, period, spec)
+    cols = list(spec.silver_columns)
+    distinct_rows = rows.select(*cols).groupBy(*cols).agg(F.max(valid_row(spec)).alias("_valid"))
+    return distinct_rows.where(F.col("_valid")).select(*cols)
 
 
 def typed_with_period(raw: DataFrame, spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:

@@ -15,7 +15,7 @@ from spendlens.operators.conform import clean_year, silver_from_typed, typed_wit
 from spendlens.operators.rollup import prescriber_year_features
 from spendlens.profile import PRESCRIBER_FEED, FeedSpec
 from spendlens.sources.delimited import parse_csv_lines
-from spendlens.sources.feed import feed_year, read_feed, read_revision_lines
+from spendlens.sources.feed import read_feed, read_feed_year, read_revision_lines
 
 
 def typed_all(spark: SparkSession, data_dir: str, spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:
@@ -30,12 +30,11 @@ def silver_all(spark: SparkSession, data_dir: str, spec: FeedSpec = PRESCRIBER_F
 
 def silver_years(spark: SparkSession, data_dir: str, years: Sequence[int], spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:
     """Silver rows of the given years only; the year filter reaches the scan."""
-    feed = read_feed(spark, data_dir).where(F.col(spec.raw_period_column).isin([int(y) for y in years]))
-    return silver_from_typed(typed_with_period(feed, spec), spec)
+    return silver_from_typed(typed_with_period(read_feed(spark, data_dir, years, spec), spec), spec)
 
 
 def silver_year(spark: SparkSession, data_dir: str, year: int, spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:
-    return clean_year(feed_year(read_feed(spark, data_dir), year, spec), year, spec)[0]
+    return clean_year(read_feed_year(spark, data_dir, year, spec), year, spec)[0]
 
 
 def gold_all(spark: SparkSession, data_dir: str, spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:
@@ -47,6 +46,20 @@ def gold_years(spark: SparkSession, data_dir: str, years: Sequence[int], spec: F
     return prescriber_year_features(silver_years(spark, data_dir, years, spec), spec)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder.
+
+    For plans that read the same derived table several times (a cutoff is
+    computed from gold and then joined back to it): without this, each read
+    recomputes gold from the raw rows. The checkpoint also cuts the lineage,
+    so a lost executor does not send the job back to the raw scan.
+    """
+    from spendlens.plans.workspace import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def revision_records(spark: SparkSession, data_dir: str, spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:
     """The re-delivered file's data lines parsed into raw text records."""
     return parse_csv_lines(read_revision_lines(spark, data_dir), spec.raw_columns)

@@ -15,7 +15,7 @@ from spendlens.plans import datasets as ds
 from spendlens.plans.stages import Experiment, Layout, Pipeline
 from spendlens.plans.workspace import fresh_root, shared_dir
 from spendlens.profile import DEFAULT_STATES, FEATURE_YEAR, FEED_YEARS, LABEL_YEAR, PRESCRIBER_FEED, TOP_FRACTION
-from spendlens.sources.feed import feed_year, read_feed, read_state_codes
+from spendlens.sources.feed import read_feed, read_feed_year, read_state_codes
 from spendlens.sources.tables import TableStore
 
 AUDIT_YEAR = 2023
@@ -53,14 +53,14 @@ def dedupe_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_year_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows of the audit year; the before-cleaning audit is run and logged first."""
-    silver, typed = conform.clean_year(feed_year(read_feed(spark, data_dir), AUDIT_YEAR), AUDIT_YEAR)
+    silver, typed = conform.clean_year(read_feed_year(spark, data_dir, AUDIT_YEAR), AUDIT_YEAR)
     quality.log_failures([r.asDict() for r in quality.quality_report(typed, quality.STAGE_BEFORE).collect()])
     return silver
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten landed rows of the audit year, unchanged."""
-    return feed_year(read_feed(spark, data_dir), AUDIT_YEAR).limit(10)
+    return read_feed_year(spark, data_dir, AUDIT_YEAR).limit(10)
 
 
 def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- quality ----------------------------------------------------------------
 def _typed_year(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    return conform.conform(feed_year(read_feed(spark, data_dir), year))
+    return conform.conform(read_feed_year(spark, data_dir, year))
 
 
 def check_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,11 +181,11 @@ def top_fraction_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cutoff_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outcomes.cutoff_report(ds.gold_all(spark, data_dir))
+    return outcomes.cutoff_report(ds.checkpointed(ds.gold_all(spark, data_dir)))
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    gold = ds.gold_years(spark, data_dir, [FEATURE_YEAR, LABEL_YEAR])
+    gold = ds.checkpointed(ds.gold_years(spark, data_dir, [FEATURE_YEAR, LABEL_YEAR]))
     return outcomes.label_next_year(
         gold.where(F.col("year") == FEATURE_YEAR), gold.where(F.col("year") == LABEL_YEAR), TOP_FRACTION
     )
@@ -196,11 +196,11 @@ def label_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_all_year_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outcomes.label_all_year_pairs(ds.gold_all(spark, data_dir), FEATURE_YEARS)
+    return outcomes.label_all_year_pairs(ds.checkpointed(ds.gold_all(spark, data_dir)), FEATURE_YEARS)
 
 
 def top_group_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outcomes.top_group_transitions(ds.gold_all(spark, data_dir), FEATURE_YEARS)
+    return outcomes.top_group_transitions(ds.checkpointed(ds.gold_all(spark, data_dir)), FEATURE_YEARS)
 
 
 # -- model --------------------------------------------------------------------
@@ -218,8 +218,7 @@ def log_and_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _experiment(spark: SparkSession, data_dir: str) -> Experiment:
-    shared_dir(spark)
-    gold = ds.gold_years(spark, data_dir, [FEATURE_YEAR, LABEL_YEAR])
+    gold = ds.checkpointed(ds.gold_years(spark, data_dir, [FEATURE_YEAR, LABEL_YEAR]))
     return Experiment.prepare(
         gold.where(F.col("year") == FEATURE_YEAR), gold.where(F.col("year") == LABEL_YEAR), TOP_FRACTION
     )
@@ -291,8 +290,7 @@ def _pipeline(spark: SparkSession, label: str) -> Pipeline:
 
 
 def _source(spark: SparkSession, data_dir: str):
-    feed = read_feed(spark, data_dir)
-    return lambda year: feed_year(feed, year)
+    return lambda year: read_feed_year(spark, data_dir, year)
 
 
 def _built(spark: SparkSession, data_dir: str, label: str, gold: bool = True) -> Pipeline:

@@ -313,13 +313,30 @@ class Experiment:
         }
 
     def compare(self) -> list[dict]:
-        """Metrics of baseline, logistic regression and boosted trees on the same test rows."""
-        results = [{"model": "baseline", "params": {}, **self.evaluate(self.baseline_scores())}]
-        if self.context()["n_train"] == 0:
-            for name in ("logistic_regression", "gradient_boosted_trees"):
-                results.append({"model": name, "params": {}, "auroc": None, "precision_at_top_10pct": None})
-            return results
+        """Metrics of baseline, logistic regression and boosted trees on the same test rows.
+
+        The three are independent, so they run as concurrent Spark jobs from
+        separate threads and share the cluster instead of queueing.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
         params = {"logistic_regression": learn.LOGISTIC_PARAMS, "gradient_boosted_trees": learn.TREE_PARAMS}
-        for name, scored in self.model_scores().items():
-            results.append({"model": name, "params": params[name], **self.evaluate(scored)})
-        return results
+        trained = self.context()["n_train"] > 0
+        fitted = self.fitted_features() if trained else None
+
+        def baseline() -> dict:
+            return {"model": "baseline", "params": {}, **self.evaluate(self.baseline_scores())}
+
+        def learned(name: str) -> dict:
+            if fitted is None:
+                return {"model": name, "params": {}, "auroc": None, "precision_at_top_10pct": None}
+            train_x = fitted.transform(self.train)
+            fit = learn.fit_logistic if name == "logistic_regression" else learn.fit_boosted_trees
+            model = fit(train_x)
+            scored = learn.score_with(model, fitted.transform(self.test))
+            return {"model": name, "params": params[name], **self.evaluate(scored)}
+
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            jobs = [pool.submit(baseline), pool.submit(learned, "logistic_regression"),
+                    pool.submit(learned, "gradient_boosted_trees")]
+            return [j.result() for j in jobs]
