@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from spendlens.functions import exact_sum
 from spendlens.operators.conform import filter_states, typed_with_period, valid_row
-from spendlens.operators.rollup import brand_flag
+from spendlens.operators.rollup import brand_flag, distinct_count
 from spendlens.profile import PRESCRIBER_FEED, FeedSpec
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -109,7 +109,7 @@ def totals_stream(raw: DataFrame, spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame
         exact_sum(money).alias("total_cost"),
         F.sum(F.when(brand, claims).otherwise(F.lit(0))).alias("brand_claims"),
         exact_sum(F.when(brand, money).otherwise(F.lit(0.0))).alias("brand_cost"),
-        F.size(F.collect_set(spec.item_column)).alias("distinct_drugs"),
+        distinct_count(spec.item_column).alias("distinct_drugs"),
     )
 
 
