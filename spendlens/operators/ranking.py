@@ -58,8 +58,8 @@ def kth_smallest(
     else:
         stats = stats.withColumn("_k", rank(F.col("_n")).cast("bigint"))
     pos = F.col("_k") * F.lit(grid) / F.col("_n")
-    lo_idx = F.greatest(F.floor(pos) - 1, F.lit(0)).cast("int")
-    hi_idx = F.least(F.ceil(pos) + 1, F.lit(grid)).cast("int")
+    lo_idx = F.least(F.greatest(F.floor(pos) - 1, F.lit(0)), F.lit(grid)).cast("int")
+    hi_idx = F.least(F.greatest(F.ceil(pos) + 1, F.lit(0)), F.lit(grid)).cast("int")
     stats = stats.select(
         *by,
         "_n",
