@@ -93,6 +93,24 @@ def stamp_period(df: DataFrame, period: int, spec: FeedSpec = PRESCRIBER_FEED) -
     return df.withColumn(spec.period_column, F.lit(int(period)).cast("int"))
 
 
+def distinct_with_copies(typed: DataFrame, spec: FeedSpec = PRESCRIBER_FEED, period: int | None = None) -> DataFrame:
+    """Distinct typed rows with ``_copies`` (how often each was delivered) and ``_valid``.
+
+    Copies collapse map-side before the shuffle, so a row delivered a
+    million times costs one partial-aggregate entry per task.
+    """
+    rows = typed if period is None else stamp_period(typed, period, spec)
+    cols = list(spec.silver_columns)
+    return rows.select(*cols).groupBy(*cols).agg(
+        F.count(F.lit(1)).alias("_copies"), F.max(valid_row(spec)).alias("_valid")
+    )
+
+
+def silver_from_distinct(distinct_rows: DataFrame, spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:
+    """Silver rows: the valid distinct rows."""
+    return distinct_rows.where(F.col("_valid")).select(*spec.silver_columns)
+
+
 def silver_from_typed(typed: DataFrame, spec: FeedSpec = PRESCRIBER_FEED, period: int | None = None) -> DataFrame:
     """Validate, de-duplicate and stamp typed rows.
 
@@ -105,10 +123,7 @@ def silver_from_typed(typed: DataFrame, spec: FeedSpec = PRESCRIBER_FEED, period
     as an aggregate result it stays above, reads the typed columns once,
     and invalid rows (a small share) only cost their partial aggregate.
     """
-    rows = typed if period is None else stamp_period(typed, period, spec)
-    cols = list(spec.silver_columns)
-    distinct_rows = rows.select(*cols).groupBy(*cols).agg(F.max(valid_row(spec)).alias("_valid"))
-    return distinct_rows.where(F.col("_valid")).select(*cols)
+    return silver_from_distinct(distinct_with_copies(typed, spec, period), spec)
 
 
 def typed_with_period(raw: DataFrame, spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:

@@ -79,7 +79,8 @@ def _key_stats(df: DataFrame, by: Sequence[str], spec: FeedSpec, weight: Column
     )
 
 
-def quality_report(df: DataFrame, stage: str, spec: FeedSpec = PRESCRIBER_FEED, with_rows: bool = False) -> DataFrame:
+def quality_report(df: DataFrame, stage: str, spec: FeedSpec = PRESCRIBER_FEED, with_rows: bool = False,
+                   weight: str | None = None) -> DataFrame:
     """The eight quality records of ``df``: stage, check, value, threshold, passed.
 
     On empty input every value is 0.0 and every check passes. With

@@ -15,11 +15,12 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import learn, metrics
-from spendlens.operators.conform import clean_year, filter_states
+from spendlens.operators.conform import conform, distinct_with_copies, filter_states, silver_from_distinct
 from spendlens.operators.outcomes import hash_split, label_next_year, split_summary
 from spendlens.operators.quality import STAGE_AFTER, STAGE_BEFORE, log_failures, quality_report
 from spendlens.operators.rollup import GOLD_COLUMNS, GOLD_SCHEMA, prescriber_year_features
@@ -101,23 +102,35 @@ class Pipeline:
         done = self._finished("bronze")
         rows = []
         for year in years:
-            if year not in done:
-                self.ingest_year(source, year, states)
+            if year in done:
+                count = self.store.read(self.spark, self.layout.bronze(year), RAW_SCHEMA).count()
+            else:
+                count = self.ingest_year(source, year, states)
                 self._mark("bronze", year)
-            count = self.store.read(self.spark, self.layout.bronze(year), RAW_SCHEMA).count()
             rows.append((int(year), self.layout.bronze(year), int(count)))
         return self.spark.createDataFrame(rows, "year int, bronze_table string, rows bigint")
 
     # -- silver -----------------------------------------------------------
     def silver_year(self, year: int) -> tuple[int, int]:
-        """Clean one bronze year into silver, audit before and after, log the audit."""
+        """Clean one bronze year into silver, audit before and after, log the audit.
+
+        The typed rows are collapsed into distinct rows with their copy
+        counts once and kept (memory, spilling to disk) for the two jobs
+        that read them: the before-cleaning audit, which weights each
+        distinct row by its copies, and the silver write. A lost block is
+        recomputed from the bronze table.
+        """
         bronze = self.store.read(self.spark, self.layout.bronze(year), RAW_SCHEMA)
-        silver, typed = clean_year(bronze, year, self.spec)
-        before = quality_report(typed, STAGE_BEFORE, self.spec, with_rows=True).collect()
-        bronze_rows = int(before[0]["rows"]) if before else 0
-        no_valid_rows = not before or int(before[0]["valid_rows"]) == 0
-        self.store.replace_partition(silver, self.layout.silver, self.spec.period_column, int(year),
-                                     empty=no_valid_rows)
+        distinct = distinct_with_copies(conform(bronze, self.spec), self.spec, period=year)
+        distinct = distinct.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            before = quality_report(distinct, STAGE_BEFORE, self.spec, with_rows=True, weight="_copies").collect()
+            bronze_rows = int(before[0]["rows"]) if before else 0
+            no_valid_rows = not before or int(before[0]["valid_rows"]) == 0
+            self.store.replace_partition(silver_from_distinct(distinct, self.spec), self.layout.silver,
+                                         self.spec.period_column, int(year), empty=no_valid_rows)
+        finally:
+            distinct.unpersist()
         written = self.store.scan_partition(self.spark, self.layout.silver, self.spec.period_column, int(year),
                                             SILVER_SCHEMA)
         after = quality_report(written, STAGE_AFTER, self.spec, with_rows=True).collect()
