@@ -85,9 +85,11 @@ def quality_report(df: DataFrame, stage: str, spec: FeedSpec = PRESCRIBER_FEED,
 
     On empty input every value is 0.0 and every check passes. With
     ``with_rows`` each record also carries ``rows``, the input row count,
-    from the same single pass.
+    and ``valid_rows``, how many of them pass validation, from the same
+    pass. ``weight`` names a column counting each row that many times, for
+    rows already collapsed into distinct rows with their number of copies.
     """
-    stats = _key_stats(df, (), spec).select(
+    stats = _key_stats(df, (), spec, weight=None if weight is None else F.col(weight)).select(
         "*",
         F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.col("_valid_rows"), F.lit(0)).cast("bigint").alias("valid_rows"),

@@ -85,3 +85,14 @@ def test_model_stage_records_runs(spark, scratch_dir):
     assert names == {"baseline_prior_year_brand_cost", "logistic_regression", "gradient_boosted_trees"}
     assert log.select("run_id").distinct().count() == 3
     assert log.where((F.col("kind") == "param") & (F.col("key") == "states")).select("value").distinct().first()[0] == "RI"
+
+
+def test_stored_audit_equals_one_pass_audit(spark, scratch_dir):
+    from spendlens.operators import conform, quality
+
+    pipe = _pipe(spark, scratch_dir)
+    pipe.stage_bronze(_source(spark), [2022, 2023])
+    pipe.stage_silver([2022, 2023])
+    stored = {(r["year"], r["stage"], r["check"]): r["value"] for r in pipe.quality_log().collect()}
+    one_pass = quality.audit_both_stages(conform.typed_with_period(feed_df(spark, FEED)), [2022, 2023])
+    assert stored == {(r["year"], r["stage"], r["check"]): r["value"] for r in one_pass.collect()}
