@@ -139,25 +139,53 @@ def audit_both_stages(typed: DataFrame, periods: Sequence[int], spec: FeedSpec =
     """Both stages of the audit for every period, from one scan of ``typed``.
 
     ``typed`` carries the period column. Rows are first collapsed into
-    distinct rows with a copy count (the same shuffle de-duplication needs);
-    ``before_cleaning`` figures weight each distinct row by its copies,
-    ``after_cleaning`` figures count each valid distinct row once, which is
-    exactly the silver table. Each period is judged on its own rows only;
-    periods without rows get zeros. Returns stage, check, value, threshold,
-    passed and the period column.
+    distinct rows with a copy count (the same shuffle de-duplication needs).
+    One per-key aggregate then yields both stages at once:
+    ``before_cleaning`` weights each distinct row by its copies,
+    ``after_cleaning`` counts each valid distinct row once, which is exactly
+    the silver table. Each period is judged on its own rows only; periods
+    without rows get zeros. Returns stage, check, value, threshold, passed
+    and the period column.
     """
     p = spec.period_column
     cols = [*spec.clean_columns, p]
     distinct_rows = typed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    flagged = distinct_rows.withColumn("_valid", valid_row(spec))
-    before = _key_stats(flagged, (p,), spec, weight=F.col("_copies"))
-    after = _key_stats(flagged.where(F.col("_valid")), (p,), spec)
+    flagged = distinct_rows.withColumn("_after", valid_row(spec).cast("int"))
+    null_cols = [c for c, _ in spec.null_rate_thresholds]
+    weights = {"b": F.col("_copies"), "a": F.col("_after")}
+
+    def sums(tag: str, w) -> list:
+        return [
+            F.sum(w).alias(f"{tag}_rows"),
+            *[F.sum(F.when(F.col(c).isNull(), w).otherwise(0)).alias(f"{tag}_null_{c}") for c in null_cols],
+            F.sum(F.when(F.col(spec.negative_column) < 0, w).otherwise(0)).alias(f"{tag}_negative"),
+        ]
+
+    per_key = flagged.groupBy(p, *spec.key_columns).agg(*sums("b", weights["b"]), *sums("a", weights["a"]))
+    names = ["rows", *[f"null_{c}" for c in null_cols], "negative"]
+    per_period = per_key.groupBy(p).agg(
+        *[F.sum(f"{tag}_{n}").alias(f"{tag}_{n}") for tag in ("b", "a") for n in names],
+        *[F.count_if(F.col(f"{tag}_rows") > 1).alias(f"{tag}_repeated_keys") for tag in ("b", "a")],
+    )
     frame = typed.sparkSession.createDataFrame([(int(x),) for x in periods], f"{p} int")
-    parts = []
-    for stage, stats in ((STAGE_BEFORE, before), (STAGE_AFTER, after)):
-        recs = _records(frame.join(stats, on=p, how="left"), (p,), spec, True)
-        parts.append(recs.select(F.lit(stage).alias("stage"), "check", "value", "threshold", "passed", p))
-    return parts[0].unionByName(parts[1])
+    full = frame.join(per_period, on=p, how="left")
+    # Both stages unpivot from the same row, so the plan never branches.
+    structs = []
+    for stage, tag in ((STAGE_BEFORE, "b"), (STAGE_AFTER, "a")):
+        rows = F.coalesce(F.col(f"{tag}_rows"), F.lit(0)).cast("double")
+        entries = [
+            (f"null_rate:{c}", _rate(F.coalesce(F.col(f"{tag}_null_{c}"), F.lit(0)).cast("double"), rows), float(t))
+            for c, t in spec.null_rate_thresholds
+        ]
+        entries.append((NEGATIVE_CHECK, F.coalesce(F.col(f"{tag}_negative"), F.lit(0)).cast("double"), 0.0))
+        entries.append((DUPLICATE_CHECK, F.coalesce(F.col(f"{tag}_repeated_keys"), F.lit(0)).cast("double"), 0.0))
+        structs += [
+            F.struct(F.lit(stage).alias("stage"), F.lit(name).alias("check"), value.alias("value"),
+                     F.lit(threshold).alias("threshold"))
+            for name, value, threshold in entries
+        ]
+    out = full.select(p, F.inline(F.array(*structs)))
+    return out.select("stage", "check", "value", "threshold", (F.col("value") <= F.col("threshold")).alias("passed"), p)
 
 
 def log_failures(records: list[dict]) -> None:

@@ -80,22 +80,21 @@ def check_negative_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.negative_cost_rows(_typed_year(spark, data_dir, AUDIT_YEAR))
 
 
+def _audit_year(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    """Both audit stages of one year, from one scan of its rows."""
+    typed = conform.typed_with_period(read_feed(spark, data_dir, [year]))
+    return quality.audit_both_stages(typed, [year])
+
+
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys of the audit year, before and after cleaning."""
-    typed = _typed_year(spark, data_dir, AUDIT_YEAR)
-    silver = conform.silver_from_typed(typed, period=AUDIT_YEAR)
-    return quality.duplicate_keys(typed, quality.STAGE_BEFORE).unionByName(
-        quality.duplicate_keys(silver, quality.STAGE_AFTER)
-    )
+    audit = _audit_year(spark, data_dir, AUDIT_YEAR)
+    return audit.where(F.col("check") == quality.DUPLICATE_CHECK).select("stage", "check", "value")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit year's eight records for each stage."""
-    typed = _typed_year(spark, data_dir, AUDIT_YEAR)
-    silver = conform.silver_from_typed(typed, period=AUDIT_YEAR)
-    return quality.quality_report(typed, quality.STAGE_BEFORE).unionByName(
-        quality.quality_report(silver, quality.STAGE_AFTER)
-    )
+    return _audit_year(spark, data_dir, AUDIT_YEAR).select(*quality.REPORT_COLUMNS)
 
 
 def quality_report_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
