@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions import guarded_ratio
 from spendlens.operators.ranking import ACCURACY, kth_smallest, top_fraction_rank
 from spendlens.operators.rollup import GOLD_COLUMNS
 from spendlens.profile import TOP_FRACTION
@@ -27,6 +28,37 @@ def cutoffs_by_year(gold: DataFrame, value: str = "brand_cost", fraction: str =
     return res.select("year", "n", F.col("kth").alias("cutoff"))
 
 
+def group_cutoff_report(gold: DataFrame, by: Sequence[str], value: str = "brand_cost",
+                        fraction: str = TOP_FRACTION) -> DataFrame:
+    """Per group of ``by``: prescribers, summed spend, brand share, the exact
+    top-fraction cutoff within the group and how many lie strictly above it.
+
+    Rows with a null group key are left out. The groups (for example year x
+    specialty) are many but bounded by the specialty list; every step is a
+    grouped aggregate or a join on the group key, never a sort of a group.
+    """
+    by = list(by)
+    known = F.lit(True)
+    for c in by:
+        known = known & F.col(c).isNotNull()
+    rows = gold.where(known)
+    cut = kth_smallest(rows, value, top_fraction_rank(fraction), by=by).select(*by, F.col("kth").alias("cutoff"))
+    sums = rows.join(cut, on=by, how="inner").groupBy(*by).agg(
+        F.count(F.lit(1)).alias("prescribers"),
+        F.first("cutoff").alias("cutoff"),
+        F.count_if(F.col(value) > F.col("cutoff")).alias("above"),
+        F.sum("total_cost").alias("_total"),
+        F.sum(value).alias("_brand"),
+    )
+    return sums.select(
+        *by,
+        F.col("prescribers").cast("bigint"),
+        guarded_ratio("_brand", "_total").alias("brand_cost_share"),
+        F.col("cutoff").cast("double"),
+        F.col("above").cast("bigint"),
+    )
+
+
 def approx_top_cutoff(gold: DataFrame, value: str = "brand_cost", fraction: str = TOP_FRACTION,
                       accuracy: int = ACCURACY) -> DataFrame:
     """One-pass approximate cutoff: an observed value whose rank is within n / accuracy of k.
@@ -161,6 +193,7 @@ __all__ = [
     "approx_top_cutoff",
     "cutoff_report",
     "cutoffs_by_year",
+    "group_cutoff_report",
     "hash_split",
     "label_all_year_pairs",
     "label_next_year",

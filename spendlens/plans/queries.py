@@ -183,6 +183,17 @@ def cutoff_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.cutoff_report(ds.checkpointed(ds.gold_all(spark, data_dir)))
 
 
+def specialty_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-10% brand-cost cutoff of each specialty and year, for peer comparison.
+
+    A prescriber's spending is judged against their own specialty: the exact
+    cutoff within (year, specialty), how many lie above it, and the
+    specialty's brand share of cost. Prescribers without a specialty are left out.
+    """
+    gold = ds.checkpointed(ds.gold_all(spark, data_dir))
+    return outcomes.group_cutoff_report(gold, ["year", "specialty"])
+
+
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = ds.checkpointed(ds.gold_years(spark, data_dir, [FEATURE_YEAR, LABEL_YEAR]))
     return outcomes.label_next_year(

@@ -403,3 +403,19 @@ RESUME_AFTER_STOP_SQL = WITH_GOLD.rstrip("\n") + ",\n" + _STORED_COUNTS + """
 SELECT table_name, CAST(year AS INTEGER) AS year, CAST(n AS BIGINT) AS rows FROM (
   SELECT * FROM silver_counts UNION ALL SELECT * FROM gold_counts
   UNION ALL SELECT 'bronze', feed_year, count(*) FROM rx_drug_rows GROUP BY feed_year)"""
+
+SPECIALTY_CUTOFFS_SQL = WITH_GOLD + """SELECT year, specialty, CAST(n AS BIGINT) AS prescribers,
+  CASE WHEN total > 0 THEN brand / total END AS brand_cost_share, cutoff,
+  CAST(above AS BIGINT) AS above
+FROM (
+  SELECT g.year, g.specialty, count(*) AS n, sum(g.total_cost) AS total, sum(g.brand_cost) AS brand, c.cutoff,
+    count(*) FILTER (WHERE g.brand_cost > c.cutoff) AS above
+  FROM gold g JOIN (
+    SELECT year, specialty, brand_cost AS cutoff FROM (
+      SELECT year, specialty, brand_cost,
+        row_number() OVER (PARTITION BY year, specialty ORDER BY brand_cost) AS rn,
+        count(*) OVER (PARTITION BY year, specialty) AS n
+      FROM gold WHERE specialty IS NOT NULL)
+    WHERE rn = CEIL(CAST(n AS DECIMAL(20,0)) * 0.9)) c
+  ON c.year = g.year AND c.specialty = g.specialty
+  GROUP BY g.year, g.specialty, c.cutoff)"""
