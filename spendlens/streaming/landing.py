@@ -45,13 +45,19 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def read_feed_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
                      files_per_batch: int | None = None) -> DataFrame:
-    """Raw feed rows of the Parquet files arriving in ``folder``, as a stream."""
+    """Raw feed rows of the Parquet files arriving in ``folder``, as a stream.
+
+    Each micro-batch is dealt out round-robin over the cluster's cores
+    before cleaning, so a batch of one large file is not cleaned in a
+    single task, and the spread is even whatever the skew.
+    """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    return reader.parquet(folder)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.parquet(folder).repartition(cores)
 
 
 def drain(query: StreamingQuery) -> None:
