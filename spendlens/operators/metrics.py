@@ -74,32 +74,38 @@ def precision_at_top(scored: DataFrame, score: str = "score", label: str = "labe
 
     Ties at the k-th score are broken by ``order_key`` ascending (default:
     the 10-digit npi read as a number, which orders like the text). Null
-    precision when there are no rows.
+    precision when there are no rows. Starts a few small jobs; only the
+    resulting scalars reach the driver.
     """
+    spark = scored.sparkSession
     key = order_key if order_key is not None else F.col("npi").cast("bigint")
     rows = scored.select(F.col(score).cast("double").alias("_s"), F.col(label).alias("_y"), key.alias("_id"))
     # The selection reads its input several times; a reliable checkpoint in
     # the shared folder computes the scores once and survives lost executors.
-    shared_dir(scored.sparkSession)
+    shared_dir(spark)
     rows = rows.checkpoint(eager=True)
+    out_schema = "n bigint, k bigint, precision double"
     k_of = top_count(fraction)
     # The k-th highest score is the (n - k + 1)-th smallest.
-    sel = kth_smallest(rows, "_s", lambda n: n - k_of(n) + 1)
-    cut = sel.select(F.col("kth").alias("_cut"), (F.col("n") - F.col("k") + 1).alias("_k_top"))
-    attached = rows.join(F.broadcast(cut), how="inner")
-    ties = attached.where(F.col("_s") == F.col("_cut"))
-    above = attached.agg(F.count_if(F.col("_s") > F.col("_cut")).alias("_above"), F.first("_k_top").alias("_kt"))
-    need = above.select((F.col("_kt") - F.col("_above")).alias("k"))
-    tie_sel = kth_smallest(ties, "_id", need).select(F.col("kth").alias("_last_id"))
-    chosen = attached.join(F.broadcast(tie_sel), how="inner").where(
-        (F.col("_s") > F.col("_cut")) | ((F.col("_s") == F.col("_cut")) & (F.col("_id") <= F.col("_last_id")))
-    )
-    hits = chosen.agg(F.sum("_y").alias("_hits"))
-    n = rows.agg(F.count(F.lit(1)).alias("n"))
-    res = n.join(F.broadcast(hits), how="inner")
-    k = k_of(F.col("n"))
-    return res.select(
-        F.col("n").cast("bigint").alias("n"),
-        k.cast("bigint").alias("k"),
-        F.when(F.col("n") > 0, F.col("_hits").cast("double") / k).alias("precision"),
-    )
+    sel = kth_smallest(rows, "_s", lambda n: n - k_of(n) + 1).first()
+    n = int(sel["n"]) if sel is not None else 0
+    if n == 0:
+        return spark.createDataFrame([(0, 1, None)], out_schema)
+    k = n - int(sel["k"]) + 1
+    cut = sel["kth"]
+    at = rows.agg(
+        F.count_if(F.col("_s") > cut).alias("above"),
+        F.count_if(F.col("_s") == cut).alias("tied"),
+        F.coalesce(F.sum(F.when(F.col("_s") > cut, F.col("_y"))), F.lit(0)).alias("hits_above"),
+        F.coalesce(F.sum(F.when(F.col("_s") == cut, F.col("_y"))), F.lit(0)).alias("hits_tied"),
+    ).first()
+    need = k - int(at["above"])
+    if need >= int(at["tied"]):
+        hits = int(at["hits_above"]) + int(at["hits_tied"])
+    else:
+        ties = rows.where(F.col("_s") == cut)
+        target = spark.createDataFrame([(need,)], "k bigint")
+        last_id = kth_smallest(ties, "_id", target).first()["kth"]
+        chosen = ties.where(F.col("_id") <= F.lit(last_id)).agg(F.coalesce(F.sum("_y"), F.lit(0))).first()[0]
+        hits = int(at["hits_above"]) + int(chosen)
+    return spark.createDataFrame([(n, k, hits / k)], out_schema)

@@ -253,8 +253,9 @@ def assemble_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test prescribers scored by their brand cost, materialised once for the metrics that read them."""
     prepared = outcomes.hash_split(learn.log_and_impute(_labelled(spark, data_dir)))
-    return learn.score_baseline(prepared.where(F.col("part") == "test"))
+    return ds.checkpointed(learn.score_baseline(prepared.where(F.col("part") == "test")))
 
 
 def score_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
