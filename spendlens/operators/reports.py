@@ -85,7 +85,7 @@ def duplicate_key_groups(silver: DataFrame, spec: FeedSpec = PRESCRIBER_FEED) ->
 def spend_by_state_year(gold: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Gold rolled up by year and modal state, with the state's name and region.
 
-    The state list is a fixed reference table (tens of rows), so it is
+    The state list is a fixed lookup table (tens of rows), so it is
     broadcast; unknown codes and null states get null name and region.
     """
     agg = gold.groupBy("year", "state").agg(

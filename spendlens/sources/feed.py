@@ -1,4 +1,4 @@
-"""Reading the landed feed and its reference tables."""
+"""Reading the landed feed and its lookup tables."""
 
 from __future__ import annotations
 

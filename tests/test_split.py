@@ -34,7 +34,7 @@ def murmur3_bytes(data: bytes, seed: int = 42) -> int:
     return h - (1 << 32) if h >= (1 << 31) else h
 
 
-def test_hash_matches_reference_examples(spark):
+def test_hash_matches_known_examples(spark):
     df = spark.createDataFrame([("1000000004",), ("1234567890",)], "npi string")
     got = {r["npi"]: r for r in df.select("npi", F.hash("npi").alias("h"), outcomes.split_bucket().alias("b")).collect()}
     assert got["1000000004"]["h"] == -862895241 and got["1000000004"]["b"] == 59
