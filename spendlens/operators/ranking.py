@@ -1,14 +1,14 @@
 """Exact order statistics without funnelling a group into one task.
 
-``kth_smallest`` finds the exact k-th smallest value of every group in two
+``kth_smallest`` finds the exact k-th smallest value of every group in three
 distributed passes. A quantile sketch (``percentile_approx`` on a fixed grid
 of percentages) brackets rank k between two observed values whose ranks are
-guaranteed to straddle k; rows below the bracket are only counted, and only
-the few distinct values inside it are ordered, one window partition per
-group. The bracket holds about ``3 / GRID`` of a group's rows, and ties
-collapse into one candidate, so a value repeated by a third of the rows
-costs nothing extra. For groups smaller than the sketch accuracy the sketch
-is exact anyway.
+guaranteed to straddle k; a second sketch over the rows inside that bracket
+narrows it again. Rows below the bracket are only counted, and only the few
+distinct values inside the final bracket are ordered, one window partition
+per group: about ``(3 / GRID) ** 2`` of a group's rows. Ties collapse into
+one candidate, so a value repeated by a third of the rows costs nothing
+extra. For groups smaller than the sketch accuracy the sketch is exact.
 """
 
 from __future__ import annotations
@@ -30,6 +30,14 @@ def _attach(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.join(F.broadcast(stats), how="inner")
 
 
+def _bracket(q: Column, k: Column, n: Column, grid: int) -> tuple[Column, Column]:
+    """Observed values of the sketch grid whose ranks are sure to straddle rank k of n."""
+    pos = F.try_divide(k * F.lit(grid), n)
+    lo_idx = F.least(F.greatest(F.floor(pos) - 1, F.lit(0)), F.lit(grid)).cast("int")
+    hi_idx = F.least(F.greatest(F.ceil(pos) + 1, F.lit(0)), F.lit(grid)).cast("int")
+    return F.element_at(q, lo_idx + 1), F.element_at(q, hi_idx + 1)
+
+
 def kth_smallest(
     df: DataFrame,
     value: str,
@@ -44,9 +52,16 @@ def kth_smallest(
     or a DataFrame with the ``by`` columns and a column ``k``. Returns the
     ``by`` columns, ``n`` (non-null count), ``k`` and ``kth``; ``kth`` is
     null when k is outside 1..n. Groups without non-null values are absent.
+
+    Two sketch passes narrow the bracket: the first over the group, the
+    second (in the same aggregate that counts the rows below the first
+    bracket) over the rows inside it. Only the distinct values inside the
+    second bracket, about ``(3 / grid) ** 2`` of the group, are ordered.
     """
     by = list(by)
+    keys = [*by, "_n", "_k"]
     rows = df.where(F.col(value).isNotNull()).select(*by, value)
+    v = F.col(value)
     pcts = [i / grid for i in range(grid + 1)]
     stats = rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -57,31 +72,29 @@ def kth_smallest(
         stats = stats.join(target, on=by, how="inner") if by else stats.join(F.broadcast(target), how="inner")
     else:
         stats = stats.withColumn("_k", rank(F.col("_n")).cast("bigint"))
-    pos = F.col("_k") * F.lit(grid) / F.col("_n")
-    lo_idx = F.least(F.greatest(F.floor(pos) - 1, F.lit(0)), F.lit(grid)).cast("int")
-    hi_idx = F.least(F.greatest(F.ceil(pos) + 1, F.lit(0)), F.lit(grid)).cast("int")
-    stats = stats.select(
-        *by,
-        "_n",
-        "_k",
-        F.element_at("_q", lo_idx + 1).alias("_lo"),
-        F.element_at("_q", hi_idx + 1).alias("_hi"),
+    lo1, hi1 = _bracket(F.col("_q"), F.col("_k"), F.col("_n"), grid)
+    first = stats.select(*keys, lo1.alias("_lo1"), hi1.alias("_hi1"))
+    inside = (v >= F.col("_lo1")) & (v <= F.col("_hi1"))
+    second = _attach(rows, first, by).groupBy(*keys, "_lo1", "_hi1").agg(
+        F.count_if(v < F.col("_lo1")).alias("_below1"),
+        F.count_if(inside).alias("_n2"),
+        F.percentile_approx(F.when(inside, v), pcts, accuracy).alias("_q2"),
     )
-    joined = _attach(rows, stats, by)
+    lo2, hi2 = _bracket(F.col("_q2"), F.col("_k") - F.col("_below1"), F.col("_n2"), grid)
+    narrow = second.select(*keys, lo2.alias("_lo"), hi2.alias("_hi"))
+    joined = _attach(rows, narrow, by)
     # Rows below the bracket keep a null candidate value and are only counted.
-    tagged = joined.where(F.col(value) <= F.col("_hi")).select(
-        *by, "_n", "_k", F.when(F.col(value) >= F.col("_lo"), F.col(value)).alias("_cv")
-    )
-    cand = tagged.groupBy(*by, "_n", "_k", "_cv").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*by, "_n", "_k").orderBy(F.col("_cv").asc_nulls_first())
+    tagged = joined.where(v <= F.col("_hi")).select(*keys, F.when(v >= F.col("_lo"), v).alias("_cv"))
+    cand = tagged.groupBy(*keys, "_cv").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys).orderBy(F.col("_cv").asc_nulls_first())
     w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cand = cand.withColumn("_cum", F.sum("_c").over(w))
     found = (
         cand.where(F.col("_cv").isNotNull() & (F.col("_cum") >= F.col("_k")))
-        .groupBy(*by, "_n", "_k")
+        .groupBy(*keys)
         .agg(F.min("_cv").alias("_kth"))
     )
-    out = stats.select(*by, "_n", "_k").join(found, on=[*by, "_n", "_k"], how="left")
+    out = stats.select(*keys).join(found, on=keys, how="left")
     in_range = (F.col("_k") >= 1) & (F.col("_k") <= F.col("_n"))
     kth = F.when(
         in_range & F.col("_kth").isNull(), F.raise_error(F.lit("order statistic fell outside its bracket"))

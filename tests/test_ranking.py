@@ -84,3 +84,17 @@ def test_all_year_pairs_agree_with_single_pairs(spark):
     for r in transitions:
         per_year[r["year"]] = per_year.get(r["year"], 0) + r["prescribers"]
     assert per_year == {y: gold.where(F.col("year") == y).count() for y in (2021, 2022)}
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_kth_smallest_exact_with_a_coarse_sketch(spark, seed):
+    """A sketch far smaller than the data still gives the exact answer."""
+    rnd = random.Random(seed)
+    rows = [(g, rnd.choice([0.0, 5.0]) if rnd.random() < 0.3 else float(rnd.randint(-10**6, 10**6)))
+            for g in range(3) for _ in range(rnd.choice([3000, 6000]))]
+    df = spark.createDataFrame(rows, "g int, v double")
+    for frac in ("0.10", "0.50", "0.99"):
+        res = ranking.kth_smallest(df, "v", ranking.top_fraction_rank(frac), by=["g"], grid=20, accuracy=200)
+        for r in res.collect():
+            values = [v for g, v in rows if g == r["g"]]
+            assert r["kth"] == _brute_kth(values, r["k"])
