@@ -23,6 +23,7 @@ from spendlens.plans.workspace import shared_dir
 from spendlens.profile import TOP_FRACTION
 
 STEPS_PER_BINADE = 4096
+SMALL_INPUT_ROWS = 2_000_000
 _EXPONENT_OFFSET = 1100  # keeps binade exponents of any double non-negative
 
 
@@ -86,8 +87,11 @@ def precision_at_top(scored: DataFrame, score: str = "score", label: str = "labe
     rows = rows.checkpoint(eager=True)
     out_schema = "n bigint, k bigint, precision double"
     k_of = top_count(fraction)
+    # Up to a few million rows one sketch pass leaves a bracket of a few
+    # thousand values; larger inputs take the second pass.
+    levels = 1 if rows.count() <= SMALL_INPUT_ROWS else 2
     # The k-th highest score is the (n - k + 1)-th smallest.
-    sel = kth_smallest(rows, "_s", lambda n: n - k_of(n) + 1).first()
+    sel = kth_smallest(rows, "_s", lambda n: n - k_of(n) + 1, levels=levels).first()
     n = int(sel["n"]) if sel is not None else 0
     if n == 0:
         return spark.createDataFrame([(0, 1, None)], out_schema)
@@ -105,7 +109,7 @@ def precision_at_top(scored: DataFrame, score: str = "score", label: str = "labe
     else:
         ties = rows.where(F.col("_s") == cut)
         target = spark.createDataFrame([(need,)], "k bigint")
-        last_id = kth_smallest(ties, "_id", target).first()["kth"]
+        last_id = kth_smallest(ties, "_id", target, levels=levels).first()["kth"]
         chosen = ties.where(F.col("_id") <= F.lit(last_id)).agg(F.coalesce(F.sum("_y"), F.lit(0))).first()[0]
         hits = int(at["hits_above"]) + int(chosen)
     return spark.createDataFrame([(n, k, hits / k)], out_schema)

@@ -45,6 +45,7 @@ def kth_smallest(
     by: Sequence[str] = (),
     grid: int = GRID,
     accuracy: int = ACCURACY,
+    levels: int = 2,
 ) -> DataFrame:
     """Exact k-th smallest non-null ``value`` per group of ``by``.
 
@@ -57,6 +58,8 @@ def kth_smallest(
     second (in the same aggregate that counts the rows below the first
     bracket) over the rows inside it. Only the distinct values inside the
     second bracket, about ``(3 / grid) ** 2`` of the group, are ordered.
+    A caller that knows its groups are small (a few million rows) can pass
+    ``levels=1`` and order the ``3 / grid`` share left by the first pass.
     """
     by = list(by)
     keys = [*by, "_n", "_k"]
@@ -73,15 +76,18 @@ def kth_smallest(
     else:
         stats = stats.withColumn("_k", rank(F.col("_n")).cast("bigint"))
     lo1, hi1 = _bracket(F.col("_q"), F.col("_k"), F.col("_n"), grid)
-    first = stats.select(*keys, lo1.alias("_lo1"), hi1.alias("_hi1"))
-    inside = (v >= F.col("_lo1")) & (v <= F.col("_hi1"))
-    second = _attach(rows, first, by).groupBy(*keys, "_lo1", "_hi1").agg(
-        F.count_if(v < F.col("_lo1")).alias("_below1"),
-        F.count_if(inside).alias("_n2"),
-        F.percentile_approx(F.when(inside, v), pcts, accuracy).alias("_q2"),
-    )
-    lo2, hi2 = _bracket(F.col("_q2"), F.col("_k") - F.col("_below1"), F.col("_n2"), grid)
-    narrow = second.select(*keys, lo2.alias("_lo"), hi2.alias("_hi"))
+    if levels == 1:
+        narrow = stats.select(*keys, lo1.alias("_lo"), hi1.alias("_hi"))
+    else:
+        first = stats.select(*keys, lo1.alias("_lo1"), hi1.alias("_hi1"))
+        inside = (v >= F.col("_lo1")) & (v <= F.col("_hi1"))
+        second = _attach(rows, first, by).groupBy(*keys, "_lo1", "_hi1").agg(
+            F.count_if(v < F.col("_lo1")).alias("_below1"),
+            F.count_if(inside).alias("_n2"),
+            F.percentile_approx(F.when(inside, v), pcts, accuracy).alias("_q2"),
+        )
+        lo2, hi2 = _bracket(F.col("_q2"), F.col("_k") - F.col("_below1"), F.col("_n2"), grid)
+        narrow = second.select(*keys, lo2.alias("_lo"), hi2.alias("_hi"))
     joined = _attach(rows, narrow, by)
     # Rows below the bracket keep a null candidate value and are only counted.
     tagged = joined.where(v <= F.col("_hi")).select(*keys, F.when(v >= F.col("_lo"), v).alias("_cv"))
