@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import guarded_ratio
 from spendlens.operators.ranking import ACCURACY, kth_smallest, top_fraction_rank
-from spendlens.operators.rollup import GOLD_COLUMNS
 from spendlens.profile import TOP_FRACTION
 
 
@@ -189,7 +188,6 @@ def split_summary(split: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "GOLD_COLUMNS",
     "approx_top_cutoff",
     "cutoff_report",
     "cutoffs_by_year",

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendlens.operators.conform import clean_year, silver_from_typed, typed_with_period
 from spendlens.operators.rollup import prescriber_year_features
