@@ -8,8 +8,8 @@ of its keys, in its own key order. A key that occurs in a third of all
 documents therefore reaches its bucket at most once per block, and no step
 holds more than one block or one bucket.
 
-Blocks and answers are persisted on the executors' disks with their lineage,
-so a lost executor's share is computed again.
+Blocks, and answers that also give statistics, are persisted on the executors'
+disks with their lineage, so a lost executor's share is computed again.
 """
 
 from __future__ import annotations
@@ -67,8 +67,23 @@ def partitions_of(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def to_blocks(docs: DataFrame, text: str, pack: Callable[[pa.RecordBatch], bytes] = pack_rows) -> DataFrame:
-    """Rows (block, rows): all rows of ``docs``, packed a few megabytes at a time."""
+def settled(docs: DataFrame) -> DataFrame:
+    """``docs`` such that reading it twice gives the same rows in the same partitions.
+
+    A scan does; a plan with a shuffle may deal its rows out anew each time.
+    """
+    plan = docs._jdf.queryExecution().sparkPlan().toString() + docs._jdf.queryExecution().executedPlan().toString()
+    return docs.persist(StorageLevel.DISK_ONLY) if "Exchange" in plan else docs
+
+
+def to_blocks(
+    docs: DataFrame, text: str, pack: Callable[[pa.RecordBatch], bytes] = pack_rows, keep: bool = True
+) -> DataFrame:
+    """Rows (block, rows): all rows of ``docs``, packed a few megabytes at a time.
+
+    With ``keep``, blocks are stored by block number, for several uses; else
+    each use packs them again from ``settled`` documents.
+    """
 
     def run(batches):
         task, k = TaskContext.get().partitionId(), 0
@@ -79,6 +94,8 @@ def to_blocks(docs: DataFrame, text: str, pack: Callable[[pa.RecordBatch], bytes
                 )
                 k += 1
 
+    if not keep:
+        return settled(docs).mapInArrow(run, "block long, rows binary")
     blocks = docs.mapInArrow(run, "block long, rows binary")
     return blocks.repartition(2 * partitions_of(docs), "block").persist(StorageLevel.DISK_ONLY)
 
@@ -159,7 +176,7 @@ def totals_by_key(
 
     sent = blocks.mapInArrow(send, "bucket int, block long, keys binary, vals binary")
     answers = sent.groupBy("bucket").applyInArrow(combine, "block long, bucket int, answer binary, stats array<double>")
-    return answers.persist(StorageLevel.DISK_ONLY)
+    return answers if statistics is None else answers.persist(StorageLevel.DISK_ONLY)
 
 
 def read(value: pa.Scalar):
@@ -179,7 +196,8 @@ def answer_array(parts: list[bytes], dtype) -> tuple[np.ndarray, np.ndarray]:
 
 def with_answers(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
     """Blocks with their answers as one more column."""
-    grouped = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "answer"))).alias(name))
+    dealt = answers.repartition(2 * partitions_of(blocks), "block")  # as the blocks are
+    grouped = dealt.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "answer"))).alias(name))
     return blocks.join(grouped, "block", "left")
 
 

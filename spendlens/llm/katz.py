@@ -22,7 +22,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,15 +44,16 @@ def _pack(rows: pa.RecordBatch) -> bytes:
     tokens[ends] = END
     words, index = np.unique(tokens, return_inverse=True)
     train = rows.column(2).fill_null(False).to_numpy(zero_copy_only=False).astype(bool)
-    packed = (rows.column(0).to_pylist(), train, ends, words, index.astype(np.uint32))
-    return zstandard.ZstdCompressor(level=1).compress(pickle.dumps(packed, protocol=5))
+    gaps = np.diff(words, prepend=U64(0))
+    return pickle.dumps((rows.column(0).to_pylist(), train, ends, ex.planes(gaps), ex.planes(index.astype(np.uint32))))
 
 
 class _Block:
     """A block's tokens with the answers received so far."""
 
     def __init__(self, packed: bytes):
-        self.ids, train, self.ends, self.words, self.index = pickle.loads(zstandard.ZstdDecompressor().decompress(packed))
+        self.ids, train, self.ends, gaps, index = pickle.loads(packed)
+        self.words, self.index = np.cumsum(ex.unplanes(gaps, U64), dtype=U64), ex.unplanes(index, np.uint32)
         self.begins = np.concatenate([[0], self.ends[:-1] + 1]).astype(np.int64)
         self.train = np.repeat(train, self.ends - self.begins + 1)
         self.held_out = ~train
@@ -155,12 +155,12 @@ def katz_scores(docs: DataFrame, train: Column, text: str = "text", key: str = "
 
     for k in range(1, order + 1):
 
-        def count(*columns, k=k):
-            block = _Block(columns[0])
+        def count(packed, k=k):
+            block = _Block(packed)
             keys, index = block.distinct(k)
             return keys, np.bincount(index, weights=block.train, minlength=len(keys)).astype(np.uint32)
 
-        counted = ex.totals_by_key(known, count, np.uint32, _add, _count_statistics)
+        counted = ex.totals_by_key(blocks, count, np.uint32, _add, _count_statistics)
         known = ex.with_answers(known, counted, f"counts{k}")
         stats.append(ex.summed_statistics(counted) or [0.0] * (TOP + 3))
         if k == 1:

@@ -64,7 +64,7 @@ def _count_keys(sets: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np
 
 def _prefixes(docs: DataFrame, text: str, key: str, size: int) -> DataFrame:
     """Per document: set size, standing document, shared shingles, and its prefix under each order."""
-    blocks = ex.to_blocks(docs.select(F.col(key).cast("long"), text), text)
+    blocks = ex.to_blocks(docs.select(F.col(key).cast("long"), text), text, keep=False)
 
     def request(packed):
         _, _, _, sets = _distinct_texts(ex.unpack_rows(packed), size)
@@ -117,19 +117,15 @@ def _can_link(n1: Column, at1: Column, n2: Column, at2: Column) -> Column:
     return (7 * (n1 - at1) >= needed) & (7 * (n2 - at2) >= needed)
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those pairs (a, b) whose similarity is 0.75 or more."""
-    side = lambda x: sets.select(F.col("doc").alias(x), F.col("n").alias(f"n{x}"), F.col("shared").alias(f"s{x}"))
-    common = F.size(F.array_intersect("sa", "sb"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").where(100 * common >= 75 * (F.col("na") + F.col("nb") - common)).select("a", "b")
-
-
-def _under_all(pairs: list[DataFrame]) -> DataFrame:
-    """Pairs found under every order."""
-    out = pairs[0].distinct()
-    for p in pairs[1:]:
-        out = out.intersect(p)
-    return out
+def _compared(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Those pairs (a, b) that pass under the other orders and whose similarity is 0.75 or more."""
+    others = [f"prefix{k}" for k in range(1, ORDERS)]
+    side = lambda x: rows.where("shared IS NOT NULL").select(*(F.col(c).alias(f"{c}_{x}") for c in ("doc", "n", "shared", *others)))
+    both = pairs.join(side("b"), F.col("b") == F.col("doc_b")).join(side("a"), F.col("a") == F.col("doc_a"))
+    for c in others:
+        both = both.where(F.arrays_overlap(f"{c}_a", f"{c}_b"))
+    common = F.size(F.array_intersect("shared_a", "shared_b"))
+    return both.where(100 * common >= 75 * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
 def _step(n: Column) -> Column:
@@ -148,37 +144,31 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     share a key count as one document. Other columns are ignored, and an
     empty table gives an empty table.
     """
-    rows = _prefixes(docs, text, key, size).persist(StorageLevel.DISK_ONLY)
-    sets = rows.where("shared IS NOT NULL").select("doc", "n", "shared").dropDuplicates(["doc"])
-    places = [
-        rows.where(f"prefix{k} IS NOT NULL")
-        .select("doc", "n", "lone", F.posexplode(f"prefix{k}").alias("i", "token"))
+    rows = _prefixes(docs, text, key, size).repartition(ex.partitions_of(docs), "doc").persist(StorageLevel.DISK_ONLY)
+    places = (
+        rows.where("prefix0 IS NOT NULL")
+        .select("doc", "n", "lone", F.posexplode("prefix0").alias("i", "token"))
         .select("token", "doc", "n", (F.col("lone") + F.col("i")).alias("at"))
-        for k in range(ORDERS)
-    ]
-
-    def with_smallest(p: DataFrame) -> DataFrame:
-        least = p.groupBy("token").agg(F.min(F.struct("doc", "n", "at")).alias("m"), F.count("*").alias("c")).where("c > 1")
-        near = p.join(least.select("token", "m"), "token").where("doc <> m.doc")
-        return near.where(_can_link(F.col("n"), F.col("at"), F.col("m.n"), F.col("m.at"))).select(F.col("m.doc").alias("a"), F.col("doc").alias("b"))
-
-    tried = _under_all([with_smallest(p) for p in places]).persist(StorageLevel.DISK_ONLY)
-    links = _compared(tried, sets).persist(StorageLevel.DISK_ONLY)
-    found = connected_components(links)
-
-    def across(p: DataFrame) -> DataFrame:
-        own = p.join(found.withColumnRenamed("id", "doc"), "doc", "left").withColumn("part", F.coalesce("component", "doc")).drop("component")
-        mixed = own.groupBy("token").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("token")
-        own = own.join(mixed, "token", "left_semi")
-        most = F.least(F.col("n"), F.floor((4 * F.col("n") - 7 * F.col("at")) / 3))
-        least = F.ceil(F.col("n") * 3 / 4)
-        larger = own.where(most >= least).withColumn("step", F.explode(F.sequence(_step(least), _step(most))))
-        smaller = own.select("token", _step(F.col("n")).alias("step"), *(F.col(c).alias(f"{c}2") for c in ("doc", "n", "at", "part")))
-        pairs = larger.join(smaller, ["token", "step"]).where("part <> part2 AND (n > n2 OR n = n2 AND doc > doc2)")
-        pairs = pairs.where(_can_link(F.col("n"), F.col("at"), F.col("n2"), F.col("at2")))
-        return pairs.select(F.least("doc", "doc2").alias("a"), F.greatest("doc", "doc2").alias("b"))
-
-    rest = _compared(_under_all([across(p) for p in places]).join(tried, ["a", "b"], "left_anti"), sets)
+    )
+    least = places.groupBy("token").agg(F.min(F.struct("doc", "n", "at")).alias("m"), F.count("*").alias("c")).where("c > 1")
+    near = places.join(least.select("token", "m"), "token").where("doc <> m.doc")
+    near = near.where(_can_link(F.col("n"), F.col("at"), F.col("m.n"), F.col("m.at")))
+    tried = near.select(F.col("m.doc").alias("a"), F.col("doc").alias("b")).distinct().persist(StorageLevel.DISK_ONLY)
+    links = _compared(tried, rows).persist(StorageLevel.DISK_ONLY)
+    found = connected_components(links).withColumnRenamed("id", "doc")
+
+    # what is still apart: every pair across components that shares a prefix shingle
+    own = places.join(found, "doc", "left").withColumn("part", F.coalesce("component", "doc")).drop("component")
+    mixed = own.groupBy("token").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("token")
+    own = own.join(mixed, "token", "left_semi").persist(StorageLevel.DISK_ONLY)
+    most = F.least(F.col("n"), F.floor((4 * F.col("n") - 7 * F.col("at")) / 3))
+    least = F.ceil(F.col("n") * 3 / 4)
+    larger = own.where(most >= least).withColumn("step", F.explode(F.sequence(_step(least), _step(most))))
+    smaller = own.select("token", _step(F.col("n")).alias("step"), *(F.col(c).alias(f"{c}2") for c in ("doc", "n", "at", "part")))
+    apart = larger.join(smaller, ["token", "step"]).where("part <> part2 AND (n > n2 OR n = n2 AND doc > doc2)")
+    apart = apart.where(_can_link(F.col("n"), F.col("at"), F.col("n2"), F.col("at2")))
+    apart = apart.select(F.least("doc", "doc2").alias("a"), F.greatest("doc", "doc2").alias("b")).distinct()
+    rest = _compared(apart.join(tried, ["a", "b"], "left_anti"), rows)
     parts = connected_components(links.unionByName(rest))
     return (
         rows.select("doc", "n", "stands")

@@ -24,7 +24,7 @@ PROJECTIONS = 64
 COLLISIONS = 0.7  # share of the arrays in which a candidate must fall inside the window
 CANDIDATES = 0.2  # share of a block to reach before windows stop widening
 WIDEN = 1.08
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 4096
 
 
 def _pack(ids: str, vectors: str, size: int):
@@ -65,6 +65,7 @@ class Block:
         values = filled @ self.directions
         order = np.argsort(values, axis=0, kind="stable")
         self.sorted = np.take_along_axis(values, order, axis=0).T.copy()
+        self.reach = 1.0
         self.place = np.empty((values.shape[1], n), np.uint16 if n < 1 << 16 else np.uint32)
         np.put_along_axis(self.place, order.T, np.arange(n, dtype=self.place.dtype)[None, :], axis=1)
 
@@ -74,7 +75,7 @@ class Block:
         unit = query / np.abs(query).max()
         centre = (unit / np.sqrt((unit**2).sum())) @ self.directions[:-1]
         needed = int(np.ceil(COLLISIONS * len(centre)))
-        reach = 1.0
+        reach = self.reach
         while True:
             low = np.array([np.searchsorted(s, c - reach) for s, c in zip(self.sorted, centre)])
             high = np.array([np.searchsorted(s, c + reach, side="right") for s, c in zip(self.sorted, centre)])
@@ -84,6 +85,7 @@ class Block:
             counts = inside.sum(axis=0, dtype=np.uint8)
             found = np.flatnonzero(counts >= needed)
             if len(found) >= least or (low == 0).all() and (high == n).all():
+                self.reach = reach / WIDEN  # where the next query begins
                 return found
             reach *= WIDEN
 
@@ -140,7 +142,11 @@ def nearest_vectors(
                     ["query_id", "k", "score"],
                 )
 
-    found = blocks.join(asked, "length").mapInArrow(search, "query_id long, k long, score double").dropDuplicates(["query_id", "k"])
+    # every query meets every block; blocks are spread over parts, and queries go to all of them
+    parts = 2 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks.withColumn("part", F.pmod(F.hash("ids"), F.lit(parts)))
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    found = blocks.join(asked, ["length", "part"]).mapInArrow(search, "query_id long, k long, score double").dropDuplicates(["query_id", "k"])
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "k")
     ranked = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("k").alias(key), "score")

@@ -4,7 +4,6 @@ import math
 import random
 from collections import Counter, defaultdict
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from spendlens.llm.katz import TOP, discounts, katz_scores
@@ -20,21 +19,16 @@ def by_hand(rows, order):
         s = ["<s>"] * (order - 1) + sequences[i]
         for at in range(order - 1, len(s)):
             for k in range(order if train else 0):
-                context = s[at - k : at]
-                while context[:2] == ["<s>", "<s>"]:
-                    context = context[1:]
-                counts[k][tuple(context)][s[at]] += 1
+                counts[k][tuple(s[at - k : at])][s[at]] += 1
     vocabulary = {*counts[0][()], None}
     d = [discounts([sum(v == r for c in x.values() for v in c.values()) for r in range(1, TOP + 2)]) for x in counts]
 
     def p(w, context):
         k = len(context)
-        while context[:2] == ("<s>", "<s>"):
-            context = context[1:]
         seen = counts[k][context]
         total = sum(seen.values())
         if not total:
-            return p(w, context[1:] if len(context) == k else context) if k else 1.0
+            return p(w, context[1:]) if k else 1.0
         kept = {x: d[k][min(c, TOP + 1)] * c for x, c in seen.items()}
         left = total - sum(kept.values())
         if k == 0:
@@ -91,8 +85,8 @@ def test_pair_model_equals_the_formula(spark):
 def test_longer_contexts(spark):
     rows = corpus(60)
     out = {r.doc_id: r.score for r in katz_scores(spark.createDataFrame(rows, SCHEMA), F.col("train"), order=3).collect()}
-    assert all(np.isfinite(x) and x <= 0 for x in out.values())
-    assert sum(out[i] for i, _, train in rows if train) > sum(by_hand(rows, 2)[i] for i, _, train in rows if train)
+    for i, value in by_hand(rows, 3).items():
+        assert math.isclose(out[i], value, rel_tol=1e-4, abs_tol=1e-4), i
 
 
 def test_nothing_to_learn_from_and_empty_table(spark):
