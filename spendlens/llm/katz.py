@@ -143,7 +143,7 @@ def katz_scores(docs: DataFrame, train: Column, text: str = "text", key: str = "
     table gives an empty table.
     """
     rows = docs.select(F.col(key).cast("long").alias("k"), F.col(text).alias("t"), train.alias("l"))
-    blocks = ex.to_blocks(rows, "t", _pack)
+    blocks = ex.to_blocks(rows, "t", _pack, keep=False)
     stats: list[list[float]] = []
     known = blocks
 
