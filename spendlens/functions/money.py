@@ -9,17 +9,18 @@ CENTS = "decimal(38,2)"
 
 
 def exact_sum(column: Column | str) -> Column:
-    """Sum a money column exactly, in cents, and return a double.
+    """Sum a money column exactly where all its values are whole cents, as a double.
 
     Summing doubles gives results that depend on the order partial sums are
     merged in, which varies with partitioning. Summing cents in a wide
-    decimal is exact and repeatable. Values beyond the decimal's range
-    (junk such as ``1e40``) fall back to a plain double sum of the group.
+    decimal is exact and repeatable. A group with any other value (a fraction
+    of a cent, or junk such as ``1e40``) gets a plain double sum, so no
+    decimal that was delivered is lost.
     """
     col = F.col(column) if isinstance(column, str) else column
     cents = col.try_cast(CENTS)
     exact = F.try_sum(cents)
-    fits = (F.count(col) == F.count(cents)) & exact.isNotNull()
+    fits = (F.count(col) == F.count_if(cents.cast("double") == col)) & exact.isNotNull()
     return F.when(F.count(col) == 0, F.lit(None).cast("double")).when(
         fits, exact.cast("double")
     ).otherwise(F.sum(col))

@@ -54,7 +54,7 @@ def dedupe_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_year_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows of the audit year; the before-cleaning audit is run and logged first."""
     silver, typed = conform.clean_year(read_feed_year(spark, data_dir, AUDIT_YEAR), AUDIT_YEAR)
-    quality.log_failures([r.asDict() for r in quality.quality_report(typed, quality.STAGE_BEFORE).collect()])
+    quality.warn_of_failures(quality.quality_report(typed, quality.STAGE_BEFORE).collect())
     return silver
 
 
@@ -80,21 +80,25 @@ def check_negative_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.negative_cost_rows(_typed_year(spark, data_dir, AUDIT_YEAR))
 
 
-def _audit_year(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    """Both audit stages of one year, from one scan of its rows."""
+def _audit_year(spark: SparkSession, data_dir: str, year: int, stage: str | None = None) -> DataFrame:
+    """One or both audit stages of one year, from one scan of its rows."""
     typed = conform.typed_with_period(read_feed(spark, data_dir, [year]))
-    return quality.audit_both_stages(typed, [year])
+    audit = quality.audit_both_stages(typed, [year])
+    return audit if stage is None else audit.where(F.col("stage") == stage)
 
 
-def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated keys of the audit year, before and after cleaning."""
-    audit = _audit_year(spark, data_dir, AUDIT_YEAR)
+def check_duplicate_keys(spark: SparkSession, data_dir: str, stage: str | None = None) -> DataFrame:
+    """Repeated keys of the audit year at one stage of cleaning, or at both."""
+    audit = _audit_year(spark, data_dir, AUDIT_YEAR, stage)
     return audit.where(F.col("check") == quality.DUPLICATE_CHECK).select("stage", "check", "value")
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit year's eight records for each stage."""
-    return _audit_year(spark, data_dir, AUDIT_YEAR).select(*quality.REPORT_COLUMNS)
+def quality_report(spark: SparkSession, data_dir: str, stage: str | None = None) -> DataFrame:
+    """The audit year's eight records at one stage, or at both; failed checks are logged as warnings."""
+    report = _audit_year(spark, data_dir, AUDIT_YEAR, stage).select(*quality.REPORT_COLUMNS)
+    records = report.collect()
+    quality.warn_of_failures(records)
+    return spark.createDataFrame(records, report.schema)
 
 
 def quality_report_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,11 +286,11 @@ def evaluate_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _experiment(spark, data_dir).model_scores()["logistic_regression"]
+    return _experiment(spark, data_dir).model_scores("logistic_regression")
 
 
 def score_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _experiment(spark, data_dir).model_scores()["gradient_boosted_trees"]
+    return _experiment(spark, data_dir).model_scores("gradient_boosted_trees")
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,7 +406,8 @@ def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from spendlens.streaming.landing import read_feed_stream
 
     schema = read_feed(spark, data_dir).schema
-    return read_feed_stream(spark, data_dir, schema, file_glob=f"{FEED_TABLE}.parquet")
+    # as a pattern, the name stands for the table whether it is one file or a folder of many
+    return read_feed_stream(spark, f"{data_dir}/{FEED_TABLE}.parque[t]", schema)
 
 
 def stream_ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

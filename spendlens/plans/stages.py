@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from spendlens.operators import learn, metrics
 from spendlens.operators.conform import conform, distinct_with_copies, filter_states, silver_from_distinct
 from spendlens.operators.outcomes import hash_split, label_next_year, split_summary
-from spendlens.operators.quality import STAGE_AFTER, STAGE_BEFORE, log_failures, quality_report
+from spendlens.operators.quality import STAGE_AFTER, STAGE_BEFORE, warn_of_failures, quality_report
 from spendlens.operators.rollup import GOLD_COLUMNS, GOLD_SCHEMA, prescriber_year_features
 from spendlens.profile import FEATURE_YEAR, LABEL_YEAR, PRESCRIBER_FEED, TOP_FRACTION, FeedSpec
 from spendlens.sources.tables import TableStore
@@ -120,7 +120,7 @@ class Pipeline:
         distinct row by its copies, and the silver write. A lost block is
         recomputed from the bronze table.
         """
-        bronze = self.store.read(self.spark, self.layout.bronze(year), RAW_SCHEMA)
+        bronze = self.store.read(self.spark, self.layout.bronze(year), RAW_SCHEMA, required=True)
         distinct = distinct_with_copies(conform(bronze, self.spec), self.spec, period=year)
         distinct = distinct.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -138,7 +138,7 @@ class Pipeline:
         records = [
             {k: r[k] for k in ("stage", "check", "value", "threshold", "passed")} for r in [*before, *after]
         ]
-        log_failures(records)
+        warn_of_failures(records)
         self.append_quality(records, year)
         return bronze_rows, silver_rows
 
@@ -267,6 +267,9 @@ def _text(value) -> str:
     return "" if value is None else str(value)
 
 
+FITS = {"logistic_regression": learn.fit_logistic, "gradient_boosted_trees": learn.fit_boosted_trees}
+
+
 class Experiment:
     """One labelled, prepared and split feature year, shared by all three models."""
 
@@ -313,17 +316,10 @@ class Experiment:
     def fitted_features(self) -> learn.FittedFeatures:
         return learn.fit_features(self.train)
 
-    def model_scores(self) -> dict[str, DataFrame]:
-        """Scores of both learned models on test rows (fits on train rows)."""
+    def model_scores(self, name: str) -> DataFrame:
+        """One learned model's scores on test rows; only that model is fitted."""
         fitted = self.fitted_features()
-        train_x = fitted.transform(self.train)
-        test_x = fitted.transform(self.test)
-        lr = learn.fit_logistic(train_x)
-        gbt = learn.fit_boosted_trees(train_x)
-        return {
-            "logistic_regression": learn.score_with(lr, test_x),
-            "gradient_boosted_trees": learn.score_with(gbt, test_x),
-        }
+        return learn.score_with(FITS[name](fitted.transform(self.train)), fitted.transform(self.test))
 
     def compare(self) -> list[dict]:
         """Metrics of baseline, logistic regression and boosted trees on the same test rows.
@@ -343,9 +339,7 @@ class Experiment:
         def learned(name: str) -> dict:
             if fitted is None:
                 return {"model": name, "params": {}, "auroc": None, "precision_at_top_10pct": None}
-            train_x = fitted.transform(self.train)
-            fit = learn.fit_logistic if name == "logistic_regression" else learn.fit_boosted_trees
-            model = fit(train_x)
+            model = FITS[name](fitted.transform(self.train))
             scored = learn.score_with(model, fitted.transform(self.test))
             return {"model": name, "params": params[name], **self.evaluate(scored)}
 

@@ -24,34 +24,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    A large feed arrives as many files or row groups and is scanned in
-    parallel as it is; this only kicks in for an input Spark cannot split
-    (one file with one row group, a compressed text file), where the
-    row-by-row cleaning would otherwise run in a single task. Rows are
-    dealt out by their position in the scan: even whatever the skew, no
-    sort needed, and repeatable on retry because the scan order is fixed.
-    Planning the scan to count its partitions starts no job.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, F.pmod(F.monotonically_increasing_id(), F.lit(cores)))
-
-
 def read_feed(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None,
               spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:
     """Landed rows: the period column plus the raw text columns.
 
     ``years`` limits the rows to those feed years; the predicate reaches
-    the Parquet scan as a pushed filter, ahead of any spreading.
+    the Parquet scan as a pushed filter.
     """
     df = read_table(spark, data_dir, FEED_TABLE)
     if years is not None:
         df = df.where(F.col(spec.raw_period_column).isin([int(y) for y in years]))
-    return spread(df)
+    return df
 
 
 def feed_year(feed: DataFrame, year: int, spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:
@@ -69,4 +52,4 @@ def read_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_revision_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, REVISION_TABLE))
+    return read_table(spark, data_dir, REVISION_TABLE)

@@ -8,8 +8,8 @@
   the partition.
 * ``append`` adds files and never rewrites earlier ones.
 
-Tables are read with an explicit schema, so an empty or missing table reads
-as zero rows of the right shape.
+Tables are read with an explicit schema, so an empty table, or one that was
+never written, reads as zero rows of the right shape.
 """
 
 from __future__ import annotations
@@ -28,6 +28,16 @@ def _struct(schema: StructType | str) -> StructType:
     return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or zero rows if nothing was ever written there."""
+    try:
+        return spark.read.schema(_struct(schema)).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _struct(schema))
+
+
 class TableStore:
     """Named Parquet tables below ``root`` (a folder every executor can reach)."""
 
@@ -37,22 +47,15 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, spark: SparkSession, name: str) -> bool:
-        try:
-            spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
-
-    def read(self, spark: SparkSession, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """The whole table; zero rows when it does not exist and ``schema`` is given."""
-        reader = spark.read if schema is None else spark.read.schema(_struct(schema))
-        try:
-            return reader.parquet(self.path(name))
-        except AnalysisException:
-            if schema is None:
-                raise
-            return spark.createDataFrame([], _struct(schema))
+    def read(self, spark: SparkSession, name: str, schema: StructType | str | None = None, required: bool = False) -> DataFrame:
+        """The whole table.
+
+        A table that was never written reads as zero rows when ``schema`` is
+        given, unless it is ``required``; every other failure is raised.
+        """
+        if schema is None or required:
+            return (spark.read if schema is None else spark.read.schema(_struct(schema))).parquet(self.path(name))
+        return read_or_empty(spark, self.path(name), schema)
 
     def scan_partition(self, spark: SparkSession, name: str, column: str, value, schema: StructType | str) -> DataFrame:
         """Only the rows of one partition; the predicate prunes the other folders."""
@@ -70,15 +73,18 @@ class TableStore:
     def replace_partition(self, df: DataFrame, name: str, column: str, value, empty: bool | None = None) -> None:
         """Replace exactly the ``column = value`` part of the table.
 
-        A missing table is created. Rows with another value (or null) make
-        the write job fail before commit, leaving the table as it was.
-        ``empty`` says whether ``df`` has no rows when the caller already
-        knows it; otherwise a one-row probe job finds out. Empty input
-        clears the partition.
+        A missing table is created. One pass counts the rows and those with
+        another value (or null); if there are any of the latter, nothing is
+        written. A caller that has just counted its rows passes ``empty`` and
+        saves this pass; a stray row then makes the write fail before commit.
+        Empty input clears the partition.
         """
         spark = df.sparkSession
         if empty is None:
-            empty = df.isEmpty()
+            rows, own = df.agg(F.count("*"), F.count_if(F.col(column) == F.lit(value))).first()
+            if rows != own:
+                raise PartitionMismatch(f"{name}: {rows - own} rows outside {column}={value}; nothing written")
+            empty = rows == 0
         if empty:
             cleared = spark.createDataFrame([], df.drop(column).schema)
             cleared.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")

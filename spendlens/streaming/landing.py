@@ -31,6 +31,7 @@ from spendlens.functions import exact_sum
 from spendlens.operators.conform import filter_states, typed_with_period, valid_row
 from spendlens.operators.rollup import brand_flag, distinct_count
 from spendlens.profile import PRESCRIBER_FEED, FeedSpec
+from spendlens.sources.tables import read_or_empty
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -43,21 +44,12 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB)
 
 
-def read_feed_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
-                     files_per_batch: int | None = None) -> DataFrame:
-    """Raw feed rows of the Parquet files arriving in ``folder``, as a stream.
-
-    Each micro-batch is dealt out round-robin over the cluster's cores
-    before cleaning, so a batch of one large file is not cleaned in a
-    single task, and the spread is even whatever the skew.
-    """
+def read_feed_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Raw feed rows of the Parquet files arriving under ``path``, a folder or a pattern, as a stream."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    cores = spark.sparkContext.defaultParallelism
-    return reader.parquet(folder).repartition(cores)
+    return reader.parquet(path)
 
 
 def drain(query: StreamingQuery) -> None:
@@ -144,10 +136,7 @@ TOTALS_SCHEMA = (
 
 def current_totals(spark: SparkSession, changes_path: str) -> DataFrame:
     """The latest change of every (npi, year): the totals as of the last batch."""
-    try:
-        changes = spark.read.schema(StructType.fromDDL(TOTALS_SCHEMA)).parquet(changes_path)
-    except Exception:
-        changes = spark.createDataFrame([], TOTALS_SCHEMA)
+    changes = read_or_empty(spark, changes_path, TOTALS_SCHEMA)
     cols = ["total_claims", "total_cost", "brand_claims", "brand_cost", "distinct_drugs"]
     latest = changes.groupBy("npi", "year").agg(F.max_by(F.struct(*cols), F.col("epoch")).alias("_t"))
     return latest.select(

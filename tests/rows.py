@@ -8,24 +8,24 @@ RAW_SCHEMA = ", ".join(f"{c} string" for c in RAW_COLUMNS)
 FEED_SCHEMA = "feed_year int, " + RAW_SCHEMA
 
 DEFAULT_RAW = {
-    "prscrbr_npi": "1234567890",
-    "prscrbr_last_org_name": "Smith",
-    "prscrbr_first_name": "Ann",
-    "prscrbr_city": "Providence",
-    "prscrbr_state_abrvtn": "RI",
-    "prscrbr_state_fips": "44",
-    "prscrbr_type": "Internal Medicine",
-    "prscrbr_type_src": "S",
-    "brnd_name": "Lipitor",
-    "gnrc_name": "Atorvastatin Calcium",
-    "tot_clms": "20",
-    "tot_30day_fills": "25.5",
-    "tot_day_suply": "750",
-    "tot_drug_cst": "1000.00",
-    "tot_benes": "12",
-    "ge65_sprsn_flag": None,
-    "ge65_tot_clms": "15",
-    "ge65_tot_drug_cst": "800.00",
+    "prscrbr_npi": "5550001112",
+    "prscrbr_last_org_name": "Quillfeather",
+    "prscrbr_first_name": "Tamsin",
+    "prscrbr_city": "Harbour Point",
+    "prscrbr_state_abrvtn": "OR",
+    "prscrbr_state_fips": "41",
+    "prscrbr_type": "Podiatry",
+    "prscrbr_type_src": "T",
+    "brnd_name": "Velmora",
+    "gnrc_name": "Sorbitrel Sodium",
+    "tot_clms": "8",
+    "tot_30day_fills": "9.0",
+    "tot_day_suply": "240",
+    "tot_drug_cst": "412.80",
+    "tot_benes": None,
+    "ge65_sprsn_flag": "#",
+    "ge65_tot_clms": None,
+    "ge65_tot_drug_cst": None,
 }
 
 

@@ -19,23 +19,20 @@ def test_select_rename_missing_column_is_an_error(spark):
         conform.select_rename(df).columns
 
 
-def test_parse_numbers(spark):
-    df = raw_df(spark, [{"tot_clms": "1,234", "tot_drug_cst": "12.50"}, {"tot_clms": "abc", "tot_drug_cst": ""},
-                        {"tot_clms": " 15.0 ", "tot_drug_cst": None}, {"tot_clms": "12.9", "tot_drug_cst": "NaN"}])
-    rows = conform.parse_numbers(conform.select_rename(df)).select("total_claims", "total_drug_cost").collect()
-    assert [tuple(r) for r in rows] == [(1234, 12.5), (None, None), (15, None), (12, None)]
+@pytest.mark.parametrize(
+    "text, claims, cost",
+    [("7,003", 7003, 7003.0), ("  42 ", 42, 42.0), ("6.0", 6, 6.0), ("<11", None, None), ("$3", None, None), (None, None, None), ("Infinity", None, None)],
+)
+def test_parse_numbers(spark, text, claims, cost):
+    df = conform.select_rename(raw_df(spark, [{"tot_clms": text, "tot_drug_cst": text}]))
+    assert tuple(conform.parse_numbers(df).select("total_claims", "total_drug_cost").first()) == (claims, cost)
 
 
 def test_normalize_text(spark):
-    df = raw_df(spark, [{"gnrc_name": "  atorvastatin   calcium ", "prscrbr_state_abrvtn": "ri", "prscrbr_city": "   ",
-                         "prscrbr_npi": " 1234567890 ", "brnd_name": "\tLipitor"}])
-    row = conform.normalize_text(conform.select_rename(df)).first()
-    assert row["generic_name"] == "ATORVASTATIN CALCIUM"
-    assert row["state"] == "RI"
-    assert row["city"] is None
-    assert row["npi"] == "1234567890"
-    assert row["brand_name"] == "LIPITOR"
-    assert row["total_claims"] == "20"
+    delivered = {"brnd_name": "velmora\t XR ", "prscrbr_city": " \t ", "prscrbr_state_abrvtn": "wa", "prscrbr_npi": "5550001112 "}
+    row = conform.normalize_text(conform.select_rename(raw_df(spark, [delivered]))).first()
+    assert (row["brand_name"], row["city"], row["state"], row["npi"]) == ("VELMORA XR", None, "WA", "5550001112")
+    assert row["total_claims"] == "8"
 
 
 def test_normalize_text_is_idempotent(spark):
@@ -46,28 +43,24 @@ def test_normalize_text_is_idempotent(spark):
 
 
 def test_filter_valid_rows(spark):
-    rows = [{}, {"prscrbr_npi": "123"}, {"brnd_name": ""}, {"tot_clms": "0"}, {"tot_drug_cst": "-5"},
-            {"tot_drug_cst": "0"}, {"prscrbr_npi": "1234567890\n"}, {"prscrbr_npi": None}, {"tot_benes": None},
-            {"prscrbr_type": None}]
+    good = [{"tot_benes": "junk"}, {"prscrbr_city": None}, {"tot_drug_cst": "0.00"}]
+    bad = [{"prscrbr_npi": "55500011123"}, {"prscrbr_npi": "55500O1112"}, {"gnrc_name": " "}, {"tot_clms": "-1"}, {"tot_drug_cst": "-0.01"}, {"tot_clms": None}]
+    rows = [{**r, "prscrbr_first_name": name} for name, some in (("keep", good), ("drop", bad)) for r in some]
     kept = conform.filter_valid_rows(conform.conform(raw_df(spark, rows))).collect()
-    assert len(kept) == 4
-    assert sorted(r["total_drug_cost"] for r in kept) == [0.0, 1000.0, 1000.0, 1000.0]
+    assert [r["first_name"] for r in kept] == ["keep"] * len(good)
 
 
 def test_filter_states(spark):
-    df = raw_df(spark, [{"prscrbr_state_abrvtn": "RI"}, {"prscrbr_state_abrvtn": "ri"},
-                        {"prscrbr_state_abrvtn": " RI"}, {"prscrbr_state_abrvtn": None}, {"prscrbr_state_abrvtn": "CT"}])
-    assert conform.filter_states(df, None).count() == 5
-    assert conform.filter_states(df, []).count() == 5
-    assert conform.filter_states(df, ["RI"]).count() == 1
-    assert conform.filter_states(df, ["RI", "CT"]).count() == 2
+    df = raw_df(spark, [{"prscrbr_state_abrvtn": s} for s in ("OR", "WA", "wa", "WA ", None, "ID")])
+    counts = [conform.filter_states(df, states).count() for states in (None, [], ["WA"], ["WA", "ID"], ["XX"])]
+    assert counts == [6, 6, 1, 2, 0]
 
 
 def test_clean_year_drops_copies_and_keeps_key_repeats(spark):
-    rows = [{}, {}, {"tot_drug_cst": "999.00"}, {"prscrbr_npi": "bad"}]
+    rows = [{}, {}, {"tot_drug_cst": "99.00"}, {"prscrbr_npi": "none"}]
     silver, typed = conform.clean_year(raw_df(spark, rows), 2022)
     got = silver.collect()
     assert typed.count() == 4
     assert len(got) == 2
     assert {r["year"] for r in got} == {2022}
-    assert sorted(r["total_drug_cost"] for r in got) == [999.0, 1000.0]
+    assert sorted(r["total_drug_cost"] for r in got) == [99.0, 412.8]

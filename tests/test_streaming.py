@@ -2,6 +2,7 @@ import os
 
 from spendlens.operators import conform
 from spendlens.operators.rollup import prescriber_year_features
+from spendlens.plans import queries
 from spendlens.streaming import landing
 from tests.rows import feed_df
 
@@ -34,13 +35,13 @@ def test_silver_and_totals_survive_restart_and_late_copies(spark, scratch_dir):
     for _ in range(2):
         landing.drain(landing.start_silver(_stream(spark, src), silver_out, os.path.join(scratch_dir, "ck_s")))
         landing.drain(landing.start_totals(_stream(spark, src), totals_out, os.path.join(scratch_dir, "ck_t")))
-        landing.drain(landing.start_bronze(_stream(spark, src), bronze_out, os.path.join(scratch_dir, "ck_b"), ["RI"]))
+        landing.drain(landing.start_bronze(_stream(spark, src), bronze_out, os.path.join(scratch_dir, "ck_b"), ["OR"]))
     # A later delivery repeating an earlier row exactly: it must still be dropped.
     _write_files(spark, src, [LATE], first=2)
     late_src = src
     landing.drain(landing.start_silver(_stream(spark, late_src), silver_out, os.path.join(scratch_dir, "ck_s")))
     landing.drain(landing.start_totals(_stream(spark, late_src), totals_out, os.path.join(scratch_dir, "ck_t")))
-    landing.drain(landing.start_bronze(_stream(spark, late_src), bronze_out, os.path.join(scratch_dir, "ck_b"), ["RI"]))
+    landing.drain(landing.start_bronze(_stream(spark, late_src), bronze_out, os.path.join(scratch_dir, "ck_b"), ["OR"]))
 
     everything = feed_df(spark, ROWS + LATE)
     batch_silver = conform.silver_from_typed(conform.typed_with_period(everything))
@@ -53,4 +54,14 @@ def test_silver_and_totals_survive_restart_and_late_copies(spark, scratch_dir):
     assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, gold.collect()))
 
     bronze = spark.read.parquet(bronze_out)
-    assert bronze.count() == conform.filter_states(everything, ["RI"]).count() == 7
+    assert bronze.count() == conform.filter_states(everything, ["OR"]).count() == 7
+
+
+def test_a_table_of_several_files_is_streamed_whole(spark, scratch_dir):
+    rows = [(2021 + i % 3, {"tot_clms": str(i + 1)}) for i in range(30)]
+    feed_df(spark, rows).repartition(3).write.parquet(os.path.join(scratch_dir, "rx_drug_rows.parquet"))
+    stored = {r["year"]: r["rows"] for r in queries.stream_ingest_bronze(spark, scratch_dir).collect()}
+    assert stored == {2021: 10, 2022: 10, 2023: 10}
+    assert queries.stream_silver_append(spark, scratch_dir).count() == 30
+    totals = queries.stream_gold_totals(spark, scratch_dir).collect()
+    assert sum(r["total_claims"] for r in totals) == sum(range(1, 31))

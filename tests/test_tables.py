@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 from spendlens.sources.tables import PartitionMismatch, TableStore
 
@@ -51,3 +52,8 @@ def test_overwrite_replaces_schema_and_append_adds(spark, scratch_dir):
     assert back.columns == ["a", "b"] and back.count() == 1
     store.append(spark.createDataFrame([("z", "q")], "a string, b string"), "w", single_file=True)
     assert store.read(spark, "w").count() == 2
+
+
+def test_a_required_table_must_exist(spark, scratch_dir):
+    with pytest.raises(AnalysisException):
+        TableStore(scratch_dir).read(spark, "t", SCHEMA, required=True)
