@@ -14,6 +14,8 @@ disks with their lineage, so a lost executor's share is computed again.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,6 +32,13 @@ _PACK, _UNPACK = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 Fold = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+def give_back() -> None:
+    """Return freed memory to the system, as a worker's next task may need less of it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def planes(a: np.ndarray) -> bytes:
     """An array, compressed: all first bytes first, as near-constant bytes then take no room."""
     return _PACK.compress(np.ascontiguousarray(a).view(np.uint8).reshape(len(a), -1).T.tobytes())
@@ -142,6 +151,8 @@ def totals_by_key(
                     ],
                     ["bucket", "block", "keys", "vals"],
                 )
+                del keys, values
+                give_back()
 
     def combine(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")  # the same flags if a lost part is computed again

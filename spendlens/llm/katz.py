@@ -206,6 +206,8 @@ def katz_scores(docs: DataFrame, train: Column, text: str = "text", key: str = "
                     ],
                     ["k", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )
+                del block, counts, contexts, p, seen, base
+                ex.give_back()
 
     out = known.mapInArrow(
         score, "k long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
