@@ -2,10 +2,11 @@
 
 Two documents link when the Jaccard similarity of their sets of 5-word
 shingles is 0.75 or more. If two sets are that similar, then under any fixed
-order of all shingles their first quarters share one. Several orders are used
-here, all with rare shingles first (the number of distinct texts holding each
-shingle is counted over all documents) and each breaking ties differently; a
-pair is compared only if it passes under every order. A shingle that no other
+order of all shingles their first quarters share one. Three orders are used
+here: rarest first (the number of distinct texts holding each shingle is
+counted over all documents), and by ascending and by descending hash, both
+after the shingles that only one text holds. A pair is compared only if it
+passes under every order. A shingle that no other
 text holds can't be shared, so a document with more than a quarter of such
 shingles drops out before any pair is formed.
 
@@ -29,7 +30,6 @@ from spendlens.llm import exchange as ex
 from spendlens.llm.components import connected_components
 from spendlens.llm.words import U64, mix, shingles_of, words_of
 
-ORDERS = 2
 _LOW = U64(0xFFFF)  # shingles are counted by their upper 48 bits; counts can only come out too high
 
 
@@ -63,7 +63,10 @@ def _count_keys(sets: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _prefixes(docs: DataFrame, text: str, key: str, size: int) -> DataFrame:
-    """Per document: set size, standing document, shared shingles, and its prefix under each order."""
+    """Per document: set size, standing document, and the shingles it shares with others, rarest first.
+
+    The first ``reach`` of the shared shingles, under any order, are the prefix under that order.
+    """
     blocks = ex.to_blocks(docs.select(F.col(key).cast("long"), text), text, keep=False)
 
     def request(packed):
@@ -79,7 +82,8 @@ def _prefixes(docs: DataFrame, text: str, key: str, size: int) -> DataFrame:
                 ids, n, stands, sets = _distinct_texts(ex.unpack_rows(packed.as_py()), size)
                 _, inverse, _ = _count_keys(sets)
                 held = ex.answer_array(ex.read(answer), np.uint32)[0][inverse] if sets else None
-                shared, lone, prefix, at = [None] * len(ids), np.zeros(len(ids), np.int64), [[None] * len(ids) for _ in range(ORDERS)], 0
+                shared, at = [None] * len(ids), 0
+                lone, reaches = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int32)
                 for i, own in sets.items():
                     df = held[at : at + len(own)]
                     at += len(own)
@@ -88,26 +92,22 @@ def _prefixes(docs: DataFrame, text: str, key: str, size: int) -> DataFrame:
                     if reach <= 0:
                         continue
                     own, df = own[df > 1], df[df > 1]
-                    shared[i] = own.view(np.int64)
-                    for k in range(ORDERS):
-                        tie = mix(own + U64(k))
-                        prefix[k][i] = own[np.lexsort((tie, df))[:reach]].view(np.int64)
-                longs = lambda x: pa.array(x, pa.list_(pa.int64()))
+                    reaches[i] = reach
+                    shared[i] = own[np.lexsort((mix(own), df))].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(ids, pa.int64()),
                         pa.array(n),
                         pa.array([ids[i] for i in stands], pa.int64()),
                         pa.array(lone),
-                        longs(shared),
-                        *map(longs, prefix),
+                        pa.array(reaches),
+                        pa.array(shared, pa.list_(pa.int64())),
                     ],
-                    ["doc", "n", "stands", "lone", "shared", *(f"prefix{k}" for k in range(ORDERS))],
+                    ["doc", "n", "stands", "lone", "reach", "shared"],
                 )
 
-    lists = ", ".join(f"prefix{k} array<long>" for k in range(ORDERS))
     return ex.with_answers(blocks, totals, "totals").mapInArrow(
-        prefixes, f"doc long, n long, stands long, lone long, shared array<long>, {lists}"
+        prefixes, "doc long, n long, stands long, lone long, reach int, shared array<long>"
     )
 
 
@@ -119,11 +119,11 @@ def _can_link(n1: Column, at1: Column, n2: Column, at2: Column) -> Column:
 
 def _compared(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """Those pairs (a, b) that pass under the other orders and whose similarity is 0.75 or more."""
-    others = [f"prefix{k}" for k in range(1, ORDERS)]
-    side = lambda x: rows.where("shared IS NOT NULL").select(*(F.col(c).alias(f"{c}_{x}") for c in ("doc", "n", "shared", *others)))
+    side = lambda x: rows.where("shared IS NOT NULL").select(*(F.col(c).alias(f"{c}_{x}") for c in ("doc", "n", "reach", "shared")))
     both = pairs.join(side("b"), F.col("b") == F.col("doc_b")).join(side("a"), F.col("a") == F.col("doc_a"))
-    for c in others:
-        both = both.where(F.arrays_overlap(f"{c}_a", f"{c}_b"))
+    for ascending in (True, False):
+        prefix = lambda x: F.slice(F.sort_array(f"shared_{x}", ascending), 1, F.col(f"reach_{x}"))
+        both = both.where(F.arrays_overlap(prefix("a"), prefix("b")))
     common = F.size(F.array_intersect("shared_a", "shared_b"))
     return both.where(100 * common >= 75 * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
@@ -146,8 +146,8 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     """
     rows = _prefixes(docs, text, key, size).repartition(ex.partitions_of(docs), "doc").persist(StorageLevel.DISK_ONLY)
     places = (
-        rows.where("prefix0 IS NOT NULL")
-        .select("doc", "n", "lone", F.posexplode("prefix0").alias("i", "token"))
+        rows.where("shared IS NOT NULL")
+        .select("doc", "n", "lone", F.posexplode(F.slice("shared", 1, F.col("reach"))).alias("i", "token"))
         .select("token", "doc", "n", (F.col("lone") + F.col("i")).alias("at"))
     )
     least = places.groupBy("token").agg(F.min(F.struct("doc", "n", "at")).alias("m"), F.count("*").alias("c")).where("c > 1")
