@@ -21,10 +21,13 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
+from spendlens.llm import exchange as ex
+
 # Contractions, letters, digits and other characters with one space before them, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-KEPT_WORDS = 400_000  # encoded words a worker keeps; only affects speed
+KEPT_WORDS = 200_000  # encoded words a worker keeps; only affects speed
+SLICE_BYTES = 4 << 20  # text encoded at once
 NO_PAIR = np.int64(1) << 40
 
 
@@ -153,20 +156,18 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None, text: str =
     def run(batches):
         vocabulary = _vocabulary(name)
         for batch in batches:
-            for at in range(0, batch.num_rows, 5000):
-                part = batch.slice(at, 5000)
+            for part in ex.slices(batch, "t", SLICE_BYTES):
+                ex.give_back()
                 ids = list(vocabulary.encode([t or "" for t in part.column(1).to_pylist()]))
-                for low in range(0, len(ids), 500):
-                    some = ids[low : low + 500]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            part.column(0).slice(low, 500),
-                            pa.array([len(x) // 4 for x in some], pa.int64()),
-                            pa.array(some, pa.binary()),
-                            pa.array(map(vocabulary.decode, some), pa.binary()),
-                        ],
-                        ["k", "n_tokens", "ids", "decoded"],
-                    )
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column(0),
+                        pa.array([len(x) // 4 for x in ids], pa.int64()),
+                        pa.array(ids, pa.binary()),
+                        pa.array(map(vocabulary.decode, ids), pa.binary()),
+                    ],
+                    ["k", "n_tokens", "ids", "decoded"],
+                )
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.selectExpr(f"`{key}` AS k", f"`{text}` AS t")

@@ -61,13 +61,13 @@ def unpack_rows(data: bytes) -> pa.RecordBatch:
         return rows.read_next_batch()
 
 
-def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """The batch's rows in runs of about BLOCK_BYTES of text, one row at least."""
+def slices(batch: pa.RecordBatch, text: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch's rows in runs of about ``size`` bytes of text, one row at least."""
     sizes = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
     low = 0
     while low < batch.num_rows:
         before = sizes[low - 1] if low else 0
-        high = max(low + 1, int(np.searchsorted(sizes, before + BLOCK_BYTES, side="right")))
+        high = max(low + 1, int(np.searchsorted(sizes, before + size, side="right")))
         yield batch.slice(low, high - low)
         low = high
 
