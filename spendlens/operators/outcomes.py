@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import guarded_ratio
-from spendlens.operators.ranking import ACCURACY, kth_smallest, top_fraction_rank
+from spendlens.operators.ranking import ACCURACY, attach, kth_smallest, salt_of, top_fraction_rank
 from spendlens.profile import TOP_FRACTION
 
 
@@ -32,17 +32,12 @@ def group_cutoff_report(gold: DataFrame, by: Sequence[str], value: str = "brand_
     """Per group of ``by``: prescribers, summed spend, brand share, the exact
     top-fraction cutoff within the group and how many lie strictly above it.
 
-    Rows with a null group key are left out. The groups (for example year x
-    specialty) are many but bounded by the specialty list; every step is a
-    grouped aggregate or a join on the group key, never a sort of a group.
+    Rows with a null in a group column form a group of their own. Every step is
+    a grouped aggregate or a salted join on the group, never a sort of a group.
     """
-    by = list(by)
-    known = F.lit(True)
-    for c in by:
-        known = known & F.col(c).isNotNull()
-    rows = gold.where(known)
-    cut = kth_smallest(rows, value, top_fraction_rank(fraction), by=by).select(*by, F.col("kth").alias("cutoff"))
-    sums = rows.join(cut, on=by, how="inner").groupBy(*by).agg(
+    rows = gold.withColumn("_group", F.struct(*by))  # a struct equals another with nulls in the same places
+    cut = kth_smallest(rows, value, top_fraction_rank(fraction), by=["_group"]).select("_group", F.col("kth").alias("cutoff"))
+    sums = attach(rows.select("*", salt_of(rows)), cut, ["_group"]).groupBy("_group").agg(
         F.count(F.lit(1)).alias("prescribers"),
         F.first("cutoff").alias("cutoff"),
         F.count_if(F.col(value) > F.col("cutoff")).alias("above"),
@@ -50,7 +45,7 @@ def group_cutoff_report(gold: DataFrame, by: Sequence[str], value: str = "brand_
         F.sum(value).alias("_brand"),
     )
     return sums.select(
-        *by,
+        "_group.*",
         F.col("prescribers").cast("bigint"),
         guarded_ratio("_brand", "_total").alias("brand_cost_share"),
         F.col("cutoff").cast("double"),

@@ -20,12 +20,19 @@ from pyspark.sql import functions as F
 
 GRID = 1000
 ACCURACY = 100_000
+SALTS = 32  # tasks that share a group's rows when its stats are joined to them
 
 
-def _attach(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Attach per-group stats to rows: a key join, or a one-row broadcast."""
+def salt_of(df: DataFrame) -> Column:
+    """A row's share of its group, from all its columns, so that equal values spread too."""
+    return F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)).cast("int").alias("_salt")
+
+
+def attach(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Attach per-group stats to rows with a ``_salt``: a salted key join, or a one-row broadcast."""
     if by:
-        return df.join(stats, on=list(by), how="inner")
+        copies = stats.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return df.join(copies, on=[*by, "_salt"], how="inner")
     # A global aggregate always yields exactly one row, so broadcasting it is safe.
     return df.join(F.broadcast(stats), how="inner")
 
@@ -63,7 +70,7 @@ def kth_smallest(
     """
     by = list(by)
     keys = [*by, "_n", "_k"]
-    rows = df.where(F.col(value).isNotNull()).select(*by, value)
+    rows = df.where(F.col(value).isNotNull()).select(*by, value, *([salt_of(df)] if by else []))
     v = F.col(value)
     pcts = [i / grid for i in range(grid + 1)]
     stats = rows.groupBy(*by).agg(
@@ -81,14 +88,14 @@ def kth_smallest(
     else:
         first = stats.select(*keys, lo1.alias("_lo1"), hi1.alias("_hi1"))
         inside = (v >= F.col("_lo1")) & (v <= F.col("_hi1"))
-        second = _attach(rows, first, by).groupBy(*keys, "_lo1", "_hi1").agg(
+        second = attach(rows, first, by).groupBy(*keys, "_lo1", "_hi1").agg(
             F.count_if(v < F.col("_lo1")).alias("_below1"),
             F.count_if(inside).alias("_n2"),
             F.percentile_approx(F.when(inside, v), pcts, accuracy).alias("_q2"),
         )
         lo2, hi2 = _bracket(F.col("_q2"), F.col("_k") - F.col("_below1"), F.col("_n2"), grid)
         narrow = second.select(*keys, lo2.alias("_lo"), hi2.alias("_hi"))
-    joined = _attach(rows, narrow, by)
+    joined = attach(rows, narrow, by)
     # Rows below the bracket keep a null candidate value and are only counted.
     tagged = joined.where(v <= F.col("_hi")).select(*keys, F.when(v >= F.col("_lo"), v).alias("_cv"))
     cand = tagged.groupBy(*keys, "_cv").agg(F.count(F.lit(1)).alias("_c"))

@@ -192,7 +192,7 @@ def specialty_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A prescriber's spending is judged against their own specialty: the exact
     cutoff within (year, specialty), how many lie above it, and the
-    specialty's brand share of cost. Prescribers without a specialty are left out.
+    specialty's brand share of cost. Prescribers without a specialty form one group.
     """
     gold = ds.checkpointed(ds.gold_all(spark, data_dir))
     return outcomes.group_cutoff_report(gold, ["year", "specialty"])

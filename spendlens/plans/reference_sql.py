@@ -415,7 +415,7 @@ FROM (
       SELECT year, specialty, brand_cost,
         row_number() OVER (PARTITION BY year, specialty ORDER BY brand_cost) AS rn,
         count(*) OVER (PARTITION BY year, specialty) AS n
-      FROM gold WHERE specialty IS NOT NULL)
+      FROM gold)
     WHERE rn = CEIL(CAST(n AS DECIMAL(20,0)) * 0.9)) c
-  ON c.year = g.year AND c.specialty = g.specialty
+  ON c.year = g.year AND c.specialty IS NOT DISTINCT FROM g.specialty
   GROUP BY g.year, g.specialty, c.cutoff)"""

@@ -98,3 +98,11 @@ def test_kth_smallest_exact_with_a_coarse_sketch(spark, seed):
         for r in res.collect():
             values = [v for g, v in rows if g == r["g"]]
             assert r["kth"] == _brute_kth(values, r["k"])
+
+
+def test_group_report_keeps_rows_without_a_group(spark):
+    # eleven without a specialty: the 10th smallest of 10, 20 .. 110 is 100, and one lies above it
+    rows = [(2022, None, 10.0 * i, 20.0 * i) for i in range(1, 12)] + [(2022, "Dentist", 0.0, 8.0), (2022, "Dentist", 2.0, 8.0)]
+    gold = spark.createDataFrame(rows, "year int, specialty string, brand_cost double, total_cost double")
+    got = {r["specialty"]: tuple(r)[2:] for r in outcomes.group_cutoff_report(gold, ["year", "specialty"]).collect()}
+    assert got == {None: (11, 0.5, 100.0, 1), "Dentist": (2, 0.125, 2.0, 0)}
