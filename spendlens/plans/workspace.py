@@ -1,8 +1,8 @@
 """Where jobs keep the tables they write.
 
 Stored tables live below a shared folder every executor can reach: the
-session's ``spark.checkpoint.dir`` when the cluster names one, else the SQL
-warehouse folder. Each run takes a fresh sub-folder, so runs never collide.
+session's ``spark.checkpoint.dir``. Only a local session may leave it unset; the
+SQL warehouse folder is used then. Each run takes a fresh sub-folder, so runs never collide.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(base)
     return base
