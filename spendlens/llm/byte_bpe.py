@@ -26,8 +26,8 @@ from spendlens.llm import exchange as ex
 # Contractions, letters, digits and other characters with one space before them, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-KEPT_WORDS = 200_000  # encoded words a worker keeps; only affects speed
-SLICE_BYTES = 4 << 20  # text encoded at once
+KEPT_WORDS = 400_000  # encoded words a worker keeps; only affects speed
+SLICE_BYTES = 8 << 20  # text encoded at once
 NO_PAIR = np.int64(1) << 40
 
 
