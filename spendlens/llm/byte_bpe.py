@@ -170,7 +170,5 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None, text: str =
                 )
 
     kind = docs.schema[key].dataType.simpleString()
-    rows = docs.selectExpr(f"`{key}` AS k", f"`{text}` AS t")
+    rows = ex.in_small_batches(docs).selectExpr(f"`{key}` AS k", f"`{text}` AS t")
     return rows.mapInArrow(run, f"k {kind}, n_tokens long, ids binary, decoded binary").withColumnRenamed("k", key)
-
-

@@ -72,6 +72,18 @@ def slices(batch: pa.RecordBatch, text: str, size: int = BLOCK_BYTES) -> Iterato
         low = high
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, which its session now hands to Python a block at a time.
+
+    Spark's own limit on Arrow batches, 64 MB, is held once by the JVM and once
+    by the worker for each running task. A limit set in the session stays.
+    """
+    conf, limit = docs.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(limit, None) is None:
+        conf.set(limit, str(BLOCK_BYTES))
+    return docs
+
+
 def partitions_of(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -103,6 +115,7 @@ def to_blocks(
                 )
                 k += 1
 
+    docs = in_small_batches(docs)
     if not keep:
         return settled(docs).mapInArrow(run, "block long, rows binary")
     blocks = docs.mapInArrow(run, "block long, rows binary")
