@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from spendlens.plans.stages import RAW_SCHEMA, Layout, Pipeline
@@ -72,6 +73,63 @@ def test_resume_skips_finished_years(spark, scratch_dir):
     assert _counts(again.gold()) == {2022: 1, 2023: 2}
 
 
+class StoppingStore(TableStore):
+    """A store whose n-th write dies in its tasks."""
+
+    def __init__(self, root, stop_at):
+        super().__init__(root)
+        self.left = stop_at
+
+    def _dying(self, df):
+        self.left -= 1
+        if self.left:
+            return df
+        name = df.columns[0]
+        stop = F.when(F.monotonically_increasing_id() >= 0, F.raise_error(F.lit("stopped here")))
+        return df.withColumn(name, stop.otherwise(F.col(name)))
+
+    def overwrite(self, df, name):
+        super().overwrite(self._dying(df), name)
+
+    def append(self, df, name, single_file=False):
+        super().append(self._dying(df), name, single_file)
+
+    def replace_partition(self, df, name, column, value, empty=None):
+        super().replace_partition(self._dying(df), name, column, value, empty)
+
+
+def _run_stages(pipe, source):
+    pipe.stage_bronze(source, [2022, 2023])
+    pipe.stage_silver([2022, 2023])
+    pipe.stage_gold([2022, 2023])
+
+
+def _contents(pipe):
+    tables = [pipe.store.read(pipe.spark, pipe.layout.bronze(y), RAW_SCHEMA) for y in (2022, 2023)]
+    log = pipe.quality_log().select("year", "stage", "check", "value").distinct()
+    return [sorted(map(repr, t.collect())) for t in (*tables, pipe.silver(), pipe.gold(), log)]
+
+
+@pytest.fixture(scope="module")
+def uninterrupted(spark, tmp_path_factory):
+    pipe = _pipe(spark, str(tmp_path_factory.mktemp("whole")), run_id="whole")
+    _run_stages(pipe, _source(spark))
+    return _contents(pipe)
+
+
+# Writes per year: bronze and its mark; silver, quality log and mark; gold and mark.
+@pytest.mark.parametrize("stop_at", [3, 8, 9, 10, 13], ids=["bronze", "silver", "quality_log", "silver_mark", "gold"])
+def test_a_stopped_run_ends_in_the_same_tables(spark, scratch_dir, uninterrupted, stop_at):
+    stopping = Pipeline(spark, StoppingStore(scratch_dir, stop_at), Layout(), run_id="r1")
+    with pytest.raises(Exception, match="stopped here"):
+        _run_stages(stopping, _source(spark))
+    again = _pipe(spark, scratch_dir, run_id="r1")
+    _run_stages(again, _source(spark))
+    assert _contents(again) == uninterrupted
+    sets = again.quality_log().groupBy("year", "checked_at").count().collect()
+    assert {r["count"] for r in sets} == {16}
+
+
 def test_model_stage_records_runs(spark, scratch_dir):
     pipe = _pipe(spark, scratch_dir)
     pipe.stage_bronze(_source(spark), [2022, 2023])
