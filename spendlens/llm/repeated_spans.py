@@ -1,94 +1,94 @@
 """Removing passages that repeat across or within documents.
 
-Every run of consecutive sentences that together hold ``min_words`` words or
-more is hashed, from each sentence forwards and from each sentence backwards.
-The first place of a run in the corpus (smallest document, then position)
-keeps it; sentences covered by a run at any later place are removed.
-
-A sentence ends at a line feed, after ``.``, ``!`` or ``?``, and before a word
-that begins with a capital letter, so a passage pasted into the middle of a
-sentence is cut at its own first word. Words are compared without regard to
-A-Z case and spacing. Text written without spaces between words counts as one
-word and is left alone.
+A passage repeats if ``min_words`` or more consecutive words also stand
+elsewhere, wherever its sentences begin and end. Its first place in the corpus
+(smallest document, then position) keeps it; at all later places it is removed
+to its full length, word by word.
+
+Runs of half that length serve as seeds: of all seeds in ``min_words`` words,
+the one with the smallest hash is counted over the corpus. Equal passages have
+the same seed, so only runs of ``min_words`` words whose seed occurs twice are
+looked up, and none that repeats is missed.
+
+Words are compared without regard to A-Z case and spacing. In scripts written
+without spaces, such as Chinese or Thai, each character counts as a word.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spendlens.llm import exchange as ex
-from spendlens.llm.words import U64, Words, mix, words_of, _power_table, _BASE
+from spendlens.llm.words import U64, Words, mix, words_of, _BASE
 
 MIN_WORDS = 25
 PLACE = np.dtype([("doc", "<i8"), ("at", "<i8")])
 
 
-def _is_capital(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Words beginning with A-Z or an accented Latin capital, by their UTF-8 bytes."""
-    b = data[at]
-    after = data[np.minimum(at + 1, len(data) - 1)]
-    return ((b >= 0x41) & (b <= 0x5A)) | ((b == 0xC3) & (after >= 0x80) & (after <= 0x9E))
-
-
-def sentence_starts(w: Words) -> np.ndarray:
-    """Index of each sentence's first word, over the whole column."""
-    if not len(w.hash):
-        return np.zeros(0, np.int64)
-    new = np.empty(len(w.hash), bool)
-    new[0] = True
-    new[1:] = w.row[1:] != w.row[:-1]
-    new |= _is_capital(w.data, w.start)
-    new[1:] |= np.isin(w.data[w.end[:-1] - 1], np.frombuffer(b".!?", np.uint8))
-    lines = np.concatenate([[0], np.cumsum(w.data == 0x0A)])
-    new[1:] |= lines[w.start[1:]] != lines[w.end[:-1]]
-    return np.flatnonzero(new)
+def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words, from those of runs half as long."""
+    if size == 1 or len(words) < size:
+        return words[: max(0, len(words) - size + 1)]
+    half = size // 2
+    part = _run_hashes(words, half)
+    out = part[:-half] * U64(pow(_BASE, half, 1 << 64)) + part[half:]
+    return out if size % 2 == 0 else out[:-1] * U64(_BASE) + words[size - 1 :]
+
+
+def _lowest(values: np.ndarray, size: int) -> np.ndarray:
+    """Index of the smallest of every ``size`` consecutive values, the last one of equals."""
+    at, reach = np.arange(len(values)), 1
+    while reach < size:
+        step = min(reach, size - reach)
+        left, right = at[:-step], at[step:]
+        at = np.where(values[right] <= values[left], right, left)
+        reach += step
+    return at
+
 
+class Seeds(NamedTuple):
+    """Runs by their first word, the distinct seeds and how often each occurs, and each run's seed."""
 
-def _runs(w: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, past-last word and hash of each run, forwards and backwards."""
-    begin = sentence_starts(w)
+    begin: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
+    of_run: np.ndarray
+
+
+def _seeds(w: Words, min_words: int) -> Seeds:
+    size = (min_words + 1) // 2
+    begin = np.arange(max(0, len(w.hash) - min_words + 1))
+    begin = begin[w.row[begin] == w.row[begin + min_words - 1]]
     if not len(begin):
-        return begin, begin, begin.astype(U64)
-    end = np.append(begin[1:], len(w.hash))
-    bounds = np.concatenate([[0], np.cumsum(np.bincount(w.row, minlength=len(w.offsets) - 1))])
-    row = w.row[begin]
-    last = np.searchsorted(end, begin + min_words)
-    ok = last < len(end)
-    ok[ok] &= end[last[ok]] <= bounds[row[ok] + 1]
-    first = np.searchsorted(begin, end - min_words, side="right") - 1
-    ok2 = first >= 0
-    ok2[ok2] &= begin[first[ok2]] >= bounds[row[ok2]]
-    low = np.concatenate([begin[ok], begin[first[ok2]]])
-    high = np.concatenate([end[last[ok]], end[ok2]])
-    pairs = np.unique(np.stack([low, high]), axis=1) if len(low) else np.zeros((2, 0), np.int64)
-    low, high = pairs
-    # sums of hash * base ** (position in a window) give a run's hash from two running sums
-    window = 1 << 18
-    out = np.empty(len(low), U64)
-    inverse = pow(_BASE, -1, 1 << 64)
-    i = 0
-    while i < len(low):
-        a = low[i]
-        j = max(i + 1, int(np.searchsorted(low, a + window)))
-        b = int(high[i:j].max())
-        sums = np.zeros(b - a + 1, U64)
-        np.cumsum(w.hash[a:b] * _power_table(_BASE, b - a)[: b - a], out=sums[1:])
-        out[i:j] = (sums[high[i:j] - a] - sums[low[i:j] - a]) * _power_table(inverse, b - a + 1)[low[i:j] - a]
-        i = j
-    return low, high, mix(out)
-
-
-def _places(rows: pa.RecordBatch, text: str, key: str, min_words: int):
-    """The block's runs sorted by hash and place, with their places."""
-    w = words_of(rows.column(text))
-    low, high, hashes = _runs(w, min_words)
+        return Seeds(begin, np.zeros(0, U64), begin, begin)
+    hashes = mix(_run_hashes(w.hash, size))
+    at, of_run = np.unique(_lowest(hashes, min_words - size + 1)[begin], return_inverse=True)
+    keys, key_of, counts = np.unique(hashes[at], return_inverse=True, return_counts=True)
+    return Seeds(begin, keys, counts, key_of[of_run])
+
+
+def _twice(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of counts, where 2 stands for all above."""
+    return np.minimum(np.add.reduceat(counts, starts, dtype=np.int64), 2).astype(np.uint8)
+
+
+def _places(rows: pa.RecordBatch, counted, text: str, key: str, min_words: int):
+    """The block's words, the hashes of all runs, and those runs that may repeat: first word, hash and place, sorted."""
+    w = words_of(rows.column(text), characters=True)
+    seeds = _seeds(w, min_words)
+    total, _ = ex.answer_array(counted, np.uint8)
+    low = seeds.begin[total[seeds.of_run] > 1]
+    every = mix(_run_hashes(w.hash, min_words))
+    hashes = every[low]
     ids = rows.column(key).fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
     place = np.empty(len(low), PLACE)
     place["doc"], place["at"] = ids[w.row[low]] if len(low) else 0, low - np.searchsorted(w.row, w.row[low])
     order = np.lexsort((place["at"], place["doc"], hashes))
-    return w, low[order], high[order], hashes[order], place[order]
+    return w, every, low[order], hashes[order], place[order]
 
 
 def _firsts(hashes: np.ndarray) -> np.ndarray:
@@ -118,8 +118,14 @@ def remove_repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_i
     schema = docs.schema
     blocks = ex.to_blocks(docs, text)
 
-    def request(packed):
-        _, _, _, hashes, place = _places(ex.unpack_rows(packed), text, key, min_words)
+    def count_seeds(packed):
+        seeds = _seeds(words_of(ex.unpack_rows(packed).column(text), characters=True), min_words)
+        return seeds.keys, np.minimum(seeds.counts, 2).astype(np.uint8)
+
+    blocks = ex.with_answers(blocks, ex.totals_by_key(blocks, count_seeds, np.uint8, _twice), "seeds")
+
+    def request(packed, counted):
+        _, _, _, hashes, place = _places(ex.unpack_rows(packed), counted, text, key, min_words)
         first = _firsts(hashes)
         return hashes[first], place[first]
 
@@ -127,14 +133,18 @@ def remove_repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_i
 
     def cut(batches):
         for batch in batches:
-            for packed, answer in zip(batch.column("rows"), batch.column("firsts")):
+            for packed, counted, answer in zip(batch.column("rows"), batch.column("seeds"), batch.column("firsts")):
                 rows = ex.unpack_rows(packed.as_py())
-                w, low, high, hashes, place = _places(rows, text, key, min_words)
+                w, every, low, hashes, place = _places(rows, ex.read(counted), text, key, min_words)
                 earliest, _ = ex.answer_array(ex.read(answer), PLACE)
                 starts = _firsts(hashes)
                 earliest = np.repeat(earliest, np.diff(np.append(starts, len(hashes))))
                 later = earliest != place
-                yield _without(rows, text, w, low[later], high[later])
+                low, hashes, place, earliest = low[later], hashes[later], place[later], earliest[later]
+                # a run that overlaps its own first place leaves that place whole
+                back = np.where(earliest["doc"] == place["doc"], place["at"] - earliest["at"], min_words)
+                overlaps = (back < min_words) & (every[low - np.minimum(back, low)] == hashes)
+                yield _without(rows, text, w, np.where(overlaps, low - back, low) + min_words * overlaps, low + min_words)
 
     return ex.with_answers(blocks, firsts, "firsts").mapInArrow(cut, schema)
 

@@ -8,6 +8,7 @@ array operations per byte whatever the number of words.
 
 from __future__ import annotations
 
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
@@ -75,7 +76,26 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def words_of(column: pa.Array | pa.ChunkedArray) -> Words:
+def _written_without_spaces() -> np.ndarray:
+    """Thai to Burmese, Khmer, Japanese and Chinese characters up to U+FFFF, without marks that end a sentence or belong to the one before."""
+    alone = np.zeros(0x10000, bool)
+    for low, high in ((0x0E00, 0x10A0), (0x1780, 0x1800), (0x3000, 0xA000)):
+        alone[low:high] = [unicodedata.category(chr(c)) not in ("Mn", "Mc", "Po", "Pe", "Zs") for c in range(low, high)]
+    return alone
+
+
+_ALONE = _written_without_spaces()
+
+
+def _single_characters(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces between words begin."""
+    at = np.flatnonzero(data >= 0xE0)
+    a, b, c = (data[np.minimum(at + k, len(data) - 1)].astype(np.int64) for k in range(3))
+    return at[np.where(a < 0xF0, _ALONE[(a & 15) << 12 | (b & 63) << 6 | c & 63], (a == 0xF0) & (b >= 0xA0))]
+
+
+def words_of(column: pa.Array | pa.ChunkedArray, characters: bool = False) -> Words:
+    """The column's words; with ``characters``, one also begins at each character of scripts without spaces."""
     data, offsets = text_bytes(column)
     n = len(data)
     if not n:
@@ -87,6 +107,10 @@ def words_of(column: pa.Array | pa.ChunkedArray) -> Words:
     first[1:], last[:-1] = space[:-1], space[1:]
     first[offsets[:-1][offsets[:-1] < n]] = True
     last[offsets[1:][offsets[1:] > 0] - 1] = True
+    if characters:
+        alone = _single_characters(data)
+        first[alone] = True
+        last[alone[alone > 0] - 1] = True
     start = np.flatnonzero(first & ~space)
     end = np.flatnonzero(last & ~space) + 1
     row = np.searchsorted(offsets[1:], start, side="right")

@@ -48,5 +48,35 @@ def test_short_common_sentences_stay(spark):
     assert all(out[i].text == text for i, text, _ in rows)
 
 
+def words(seed: int, n: int) -> str:
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choice("abdegiklmnorstu") for _ in range(rng.randint(4, 9))) for _ in range(n))
+
+
+def test_passages_are_cut_to_the_word_wherever_sentences_end(spark):
+    for n in (25, 26, 40, 81):
+        shared = words(n, n)
+        out = cleaned(spark, [(1, f"{words(1, 9)} {shared} {words(2, 9)}", ""), (2, f"{words(3, 30)} {shared} {words(4, 7)}", "")])
+        assert shared in out[1].text and out[2].text == f"{words(3, 30)} {words(4, 7)}"
+    shared = words(5, 24)
+    assert shared in cleaned(spark, [(1, f"{words(1, 9)} {shared}", ""), (2, f"{words(3, 9)} {shared}", "")])[2].text
+
+
+def test_scripts_without_spaces_or_with_other_sentence_marks(spark):
+    rng = random.Random(3)
+    chinese = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9F00)) for _ in range(n)) + "\u3002"
+    hindi = lambda n: " ".join("".join(chr(rng.randrange(0x915, 0x939)) for _ in range(5)) for _ in range(n)) + "\u0964"
+    for write, gap in ((chinese, ""), (hindi, " ")):
+        shared, a, b, c = gap.join([write(20), write(20)]), write(12), write(12), write(12)
+        out = cleaned(spark, [(1, gap.join([a, shared]), ""), (2, gap.join([b, shared, c]), "")])
+        assert out[1].text == gap.join([a, shared]) and out[2].text == gap.join([b, c])
+
+
+def test_a_phrase_said_over_and_over_keeps_its_first_place(spark):
+    out = cleaned(spark, [(1, "row " * 90, ""), (2, "so " + "row " * 50, ""), (None, "on and " * 40, "")])
+    assert out[1].text.split() == ["row"] * 25 and out[2].text.split() == ["so"]
+    assert out[None].text.split() == (["on", "and"] * 13)[:25]
+
+
 def test_empty_table(spark):
     assert cleaned(spark, []) == {}
