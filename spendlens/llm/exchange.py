@@ -98,9 +98,9 @@ def settled(docs: DataFrame) -> DataFrame:
 
 
 def to_blocks(
-    docs: DataFrame, text: str, pack: Callable[[pa.RecordBatch], bytes] = pack_rows, keep: bool = True
+    docs: DataFrame, text: str, pack: Callable[[pa.RecordBatch], bytes] = pack_rows, keep: bool = True, size: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Rows (block, rows): all rows of ``docs``, packed a few megabytes at a time.
+    """Rows (block, rows): all rows of ``docs``, packed by about ``size`` bytes of text at a time.
 
     With ``keep``, blocks are stored by block number, for several uses; else
     each use packs them again from ``settled`` documents.
@@ -109,7 +109,7 @@ def to_blocks(
     def run(batches):
         task, k = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, size):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([(task << 32) + k], pa.int64()), pa.array([pack(part)], pa.binary())], ["block", "rows"]
                 )

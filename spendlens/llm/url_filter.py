@@ -5,6 +5,10 @@ for rejected addresses. Each gives the next character's probability after up
 to ORDER characters, every longer context smoothed by the next shorter one.
 All other URLs are judged by the difference of the two log-probabilities per
 character, against the value that best separates the URLs with a known verdict.
+
+Every context and every context with its character has a count of its own, so
+the models grow with the table; each block of URLs gets only the counts of its
+own contexts.
 """
 
 from __future__ import annotations
@@ -13,13 +17,17 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from spendlens.llm import exchange as ex
 from spendlens.llm.words import U64, mix, text_bytes
 
 ORDER = 5
-SLOTS = 1 << 16  # counts kept per model and context length; contexts are hashed to them, so the size is fixed
+URL_BYTES = 1 << 19  # addresses in a block; each character takes part in 2 * (ORDER + 1) counts
+COUNTS = np.dtype([("accepted", "<i8"), ("rejected", "<i8")])
 BINS = 512
 ALLOW, BLOCK = "allow", "block"
 
@@ -46,8 +54,8 @@ def deciding_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return out
 
 
-def _contexts(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """Row of each character, and per context length the slots of context and of context with character.
+def _contexts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row of each character, and hashes of its contexts by length, first alone and then with the character.
 
     Digits count as one character, so numbers teach their place and length only.
     """
@@ -56,63 +64,58 @@ def _contexts(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray], list[np.n
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     place = np.arange(len(data)) - offsets[row]
     before = np.zeros(len(data), U64)
-    contexts, grams = [], []
+    out = np.empty((2, ORDER + 1, len(data)), U64)
     for k in range(ORDER + 1):
         if k:
             earlier = np.where(place >= k, np.concatenate([np.zeros(min(k, len(data)), data.dtype), data[:-k]])[: len(data)], 0)
             before = mix(before * U64(257) + earlier.astype(U64) + U64(1))
-        slot = lambda x: (mix(x) & U64(SLOTS - 1)).astype(np.int64) + k * SLOTS
-        contexts.append(slot(before))
-        grams.append(slot(before * U64(263) + data.astype(U64) + U64(7)))
-    return row, contexts, grams
+        out[0, k] = mix(before + U64(k))
+        out[1, k] = mix(out[0, k] + data.astype(U64) + U64(1))
+    return row, out
+
+
+def _own_counts(urls: pa.Array, verdicts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct contexts, and how often accepted and rejected URLs have them."""
+    row, contexts = _contexts(urls)
+    keys, which = np.unique(contexts, return_inverse=True)
+    known = np.array(verdicts.to_pylist(), object)[row]
+    counts = np.zeros(len(keys), COUNTS)
+    for name, verdict in (("accepted", ALLOW), ("rejected", BLOCK)):
+        counts[name] = np.bincount(which.reshape(contexts.shape)[:, :, known == verdict].reshape(-1), minlength=len(keys))
+    return keys, counts
+
+
+def _add(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    out = np.empty(len(starts), COUNTS)
+    for name in COUNTS.names:
+        out[name] = np.add.reduceat(counts[name], starts)
+    return out
 
 
-def _differences(column: pa.Array, counts: np.ndarray) -> np.ndarray:
+def _differences(urls: pa.Array, totals: np.ndarray) -> np.ndarray:
     """Log-probability of each URL as accepted minus as rejected, per character; 0 for empty ones."""
-    row, contexts, grams = _contexts(column)
+    row, contexts = _contexts(urls)
+    which = np.unique(contexts, return_inverse=True)[1].reshape(contexts.shape)
     logs = []
-    for context_counts, gram_counts in counts:
+    for name in COUNTS.names:
         p = np.full(len(row), 1 / 256)
-        for context, gram in zip(contexts, grams):
+        for context, gram in zip(*which):
             # as much weight for the shorter context as three sightings
-            p = (gram_counts[gram] + 3 * p) / (context_counts[context] + 3)
+            p = (totals[name][gram] + 3 * p) / (totals[name][context] + 3)
         logs.append(np.log(p))
-    size = np.bincount(row, minlength=len(column))
-    return np.bincount(row, weights=logs[0] - logs[1], minlength=len(column)) / np.maximum(size, 1)
-
-
-def _learn(known: DataFrame) -> np.ndarray:
-    """Counts of contexts and of contexts with their character, for accepted and rejected URLs."""
-
-    def count(batches):
-        counts = np.zeros((2, 2, (ORDER + 1) * SLOTS), np.int64)
-        for batch in batches:
-            row, contexts, grams = _contexts(batch.column(0))
-            rejected = np.array([v == BLOCK for v in batch.column(1).to_pylist()], np.int64)[row] if len(row) else row
-            for kind, slots in enumerate((contexts, grams)):
-                for s in slots:
-                    np.add.at(counts, (rejected, kind, s), 1)
-        flat = counts.reshape(-1)
-        at = np.flatnonzero(flat)
-        for low in range(0, len(at), 100_000):
-            part = at[low : low + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(flat[part])], ["slot", "n"])
-
-    counted = known.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(4 * (ORDER + 1) * SLOTS)
-    out[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
-    return out.reshape(2, 2, -1)
+    size = np.bincount(row, minlength=len(urls))
+    return np.bincount(row, weights=logs[0] - logs[1], minlength=len(urls)) / np.maximum(size, 1)
 
 
 def _threshold(judged: DataFrame) -> float:
-    """The difference that gets the largest share of accepted plus rejected URLs right."""
+    """The difference that gets the largest share of accepted plus rejected URLs right; the lowest without both."""
     cell = F.floor((F.greatest(F.least("diff", F.lit(3.999)), F.lit(-4.0)) + 4) * (BINS / 8))
     rows = judged.groupBy(cell.alias("cell")).agg(F.count_if(F.col("verdict") == ALLOW).alias("a"), F.count_if(F.col("verdict") == BLOCK).alias("b")).collect()
     accepted, rejected = np.zeros(BINS + 1), np.zeros(BINS + 1)
     for r in rows:
         accepted[r.cell + 1], rejected[r.cell + 1] = r.a, r.b
     if not accepted.sum() or not rejected.sum():
-        return 0.0
+        return float("-inf")
     right = np.cumsum(rejected) / rejected.sum() - np.cumsum(accepted) / accepted.sum()
     best = np.flatnonzero(right >= right.max() - 1e-12)
     return float((best[0] + best[-1]) / 2 / (BINS / 8) - 4)  # the middle of an empty gap
@@ -130,24 +133,31 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url: str = "u
     """
     host, path = host_and_path(F.col(url))
     rows = pages.select(F.col(key).alias("_key"), F.col(url).alias("url"), host.alias("host"), path.alias("path"))
-    rows = rows.withColumn("hit", deciding_rule(F.col("host"), F.col("path"), rules))
-    known = rows.where("hit IS NOT NULL").select("url", F.col("hit.verdict").alias("verdict"))
-    counts = pages.sparkSession.sparkContext.broadcast(_learn(known).astype(np.float32))
+    hit = deciding_rule(F.col("host"), F.col("path"), rules)
+    rows = rows.withColumn("hit", hit).select("_key", "url", "host", "path", "hit.rule", "hit.verdict")
+    blocks = ex.to_blocks(rows, "url", size=URL_BYTES)
 
-    @F.pandas_udf("double")
-    def difference(urls):
-        import pandas as pd
+    def request(packed):
+        part = ex.unpack_rows(packed)
+        return _own_counts(part.column("url"), part.column("verdict"))
 
-        return pd.Series(_differences(pa.array(urls, pa.string(), from_pandas=True), counts.value))
-
-    both = counts.value[:, 0, :SLOTS].sum(axis=1).min() > 0
-    cut = _threshold(known.select("verdict", difference("url").alias("diff"))) if both else float("-inf")
-    judged = rows.withColumn("score", difference("url"))
+    def judge(batches):
+        for batch in batches:
+            for packed, answer in zip(batch.column("rows"), batch.column("counts")):
+                part = ex.unpack_rows(packed.as_py())
+                totals, _ = ex.answer_array(ex.read(answer), COUNTS)
+                score = _differences(part.column("url"), totals)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score, pa.float64())], [*part.schema.names, "score"])
+
+    counted = ex.with_answers(blocks, ex.totals_by_key(blocks, request, COUNTS, _add), "counts")
+    schema = StructType([*rows.schema.fields, StructField("score", DoubleType())])
+    judged = counted.mapInArrow(judge, schema).persist(StorageLevel.DISK_ONLY)
+    cut = _threshold(judged.where("verdict IS NOT NULL").select("verdict", F.col("score").alias("diff")))
     return judged.select(
         F.col("_key").alias(key),
         "host",
         "path",
-        F.col("hit.rule").alias("rule"),
-        F.coalesce("hit.verdict", F.when(F.col("score") >= cut, ALLOW).otherwise(BLOCK)).alias("verdict"),
+        "rule",
+        F.coalesce("verdict", F.when(F.col("score") >= cut, ALLOW).otherwise(BLOCK)).alias("verdict"),
         "score",
     )

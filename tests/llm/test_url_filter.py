@@ -1,8 +1,10 @@
 """All addresses are made up."""
 
+import math
 import random
+from collections import Counter
 
-from spendlens.llm.url_filter import judge_urls
+from spendlens.llm.url_filter import ORDER, judge_urls
 
 RULES = [("good.example/", "allow"), ("good.example/ads/", "block"), ("spam.example/", "block")]
 SCHEMA = "page_id long, url string, host string"
@@ -43,6 +45,29 @@ def test_unknown_addresses_follow_their_likes(spark):
     assert sum(r.verdict == "allow" for r in out[400:500]) >= 95 and sum(r.verdict == "block" for r in out[500:]) >= 95
 
 
+def test_scores_follow_from_exact_counts_however_varied_the_addresses(spark):
+    rng = random.Random(4)
+    name = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz-_") for _ in range(30))
+    urls = [f"http://{host}.example/{name()}" for host in ("good", "spam") for _ in range(3000)]
+    counts = {True: Counter(), False: Counter()}
+    parts = lambda url: [[("\0" * ORDER + url)[i + ORDER - k : i + ORDER] for k in range(ORDER + 1)] for i in range(len(url))]
+    for url in urls:
+        for c, contexts in zip(url, parts(url)):
+            counts["good" in url[:12]].update([*contexts, *((x, c) for x in contexts)])
+
+    def log_p(url, n):
+        total = 0
+        for c, contexts in zip(url, parts(url)):
+            p = 1 / 256
+            for x in contexts:
+                p = (n[x, c] + 3 * p) / (n[x] + 3)
+            total += math.log(p)
+        return total / len(url)
+
+    out = verdicts(spark, urls)
+    assert all(abs(out[i].score - log_p(urls[i], counts[True]) + log_p(urls[i], counts[False])) < 1e-9 for i in range(0, 6000, 50))
+
+
 def test_nothing_to_learn_from_and_empty_table(spark):
     assert [r.verdict for r in verdicts(spark, ["http://a.example/", None], [])] == ["allow", "allow"]
     assert verdicts(spark, []) == []
