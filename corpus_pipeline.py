@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.byte_bpe import encode_documents
-from spendlens.llm.language_id import UNKNOWN, identify_languages
+from spendlens.llm.language_id import identify_languages, language_samples
 from spendlens.llm.near_duplicates import similar_documents
 from spendlens.llm.repeated_spans import remove_repeated_spans
 from spendlens.llm.source_mix import mix_sources
@@ -22,9 +22,16 @@ from spendlens.plans.workspace import fresh_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without letters."""
-    found = identify_languages(docs, F.col("lang").isNotNull())
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """Keep documents for which one language is likelier than all others together.
+
+    Null texts and texts without letters have none. Without labelled texts to
+    learn from, every text with letters stays.
+    """
+    labelled = F.col("lang").isNotNull()
+    samples = language_samples(docs, labelled)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify_languages(docs, labelled, samples=samples).where("lang_score > 0.5").select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -165,17 +165,24 @@ def language_samples(docs: DataFrame, train: Column, text: str = "text", lang: s
 
 
 def identify_languages(
-    docs: DataFrame, train: Column, text: str = "text", lang: str = "lang", key: str = "doc_id"
+    docs: DataFrame,
+    train: Column,
+    text: str = "text",
+    lang: str = "lang",
+    key: str = "doc_id",
+    samples: tuple[tuple[str, str], ...] | None = None,
 ) -> DataFrame:
     """``docs`` plus lang_pred and lang_score.
 
     Learns from the rows where ``train`` is true and ``lang`` isn't null; null
-    in ``train`` counts as false. ``lang_score`` (0 to 1) is the predicted
+    in ``train`` counts as false. ``samples`` from ``language_samples`` are used
+    instead, if given. ``lang_score`` (0 to 1) is the predicted
     language's share of the likelihood. Null texts and texts without a letter
     get "und" and 0, as do all texts if there is nothing to learn from. An
     empty table gives an empty table.
     """
-    samples = language_samples(docs, train, text, lang, key)
+    if samples is None:
+        samples = language_samples(docs, train, text, lang, key)
 
     def run(batches):
         for batch in batches:

@@ -1,6 +1,7 @@
 """Every job over the smallest sample tables."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,17 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert right.first()[0] > 0.95
 
 
+def test_documents_stay_by_their_language(spark):
+    """The languages are made up, each with letters of its own."""
+    rng = random.Random(6)
+    rows = [(i, "".join(rng.choice(letters) for _ in range(80)), letters) for i, letters in enumerate(("abcde", "fghij", "klmno"))]
+    rows += [(3, rows[0][1][10:50], None), (4, "xyz", None), (5, "12 + 3", None), (6, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = lambda df: sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, df, "").collect())
+    assert kept(docs) == [0, 1, 2, 3]
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == [0, 1, 2, 3, 4]
+
+
 def test_pipeline(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
