@@ -17,9 +17,12 @@ from spendlens.llm.language_id import identify_languages
 from spendlens.llm.license_scan import scan_licenses
 from spendlens.llm.near_duplicates import similar_documents
 from spendlens.llm.nearest import nearest_vectors
+from spendlens.llm.preference_quality import preference_scores
 from spendlens.llm.quality_rules import quality_verdicts
 from spendlens.llm.repeated_spans import remove_repeated_spans
+from spendlens.llm.source_divergence import source_divergence
 from spendlens.llm.source_mix import mix_sources
+from spendlens.llm.token_alignment import align_tokenizers
 from spendlens.llm.url_filter import judge_urls
 
 URL_RULES = (
@@ -93,3 +96,18 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, each repeated passage left in its first place only."""
     return remove_repeated_spans(_table(spark, data_dir, "documents"))
+
+
+def learned_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from pairs of three quarters of the labelled ones."""
+    return preference_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), _fold("doc_id", 4) != 2)
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each source's words differ from the other sources of its language."""
+    return source_divergence(_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document."""
+    return align_tokenizers(_table(spark, data_dir, "documents"))

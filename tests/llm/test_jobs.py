@@ -19,6 +19,8 @@ COLUMNS = {
     jobs.source_mixture: ("documents", "doc_id size source_size target taken"),
     jobs.page_verdicts: ("pages", "page_id host path rule verdict score"),
     jobs.documents_without_repeats: ("documents", "doc_id text lang source n_chars"),
+    jobs.learned_quality: ("documents", "doc_id held_out score predicted"),
+    jobs.aligned_tokens: ("documents", "doc_id n_a n_b n_groups n_links n_best count_sum groups_sha256"),
 }
 
 
@@ -48,6 +50,20 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert right.first()[0] > 0.95
 
 
+def test_quality_of_held_out_documents(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
+    found = jobs.learned_quality(spark, folder).where("held_out").join(labels, "doc_id")
+    right = found.groupBy("quality").agg(F.avg((F.col("quality") == F.col("predicted")).cast("int")).alias("right"))
+    assert all(r.right > 0.9 for r in right.collect())
+
+
+def test_source_audit(spark, data_root):
+    out = jobs.source_audit(spark, os.path.join(data_root, "sf0.001"))
+    assert out.columns == "lang source part item value rank".split()
+    assert out.select("part").distinct().count() == 2
+
+
 def test_documents_stay_by_their_language(spark):
     """The languages are made up, each with letters of its own."""
     rng = random.Random(6)
