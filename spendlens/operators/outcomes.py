@@ -1,9 +1,9 @@
 """Next-year outcomes: top-fraction cutoffs, labels and the train/test split.
 
 The label of a year-N prescriber is 1 when their year-N+1 brand cost is
-strictly above year N+1's top-fraction cutoff. Cutoffs are one row per
-year (a set bounded by the number of years), so attaching them is a
-broadcast; the only large join is year N against year N+1 on the id.
+strictly above year N+1's top-fraction cutoff. Cutoffs are found first, by small
+jobs that shuffle no prescriber rows, and are one row per year, so attaching
+them is a broadcast; the only large join is year N against year N+1 on the id.
 """
 
 from __future__ import annotations
@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import guarded_ratio
-from spendlens.operators.ranking import ACCURACY, attach, kth_smallest, salt_of, top_fraction_rank
+from spendlens.operators.ranking import ACCURACY, attach, kth_by_histograms, kth_smallest, salt_of, top_fraction_rank
 from spendlens.profile import TOP_FRACTION
 
 
 def cutoffs_by_year(gold: DataFrame, value: str = "brand_cost", fraction: str = TOP_FRACTION) -> DataFrame:
     """Exact top-fraction cutoff per year: the k-th smallest value, k = ceil((1 - f) n).
 
-    Returns year, n, cutoff. Every prescriber of the year counts, zero values included.
+    Returns year, n, cutoff as a local table. Every prescriber of the year
+    counts, zero values included. Reads ``gold`` a few times, all years at once.
     """
-    res = kth_smallest(gold, value, top_fraction_rank(fraction), by=["year"])
+    res = kth_by_histograms(gold, value, top_fraction_rank(fraction), by="year")
     return res.select("year", "n", F.col("kth").alias("cutoff"))
 
 
@@ -106,6 +107,8 @@ def label_next_year(features: DataFrame, next_year: DataFrame, fraction: str = T
     an empty year N+1 labels everyone 0.
     """
     cut = cutoffs_by_year(next_year, value, fraction)
+    if len(cut.take(2)) > 1:
+        raise ValueError("next_year holds more than one year")
     flags = (
         next_year.select("npi", value)
         .join(F.broadcast(cut.select("cutoff")), how="inner")
@@ -117,16 +120,17 @@ def label_next_year(features: DataFrame, next_year: DataFrame, fraction: str = T
 
 
 def label_all_year_pairs(gold: DataFrame, feature_years: Sequence[int], fraction: str = TOP_FRACTION,
-                         value: str = "brand_cost") -> DataFrame:
+                         value: str = "brand_cost", cutoffs: DataFrame | None = None) -> DataFrame:
     """Labels for every feature year at once: npi, year, brand_cost, cutoff, label.
 
-    One cutoff per label year, taken within that year only; one join on
-    ``(npi, year)`` between each year and its successor.
+    One cutoff per label year, taken within that year only (or given by
+    ``cutoffs_by_year``); one join on ``(npi, year)`` between each year and its successor.
     """
     years = [int(y) for y in feature_years]
-    cut = cutoffs_by_year(gold.where(F.col("year").isin([y + 1 for y in years])), value, fraction)
+    label_years = F.col("year").isin([y + 1 for y in years])
+    cut = cutoffs_by_year(gold.where(label_years), value, fraction) if cutoffs is None else cutoffs.where(label_years)
     base = gold.where(F.col("year").isin(years)).select("npi", "year", value)
-    flags = _next_year_flags(gold.where(F.col("year").isin([y + 1 for y in years])), cut, value)
+    flags = _next_year_flags(gold.where(label_years), cut, value)
     feature_cut = cut.select((F.col("year") - 1).cast("int").alias("year"), F.col("cutoff"))
     out = base.join(flags, on=["npi", "year"], how="left").join(F.broadcast(feature_cut), on="year", how="left")
     return out.select(
@@ -142,9 +146,9 @@ def top_group_transitions(gold: DataFrame, feature_years: Sequence[int], fractio
                           value: str = "brand_cost") -> DataFrame:
     """Prescribers per (year, in top group this year, in top group next year)."""
     years = [int(y) for y in feature_years]
-    panel = label_all_year_pairs(gold, years, fraction, value)
-    this_cut = cutoffs_by_year(gold.where(F.col("year").isin(years)), value, fraction)
-    flagged = panel.join(F.broadcast(this_cut.select("year", F.col("cutoff").alias("_this_cut"))), on="year", how="left")
+    cutoffs = cutoffs_by_year(gold.where(F.col("year").isin(years + [y + 1 for y in years])), value, fraction)
+    panel = label_all_year_pairs(gold, years, fraction, value, cutoffs)
+    flagged = panel.join(F.broadcast(cutoffs.select("year", F.col("cutoff").alias("_this_cut"))), on="year", how="left")
     return (
         flagged.select(
             "year",

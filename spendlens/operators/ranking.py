@@ -1,6 +1,11 @@
 """Exact order statistics without funnelling a group into one task.
 
-``kth_smallest`` finds the exact k-th smallest value of every group in three
+``kth_by_histograms`` serves a handful of groups, such as years, whatever their
+size: it counts each group's values in a few thousand ranges, takes the range
+that holds rank k, and divides that one again until a single value is left. No
+row is ever shuffled, only counts per range.
+
+``kth_smallest`` serves any number of groups. It finds the exact k-th smallest value of every group in three
 distributed passes. A quantile sketch (``percentile_approx`` on a fixed grid
 of percentages) brackets rank k between two observed values whose ranks are
 guaranteed to straddle k; a second sketch over the rows inside that bracket
@@ -20,6 +25,7 @@ from pyspark.sql import functions as F
 
 GRID = 1000
 ACCURACY = 100_000
+RANGES = 1 << 12  # per group and pass of ``kth_by_histograms``
 SALTS = 32  # tasks that share a group's rows when its stats are joined to them
 
 
@@ -115,6 +121,45 @@ def kth_smallest(
     return out.select(*by, F.col("_n").alias("n"), F.col("_k").alias("k"), kth.alias("kth"))
 
 
+def kth_by_histograms(df: DataFrame, value: str, rank: Callable[[Column], Column], by: str, ranges: int = RANGES) -> DataFrame:
+    """Exact k-th smallest non-null ``value`` for each of a few groups.
+
+    ``rank`` gives k from a group's non-null count. Returns ``by``, ``n``, ``k``
+    and ``kth`` (null when k is outside 1..n) as a local table, which joins by
+    broadcast. Groups without non-null values are absent, as is a null group.
+
+    Runs one small job per pass over ``df``, so ``df`` should be cheap to read
+    again. Dividing a range keeps the order of values, and each range reports
+    the smallest and largest value it holds, so the next pass divides only
+    what is there: cents in the billions take three passes. Each pass sends at
+    most ``ranges`` counts per group and task.
+    """
+    spark, v = df.sparkSession, F.col(value).cast("double")
+    rows = df.where(F.col(by).isNotNull() & F.col(value).isNotNull()).select(F.col(by).alias("_g"), v.alias("_v"))
+    whole = rows.groupBy("_g").agg(F.count("*").alias("n"), F.min("_v").alias("low"), F.max("_v").alias("high"))
+    groups = whole.withColumn("k", rank(F.col("n")).cast("bigint")).collect()
+    found = {g["_g"]: None for g in groups}
+    kind = rows.schema["_g"].dataType.simpleString()
+    left = [(g["_g"], g["low"], g["high"], g["k"]) for g in groups if 1 <= g["k"] <= g["n"]]
+    while left:
+        found |= {g: low for g, low, high, _ in left if low == high}
+        left = [x for x in left if x[1] < x[2]]
+        if not left:
+            break
+        bounds = F.broadcast(spark.createDataFrame(left, f"_g {kind}, _low double, _high double, _k bigint"))
+        inside = rows.join(bounds, "_g").where(F.col("_v").between(F.col("_low"), F.col("_high")))
+        # halves, as the width of the widest range would overflow
+        place = (F.col("_v") / 2 - F.col("_low") / 2) / (F.col("_high") / 2 - F.col("_low") / 2)
+        counts = inside.groupBy("_g", "_k", F.floor(place * ranges).alias("_r")).agg(
+            F.count("*").alias("_c"), F.min("_v").alias("low"), F.max("_v").alias("high")
+        )
+        upto = F.sum("_c").over(Window.partitionBy("_g").orderBy("_r"))
+        holding = counts.withColumn("_upto", upto).where("_upto >= _k AND _upto - _c < _k")
+        left = [tuple(r) for r in holding.select("_g", "low", "high", F.col("_k") - F.col("_upto") + F.col("_c")).collect()]
+    result = [(g["_g"], g["n"], g["k"], found[g["_g"]]) for g in groups]
+    return spark.createDataFrame(result, f"`{by}` {kind}, n bigint, k bigint, kth double")
+
+
 def top_fraction_rank(fraction: str) -> Callable[[Column], Column]:
     """k = ceil((1 - fraction) * n), computed exactly in decimal."""
     keep = F.lit(1).cast("decimal(10,6)") - F.lit(fraction).cast("decimal(10,6)")

@@ -85,8 +85,7 @@ def duplicate_key_groups(silver: DataFrame, spec: FeedSpec = PRESCRIBER_FEED) ->
 def spend_by_state_year(gold: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Gold rolled up by year and modal state, with the state's name and region.
 
-    The state list is a fixed lookup table (tens of rows), so it is
-    broadcast; unknown codes and null states get null name and region.
+    Unknown codes and null states get null name and region.
     """
     agg = gold.groupBy("year", "state").agg(
         F.count(F.lit(1)).alias("prescribers"),
@@ -94,7 +93,7 @@ def spend_by_state_year(gold: DataFrame, state_codes: DataFrame) -> DataFrame:
         exact_sum("brand_cost").alias("brand_cost"),
     )
     names = state_codes.select(F.col("state_code").alias("state"), "state_name", "region")
-    out = agg.join(F.broadcast(names), on="state", how="left")
+    out = agg.join(names, on="state", how="left")
     return out.select(
         F.col("year").cast("int").alias("year"),
         "state",

@@ -10,28 +10,57 @@ def _one(spark, expr, values, schema="v string"):
     return [r[0] for r in df.select(expr(F.col("v"))).collect()]
 
 
+WHOLE = {
+    "7,045,112": 7045112,
+    "  88": 88,
+    "31.0": 31,
+    "640.75": 640,
+    "-640.75": -640,
+    "+5": 5,
+    "2e4": 20000,
+    "9223372036854775807": 9223372036854775807,
+    "9223372036854775808": None,
+    "6e22": None,
+    "Infinity": None,
+    "NaN": None,
+    "\t88": None,
+    "88\n": None,
+    "8.8.8": None,
+    "<11": None,
+    "unknown": None,
+    "": None,
+    None: None,
+}
+DECIMAL = {
+    "903.07": 903.07,
+    "1,250,000.5": 1250000.5,
+    " 0 ": 0.0,
+    ".25": 0.25,
+    "8.": 8.0,
+    "6e22": 6e22,
+    "6e999": None,
+    "-Infinity": None,
+    "NaN": None,
+    "8f": None,
+    "$9.10": None,
+    "": None,
+    None: None,
+}
+
+
 def test_whole_numbers(spark):
-    values = ["1,234", "abc", " 15.0 ", "12.9", "-3", "NaN", "1e30", "Infinity", "", None, "$45.10", "<11", "12..5",
-              "9223372036854775807", "9223372036854775808", "\t15", "15\n", "-12.9", "+7", "1e3"]
-    assert _one(spark, parse_whole, values) == [
-        1234, None, 15, 12, -3, None, None, None, None, None, None, None, None,
-        9223372036854775807, None, None, None, -12, 7, 1000,
-    ]
+    assert _one(spark, parse_whole, list(WHOLE)) == list(WHOLE.values())
 
 
 def test_decimal_numbers(spark):
-    values = ["12.50", "", None, "NaN", "1e30", "-Infinity", "1e400", "42,200.67", " 0.00 ", "n/a", "1d", ".5", "5."]
-    assert _one(spark, parse_decimal, values) == [12.5, None, None, None, 1e30, None, None, 42200.67, 0.0, None, None,
-                                                  0.5, 5.0]
+    assert _one(spark, parse_decimal, list(DECIMAL)) == list(DECIMAL.values())
 
 
 def test_text_squash(spark):
-    values = ["  sorbitrel   sodium ", "\tLeading tab", "a\n\r\f\x0bb", "   ", "", None, "no break", "x  y"]
-    assert _one(spark, squash_text, values) == [
-        "sorbitrel sodium", "Leading tab", "a b", None, None, None, "no break", "x y"
-    ]
-    upper = _one(spark, lambda c: squash_text(c, upper=True), ["ri", " café  au lait "])
-    assert upper == ["RI", "CAFÉ AU LAIT"]
+    no_break = "north\u00a0shore"
+    cases = {"East  \t End ": "East End", "\x0b\fQuay\r\n7": "Quay 7", " \t ": None, "": None, None: None, no_break: no_break}
+    assert _one(spark, squash_text, list(cases)) == list(cases.values())
+    assert _one(spark, lambda c: squash_text(c, upper=True), ["naïve  étude", "or"]) == ["NAÏVE ÉTUDE", "OR"]
 
 
 VACCINES = ["MARSH FEVER VACCINE", "RIVER POX VAC,LIVE", "DUSK COUGH TOXOID", "OWL FLU VACC 2021/PF", "ELM RASH ANTIGEN"]

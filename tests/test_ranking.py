@@ -39,10 +39,48 @@ def test_kth_with_given_targets_and_out_of_range(spark):
     assert got == {1: 3.0, 2: None}
 
 
-def test_cutoff_of_one_to_ten_is_nine(spark):
-    df = spark.createDataFrame([(2024, float(i)) for i in range(1, 11)], "year int, brand_cost double")
-    assert outcomes.cutoffs_by_year(df).first()["cutoff"] == 9.0
-    assert outcomes.approx_top_cutoff(df).first()["cutoff"] == 9.0
+@pytest.mark.parametrize("ranges", [2, 7, 4096])
+def test_histograms_match_sorting(spark, ranges):
+    """Heavy ties, outliers, one value only, tiny steps between values and the widest range of all."""
+    rnd = random.Random(ranges)
+    draws = [
+        lambda: rnd.choice([0.0, 0.0, 12.5, rnd.lognormvariate(9, 3)]),
+        lambda: 3.25,
+        lambda: 1.0 + rnd.randrange(5000) * 2**-52,
+        lambda: rnd.choice([-1.7e308, 1.7e308, rnd.gauss(0, 1e-300), -0.5]),
+    ]
+    rows = [(g, draw()) for g, draw in enumerate(draws) for _ in range(rnd.choice([900, 1501]))] + [(0, None), (None, 1.0), (9, None)]
+    df = spark.createDataFrame(rows, "g int, v double").repartition(5)
+    for fraction in ("0.10", "0.73"):
+        got = ranking.kth_by_histograms(df, "v", ranking.top_fraction_rank(fraction), "g", ranges).collect()
+        assert {r["g"] for r in got} == {0, 1, 2, 3}
+        for r in got:
+            values = [v for g, v in rows if g == r["g"] and v is not None]
+            assert r["n"] == len(values) and r["kth"] == _brute_kth(values, r["k"])
+
+
+def test_histograms_without_rows_or_rank(spark):
+    df = spark.createDataFrame([(1, 2.0)], "g int, v double")
+    assert ranking.kth_by_histograms(df, "v", lambda n: n + 1, "g").first()["kth"] is None
+    assert ranking.kth_by_histograms(df.limit(0), "v", lambda n: n, "g").count() == 0
+
+
+def test_approximate_cutoff_is_a_value_that_occurs(spark):
+    df = spark.createDataFrame([(2024, 3.0 * i * i) for i in range(40)], "year int, brand_cost double")
+    assert outcomes.approx_top_cutoff(df).first()["cutoff"] == 3.0 * 35 * 35
+
+
+def test_one_label_year_at_a_time(spark):
+    gold = _gold(spark, [("P1", year, "S", "RI", "BRAND", "GEN", 1, 5.0) for year in (2022, 2023)])
+    with pytest.raises(ValueError):
+        outcomes.label_next_year(gold, gold)
+
+
+def test_attaching_cutoffs_shuffles_only_counts(spark):
+    gold = spark.range(1000).selectExpr("2021 + id % 3 AS year", "double(id) AS brand_cost", "id AS npi")
+    plan = outcomes.cutoff_report(gold)._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffles = [i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "partial_count" in plan[shuffles[0] + 1]
 
 
 def _gold(spark, rows):
