@@ -76,7 +76,7 @@ def cutoff_report(gold: DataFrame, value: str = "brand_cost", fraction: str = TO
         .groupBy("year")
         .agg(F.count_if(F.col(value) > F.col("cutoff")).alias("above"))
     )
-    return cut.join(above, on="year", how="left").select(
+    return cut.join(F.broadcast(above), on="year", how="left").select(
         F.col("year").cast("int").alias("year"),
         F.col("n").cast("bigint").alias("n"),
         F.col("cutoff").cast("double").alias("cutoff"),
