@@ -28,12 +28,12 @@ def filter_states(df: DataFrame, states: Sequence[str] | None, spec: FeedSpec =
     return df.where(F.col(spec.raw_state_column).isin(list(states)))
 
 
-def select_rename(df: DataFrame, spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:
-    """Keep the mapped raw columns under their clean names, in map order.
+def select_rename(df: DataFrame, spec: FeedSpec = PRESCRIBER_FEED, keep: Sequence[str] = ()) -> DataFrame:
+    """Keep the mapped raw columns under their clean names, in map order, after those named in ``keep``.
 
     A missing source column is an analysis error, never a null column.
     """
-    return df.select([F.col(raw).alias(clean) for raw, clean in spec.column_map])
+    return df.select(*keep, *[F.col(raw).alias(clean) for raw, clean in spec.column_map])
 
 
 def parse_numbers(df: DataFrame, spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:
@@ -55,9 +55,9 @@ def normalize_text(df: DataFrame, spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame
     return df.select([exprs[c].alias(c) if c in exprs else F.col(c) for c in df.columns])
 
 
-def conform(df: DataFrame, spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:
-    """Rename, type and normalise raw rows: the typed rows quality checks see."""
-    return normalize_text(parse_numbers(select_rename(df, spec), spec), spec)
+def conform(df: DataFrame, spec: FeedSpec = PRESCRIBER_FEED, keep: Sequence[str] = ()) -> DataFrame:
+    """Rename, type and normalise raw rows: the typed rows quality checks see. Columns in ``keep`` stay as they are."""
+    return normalize_text(parse_numbers(select_rename(df, spec, keep), spec), spec)
 
 
 def valid_row(spec: FeedSpec = PRESCRIBER_FEED) -> Column:

@@ -7,6 +7,7 @@ the trees); everything else here is lazy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,11 +26,12 @@ LOGISTIC_PARAMS = {"maxIter": 100, "regParam": 0.01}
 TREE_PARAMS = {"maxIter": 50, "maxDepth": 5, "seed": 42}
 
 
-def log_and_impute(labelled: DataFrame) -> DataFrame:
+def log_and_impute(labelled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Add the six ``log_*`` features (natural log of 1 + x) and fill gaps.
 
     The eight model features get 0.0 for nulls and specialty gets
-    ``'Unknown'``; ``cost_per_claim`` itself keeps its nulls.
+    ``'Unknown'``; ``cost_per_claim`` itself keeps its nulls. Columns in
+    ``keep`` follow as they are.
     """
     logs = {f"log_{c}": F.coalesce(F.log1p(F.col(c).cast("double")), F.lit(0.0)) for c in LOG_FEATURES}
     shares = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in SHARE_FEATURES}
@@ -41,6 +43,7 @@ def log_and_impute(labelled: DataFrame) -> DataFrame:
         F.col("brand_cost").cast("double").alias("brand_cost"),
         *[expr.alias(name) for name, expr in logs.items()],
         *[expr.alias(name) for name, expr in shares.items()],
+        *keep,
     )
 
 
@@ -106,15 +109,15 @@ def _probability_scores(model, rows: DataFrame) -> DataFrame:
     )
 
 
-def fit_logistic(train_features: DataFrame):
-    """L2 logistic regression (100 iterations, regularisation 0.01) on scaled features."""
-    lr = LogisticRegression(featuresCol="features", labelCol="label", **LOGISTIC_PARAMS)
+def fit_logistic(train_features: DataFrame, **settings):
+    """L2 logistic regression (by default 100 iterations, regularisation 0.01) on scaled features."""
+    lr = LogisticRegression(featuresCol="features", labelCol="label", **(LOGISTIC_PARAMS | settings))
     return lr.fit(train_features.withColumn("label", F.col("label").cast("double")))
 
 
-def fit_boosted_trees(train_features: DataFrame):
-    """Gradient-boosted trees (50 rounds, depth 5, seed 42, step 0.1, no subsampling)."""
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", **TREE_PARAMS)
+def fit_boosted_trees(train_features: DataFrame, **settings):
+    """Gradient-boosted trees (by default 50 rounds, depth 5, seed 42, step 0.1, no subsampling)."""
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", **(TREE_PARAMS | settings))
     return gbt.fit(train_features.withColumn("label", F.col("label").cast("double")))
 
 

@@ -18,26 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.operators.ranking import kth_smallest, top_count
+from spendlens.operators.ranking import kth_smallest, order_bucket, top_count
 from spendlens.plans.workspace import shared_dir
 from spendlens.profile import TOP_FRACTION
 
-STEPS_PER_BINADE = 4096
-_EXPONENT_OFFSET = 1100  # keeps binade exponents of any double non-negative
-
-
-def order_bucket(score: Column) -> Column:
-    """Monotone, data-independent bucket of a double: sign, binade, then step inside it."""
-    mag = F.abs(score)
-    exp = F.floor(F.log2(mag))
-    inner = F.floor(mag * F.lit(STEPS_PER_BINADE) / F.pow(F.lit(2.0), exp)) + (exp + _EXPONENT_OFFSET - 1) * STEPS_PER_BINADE
-    inner = inner.cast("bigint")
-    return (
-        F.when(score > 0, inner + 1)
-        .when(score < 0, -inner - 1)
-        .otherwise(F.lit(0).cast("bigint"))
-    )
-
 
 def auroc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """One row: exact area under the ROC curve; null when a class is missing."""

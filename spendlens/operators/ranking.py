@@ -5,7 +5,11 @@ size: it counts each group's values in a few thousand ranges, takes the range
 that holds rank k, and divides that one again until a single value is left. No
 row is ever shuffled, only counts per range.
 
-``kth_smallest`` serves any number of groups. It finds the exact k-th smallest value of every group in three
+``median_by_group`` serves any number of groups, at best many small ones: values
+fall into ranges that don't depend on the data, the range holding the median
+is found from counts, and only the distinct values in it are put in order.
+
+``kth_smallest`` serves any number of groups too, and any rank. It finds the exact k-th smallest value of every group in three
 distributed passes. A quantile sketch (``percentile_approx`` on a fixed grid
 of percentages) brackets rank k between two observed values whose ranks are
 guaranteed to straddle k; a second sketch over the rows inside that bracket
@@ -160,6 +164,45 @@ def kth_by_histograms(df: DataFrame, value: str, rank: Callable[[Column], Column
     return spark.createDataFrame(result, f"`{by}` {kind}, n bigint, k bigint, kth double")
 
 
+STEPS_PER_BINADE = 4096
+_EXPONENT_OFFSET = 1100  # keeps binade exponents of any double non-negative
+
+
+def order_bucket(value: Column) -> Column:
+    """Monotone, data-independent bucket of a double: sign, binade, then step inside it."""
+    mag = F.abs(value)
+    exp = F.floor(F.log2(mag))
+    inner = F.floor(mag * F.lit(STEPS_PER_BINADE) / F.pow(F.lit(2.0), exp)) + (exp + _EXPONENT_OFFSET - 1) * STEPS_PER_BINADE
+    inner = inner.cast("bigint")
+    return (
+        F.when(value > 0, inner + 1)
+        .when(value < 0, -inner - 1)
+        .otherwise(F.lit(0).cast("bigint"))
+    )
+
+
+def median_by_group(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """The ``by`` columns and ``median``: the ceil(n / 2)-th smallest of each group's n non-null values.
+
+    Equal values count as often as they occur. Groups without non-null values
+    and rows with a null in ``by`` are left out. Equal values collapse before
+    the first shuffle, and no step puts a whole group in order: one sees a
+    group's occupied ranges, a few thousand at most for values of similar
+    size, the other the distinct values inside one range.
+    """
+    by = list(by)
+    values = df.where(F.col(value).isNotNull()).dropna(subset=by).groupBy(*by, value).agg(F.count("*").alias("_c"))
+    values = values.withColumn("_b", order_bucket(F.col(value)))
+    whole = Window.partitionBy(*by)
+    ranges = values.groupBy(*by, "_b").agg(F.sum("_c").alias("_in"))
+    ranges = ranges.withColumn("_upto", F.sum("_in").over(whole.orderBy("_b"))).withColumn("_n", F.sum("_in").over(whole))
+    middle = F.ceil(F.col("_n") / 2)
+    holding = ranges.where((F.col("_upto") >= middle) & (F.col("_upto") - F.col("_in") < middle))
+    holding = holding.select(*by, "_b", (middle - F.col("_upto") + F.col("_in")).alias("_k"))
+    inside = values.join(holding, [*by, "_b"]).withColumn("_upto", F.sum("_c").over(whole.orderBy(value)))
+    return inside.where("_upto >= _k AND _upto - _c < _k").select(*by, F.col(value).alias("median"))
+
+
 def top_fraction_rank(fraction: str) -> Callable[[Column], Column]:
     """k = ceil((1 - fraction) * n), computed exactly in decimal."""
     keep = F.lit(1).cast("decimal(10,6)") - F.lit(fraction).cast("decimal(10,6)")
@@ -170,3 +213,21 @@ def top_count(fraction: str) -> Callable[[Column], Column]:
     """k = max(1, ceil(n * fraction)), computed exactly in decimal."""
     frac = F.lit(fraction).cast("decimal(10,6)")
     return lambda n: F.greatest(F.lit(1).cast("bigint"), F.ceil(frac * n.cast("decimal(20,0)")).cast("bigint"))
+
+
+def flag_top(df: DataFrame, score: str, order: Column, fraction: str) -> DataFrame:
+    """``df`` with ``flagged``: true for the k = max(1, ceil(n * fraction)) highest scores.
+
+    Ties at the last place go to the smallest ``order``, a number unique to each
+    row. The k-th score and the last tied row are found from counts, so nothing
+    is sorted. Reads ``df`` several times; null scores are never flagged.
+    """
+    k_of = top_count(fraction)
+    rows = df.select(F.lit(1).alias("_one"), F.col(score).alias("_s"), order.cast("double").alias("_id"))
+    cut = kth_by_histograms(rows, "_s", lambda n: n - k_of(n) + 1, "_one").first()
+    if cut is None:
+        return df.withColumn("flagged", F.lit(False))
+    room = cut["n"] - cut["k"] + 1 - rows.where(F.col("_s") > cut["kth"]).count()
+    last = kth_by_histograms(rows.where(F.col("_s") == cut["kth"]), "_id", lambda n: F.lit(room), "_one").first()["kth"]
+    first_ties = (F.col(score) == cut["kth"]) & (order.cast("double") <= last)
+    return df.withColumn("flagged", F.coalesce((F.col(score) > cut["kth"]) | first_ties, F.lit(False)))

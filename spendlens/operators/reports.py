@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import exact_sum, guarded_ratio
+from spendlens.operators.ranking import median_by_group
 from spendlens.operators.rollup import brand_flag, generic_flag, top_rows, vaccine_flag
 from spendlens.profile import PRESCRIBER_FEED, FeedSpec
 
@@ -141,3 +142,28 @@ def revision_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         "brand_cost_before",
         "brand_cost_after",
     ).where(F.col("change").isNotNull())
+
+
+def generic_substitution_savings(silver: DataFrame, spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:
+    """Brand spending that a generic of the same ingredient could replace.
+
+    One row per prescriber, year and ingredient with brand rows, if anyone had
+    a generic of it that year. The generic's usual cost per claim is the median
+    over all its rows; ``saving`` is negative where the brand is cheaper.
+    """
+    cost, claims = F.col(spec.money_column), F.col(spec.count_column)
+    keys = [spec.period_column, spec.item_column]
+    usual = median_by_group(silver.where(generic_flag(spec)).select(*keys, guarded_ratio(cost, claims).alias("_cost")), keys, "_cost")
+    brand = silver.where(brand_flag(spec)).groupBy(spec.period_column, spec.id_column, spec.item_column).agg(
+        F.sum(claims).alias("brand_claims"), exact_sum(cost).alias("brand_cost")
+    )
+    joined = brand.join(usual.withColumnRenamed("median", "generic_cost_per_claim"), on=keys, how="inner")
+    return joined.select(
+        F.col(spec.period_column).cast("int").alias("year"),
+        F.col(spec.id_column).alias("npi"),
+        F.col(spec.item_column).alias("generic_name"),
+        "brand_claims",
+        "brand_cost",
+        "generic_cost_per_claim",
+        (F.col("brand_cost") - F.col("brand_claims") * F.col("generic_cost_per_claim")).alias("saving"),
+    )

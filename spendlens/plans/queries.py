@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import conform, learn, metrics, outcomes, quality, reports, rollup
 from spendlens.plans import datasets as ds
+from spendlens.plans import forecast, tuning
 from spendlens.plans.stages import Experiment, Layout, Pipeline
 from spendlens.plans.workspace import fresh_root, shared_dir
 from spendlens.profile import DEFAULT_STATES, FEATURE_YEAR, FEED_YEARS, LABEL_YEAR, PRESCRIBER_FEED, TOP_FRACTION
-from spendlens.sources.feed import read_feed, read_feed_year, read_state_codes
+from spendlens.sources.feed import read_feed, read_feed_year, read_revision_lines, read_state_codes
 from spendlens.sources.tables import TableStore
 
 AUDIT_YEAR = 2023
@@ -178,6 +179,11 @@ def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revision_changes(before, after)
 
 
+def generic_substitution_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What generics of the same ingredient would save each prescriber, by year and ingredient."""
+    return reports.generic_substitution_savings(ds.silver_all(spark, data_dir))
+
+
 # -- cutoffs and labels -------------------------------------------------------
 def top_fraction_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.approx_top_cutoff(ds.gold_years(spark, data_dir, [LABEL_YEAR]))
@@ -299,6 +305,19 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, auroc double, precision_at_top_10pct double")
 
 
+def tune_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated settings of both learned models, and how the chosen ones do on test prescribers."""
+    return tuning.tune_models(_experiment(spark, data_dir))
+
+
+def flag_next_year_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescribers of the newest year whom a stored model expects among next year's top brand spenders."""
+    gold = ds.checkpointed(ds.gold_years(spark, data_dir, [FEATURE_YEAR, LABEL_YEAR]))
+    newest, path = gold.where(F.col("year") == LABEL_YEAR), f"{fresh_root(spark, 'forecast')}/model"
+    forecast.store_model(gold.where(F.col("year") == FEATURE_YEAR), newest, path)
+    return forecast.flag_spenders(newest, path)
+
+
 # -- stored tables ------------------------------------------------------------
 def _pipeline(spark: SparkSession, label: str) -> Pipeline:
     return Pipeline(spark, TableStore(fresh_root(spark, label)), Layout())
@@ -394,6 +413,12 @@ def apply_revision_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipe.apply_revision(ds.revision_records(spark, data_dir), REVISED_YEAR)
 
 
+def accept_delivery(spark: SparkSession, data_dir: str, year: int = REVISED_YEAR) -> DataFrame:
+    """Check a year's delivered CSV files by their headers and land those that have all needed columns."""
+    shared_dir(spark)
+    return _pipeline(spark, "delivery").accept_delivery(read_revision_lines(spark, data_dir), year)
+
+
 def _silver_schema() -> str:
     from spendlens.plans.stages import SILVER_SCHEMA
 

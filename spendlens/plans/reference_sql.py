@@ -61,7 +61,7 @@ def _csv_fields(line: str) -> str:
     return f"regexp_extract_all({line} || ',', '(\"(?:[^\"]|\"\")*\"|[^,\"]*),', 1)"
 
 
-def _csv_field(fields: str, i: int) -> str:
+def _csv_field(fields: str, i: int | str) -> str:
     f = f"{fields}[{i}]"
     return (
         f"(CASE WHEN len({fields}) < {i} OR {f} = '' OR {f} = '\"\"' THEN NULL "
@@ -419,3 +419,50 @@ FROM (
     WHERE rn = CEIL(CAST(n AS DECIMAL(20,0)) * 0.9)) c
   ON c.year = g.year AND c.specialty IS NOT DISTINCT FROM g.specialty
   GROUP BY g.year, g.specialty, c.cutoff)"""
+
+# -- deliveries and savings -----------------------------------------------------
+_EXPECTED = "[" + ", ".join(f"'{c}'" for c in RAW_COLUMNS) + "]"
+_NEEDED = "[" + ", ".join(f"'{r}'" for r, _ in COLUMN_MAP) + "]"
+ACCEPT_DELIVERY_SQL = f"""WITH split AS (SELECT file_name, line_no, {_csv_fields('line')} AS f FROM rx_revision_lines),
+headers AS (
+  SELECT DISTINCT file_name, len(f) AS width, [lower({_csv_field('f', 'i')}) FOR i IN range(1, len(f) + 1)] AS names
+  FROM split WHERE line_no = 1
+),
+judged AS (
+  SELECT *, list_sort([c FOR c IN {_EXPECTED} IF len([x FOR x IN names IF x = c]) <> 1]) AS missing,
+    list_sort(list_distinct([x FOR x IN names IF x IS NOT NULL AND NOT list_contains({_EXPECTED}, x)])) AS extra
+  FROM headers
+),
+raw AS (
+  SELECT s.file_name, len(f) IS DISTINCT FROM width AS bad,
+    {", ".join(f"{_csv_field('f', f'list_position(names, {chr(39)}{c}{chr(39)})')} AS {c}" for c in RAW_COLUMNS)}
+  FROM split s LEFT JOIN judged USING (file_name) WHERE line_no <> 1
+),
+typed AS ({_typed_select('raw', None).replace('SELECT ', 'SELECT file_name, bad, ', 1)}),
+sums AS (
+  SELECT file_name, count(*) AS data_lines, count(*) FILTER (bad) AS bad_lines, count(*) FILTER ({_VALID}) AS valid_rows,
+    coalesce(CAST(sum(CAST(total_drug_cost AS DECIMAL(38,2))) FILTER ({_VALID}) AS DOUBLE), 0) AS cost
+  FROM typed GROUP BY file_name
+),
+files AS (SELECT DISTINCT file_name FROM rx_revision_lines)
+SELECT file_name, coalesce(data_lines, 0) AS data_lines, coalesce(bad_lines, 0) AS bad_lines,
+  coalesce(missing, list_sort({_EXPECTED})) AS missing, coalesce(extra, []) AS extra,
+  coalesce(NOT list_has_any(missing, {_NEEDED}), false) AS accepted,
+  CASE WHEN accepted THEN coalesce(valid_rows, 0) END AS valid_rows,
+  CASE WHEN accepted THEN coalesce(cost, 0) END AS total_drug_cost
+FROM files LEFT JOIN judged USING (file_name) LEFT JOIN sums USING (file_name)"""
+
+_IS_BRAND = f"(brand_name <> generic_name AND NOT regexp_matches(generic_name, '{VACCINE_REGEX}'))"
+GENERIC_SUBSTITUTION_SAVINGS_SQL = WITH_SILVER + f""",
+usual AS (
+  SELECT year, generic_name, quantile_disc(total_drug_cost / total_claims, 0.5) AS generic_cost_per_claim
+  FROM silver WHERE brand_name = generic_name GROUP BY ALL
+),
+brand AS (
+  SELECT year, npi, generic_name, CAST(sum(total_claims) AS BIGINT) AS brand_claims,
+    CAST(sum(CAST(total_drug_cost AS DECIMAL(38,2))) AS DOUBLE) AS brand_cost
+  FROM silver WHERE {_IS_BRAND} GROUP BY ALL
+)
+SELECT year, npi, generic_name, brand_claims, brand_cost, generic_cost_per_claim,
+  brand_cost - brand_claims * generic_cost_per_claim AS saving
+FROM brand JOIN usual USING (year, generic_name)"""

@@ -25,6 +25,7 @@ from spendlens.operators.outcomes import hash_split, label_next_year, split_summ
 from spendlens.operators.quality import STAGE_AFTER, STAGE_BEFORE, warn_of_failures, quality_report
 from spendlens.operators.rollup import GOLD_COLUMNS, GOLD_SCHEMA, prescriber_year_features
 from spendlens.profile import FEATURE_YEAR, LABEL_YEAR, PRESCRIBER_FEED, TOP_FRACTION, FeedSpec
+from spendlens.sources.delivery import delivery_report, read_by_header
 from spendlens.sources.tables import TableStore
 
 logger = logging.getLogger(__name__)
@@ -242,6 +243,19 @@ class Pipeline:
         self.store.append(df.withColumn("logged_at", F.current_timestamp()), self.layout.run_log, single_file=True)
 
     # -- late re-delivery ---------------------------------------------------
+    def accept_delivery(self, lines: DataFrame, year: int) -> DataFrame:
+        """Land the accepted files of a delivery as the year's bronze table; report on every file.
+
+        ``lines`` holds CSV text lines (file_name, line_no, line). Headers are
+        judged first, so nothing of a rejected file is ever written, and a
+        delivery without an accepted file leaves the bronze table as it was.
+        """
+        report = delivery_report(lines, self.spec).checkpoint(eager=True)
+        if not report.where("accepted").isEmpty():
+            rows = read_by_header(lines, self.spec).where("accepted")
+            self.store.overwrite(rows.select(*self.spec.raw_columns), self.layout.bronze(year))
+        return report
+
     def apply_revision(self, raw_rows: DataFrame, year: int) -> DataFrame:
         """Replace ``year`` in bronze, silver and gold with a re-delivered file's rows.
 

@@ -52,16 +52,3 @@ def parse_csv_lines(
     data = lines.where(F.col(line_no_column) != header_line)
     parsed = F.from_csv(F.col(line_column), text_schema(columns), CSV_OPTIONS)
     return data.select(*keep, parsed.alias("_r")).select(*keep, *[F.col(f"_r.`{c}`").alias(c) for c in columns])
-
-
-def header_mismatches(lines: DataFrame, columns: Sequence[str] = PRESCRIBER_FEED.raw_columns,
-                      line_column: str = "line", header_line: int = 1) -> DataFrame:
-    """Header lines whose lower-cased names differ from ``columns`` (one row per such file)."""
-    expected = ",".join(columns)
-    headers = lines.where(F.col("line_no") == header_line)
-    return headers.where(F.lower(F.col(line_column)) != F.lit(expected)).select("file_name", line_column)
-
-
-def revision_as_feed(parsed: DataFrame, year: int, spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:
-    """Parsed revision records as raw feed rows of ``year``."""
-    return parsed.select(F.lit(int(year)).cast("int").alias(spec.raw_period_column), *spec.raw_columns)

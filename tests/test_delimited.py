@@ -1,6 +1,6 @@
 import os
 
-from spendlens.sources.delimited import header_mismatches, parse_csv_lines, read_raw_csv
+from spendlens.sources.delimited import parse_csv_lines, read_raw_csv
 
 COLS = ("a", "b", "c")
 
@@ -26,7 +26,6 @@ def test_parse_lines_quotes_and_short_lines(spark):
     assert got[("f1", 5)] == ("1", "2", "3")
     assert got[("f1", 6)] == got[("f1", 2)]
     assert got[("f2", 2)] == (None, "n/a", " ")
-    assert header_mismatches(df, COLS).count() == 0
 
 
 def test_csv_file_round_trip(spark, scratch_dir):

@@ -1,10 +1,12 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from spendlens.operators import learn, outcomes
 from spendlens.operators.rollup import GOLD_SCHEMA
+from spendlens.plans import forecast, tuning
 from spendlens.plans.stages import Experiment
 
 
@@ -81,3 +83,52 @@ def test_split_feeds_the_experiment(experiment):
     assert 250 < ctx["n_test"] < 550
     parts = outcomes.split_summary(experiment.prepared).first()
     assert parts["n_test"] == ctx["n_test"]
+
+
+def test_stored_model_scores_and_flags(spark, scratch_dir):
+    this, nxt = _gold_pair(spark, n=600)
+    path = f"{scratch_dir}/model"
+    forecast.store_model(this, nxt, path)
+    rows = forecast.flag_spenders(nxt, path).collect()
+    assert {r["npi"]: r["score"] for r in forecast.score_year(nxt, path).collect()} == {r["npi"]: r["score"] for r in rows}
+    order = sorted(rows, key=lambda r: (-r["score"], r["npi"]))
+    assert len(rows) == 600 and [r["npi"] for r in order[:60]] == sorted((r["npi"] for r in rows if r["flagged"]), key=[r["npi"] for r in order].index)
+    top = sorted((r["brand_cost"] for r in rows), reverse=True)
+    assert all(r["in_top_now"] == (r["brand_cost"] > top[60]) for r in rows)
+    assert sum(r["in_top_now"] for r in rows if r["flagged"]) > 40  # spending persists, and the model has learned it
+    gaps = nxt.withColumn("specialty", F.lit(None).cast("string")).withColumn("state", F.lit(None).cast("string"))
+    assert {(r["specialty"], r["state"]) for r in forecast.score_year(gaps, path).collect()} == {(None, None)}
+
+
+def test_tuning_never_looks_at_test_rows(spark):
+    this, nxt = _gold_pair(spark, n=800)
+    settings = {"logistic_regression": ("regParam", (0.01, 50.0)), "gradient_boosted_trees": ("maxDepth", (1, 2))}
+    plain = Experiment.prepare(this, nxt, "0.10")
+    turned = Experiment(plain.prepared.withColumn("label", F.when(F.col("part") == "test", 1 - F.col("label")).otherwise(F.col("label"))), "0.10")
+    a, b = (tuning.tune_models(x, settings).collect() for x in (plain, turned))
+    assert [tuple(r)[:4] for r in a] == [tuple(r)[:4] for r in b]
+    for model in settings:
+        own = [r for r in a if r["model"] == model]
+        (best,) = [r for r in own if r["chosen"]]
+        assert best["cv_precision"] == max(r["cv_precision"] for r in own)
+        assert [r["test_precision"] is None for r in own] == [not r["chosen"] for r in own]
+    assert [r["test_precision"] for r in a] != [r["test_precision"] for r in b]
+
+
+def test_logistic_scores_equal_another_minimiser(spark, experiment):
+    """Newton's method on the same loss, over the same scaled features."""
+    fitted = experiment.fitted_features()
+    rows = fitted.transform(experiment.prepared).select("npi", "part", "label", "features").collect()
+    x = np.array([[*r["features"].toArray(), 1.0] for r in rows])
+    y, train = np.array([r["label"] for r in rows]), np.array([r["part"] == "train" for r in rows])
+    penalty = np.diag([0.01] * (x.shape[1] - 1) + [0.0])
+    w = np.zeros(x.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x[train] @ w))
+        slope = x[train].T @ (p - y[train]) / train.sum() + penalty @ w
+        bend = (x[train] * (p * (1 - p))[:, None]).T @ x[train] / train.sum() + penalty + 1e-12 * np.eye(len(w))
+        w -= np.linalg.solve(bend, slope)
+    expected = dict(zip((r["npi"] for r in rows), 1 / (1 + np.exp(-x @ w))))
+    found = experiment.model_scores("logistic_regression").collect()
+    assert len(found) == (~train).sum()
+    assert max(abs(r["score"] - expected[r["npi"]]) for r in found) < 0.01

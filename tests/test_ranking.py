@@ -144,3 +144,29 @@ def test_group_report_keeps_rows_without_a_group(spark):
     gold = spark.createDataFrame(rows, "year int, specialty string, brand_cost double, total_cost double")
     got = {r["specialty"]: tuple(r)[2:] for r in outcomes.group_cutoff_report(gold, ["year", "specialty"]).collect()}
     assert got == {None: (11, 0.5, 100.0, 1), "Dentist": (2, 0.125, 2.0, 0)}
+
+
+def test_medians_match_sorting(spark):
+    """Many groups: tiny, all equal, with both signs, and one with half of all rows."""
+    rnd = random.Random(12)
+    rows = [(f"g{g}", rnd.choice([rnd.gauss(0, 50), 7.5, round(rnd.expovariate(0.01), 2)])) for g in range(150) for _ in range(g % 9)]
+    rows += [("big", rnd.lognormvariate(3, 1)) for _ in range(len(rows))] + [("flat", 2.0)] * 40 + [("none", None), (None, 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r["g"]: r["median"] for r in ranking.median_by_group(df, ["g"], "v").collect()}
+    groups = {g for g, v in rows if g and v is not None}
+    assert got.keys() == groups
+    for g in groups:
+        values = [v for x, v in rows if x == g]
+        assert got[g] == _brute_kth(values, math.ceil(len(values) / 2))
+
+
+def test_flag_top_takes_exactly_k_with_ties_by_id(spark):
+    rnd = random.Random(31)
+    rows = [(i, rnd.choice([0.1, 0.5, 0.5, 0.9, None])) for i in range(300)]
+    df = spark.createDataFrame(rows, "id bigint, s double")
+    for fraction in ("0.10", "0.55", "0.001"):
+        scored = sorted((-s, i) for i, s in rows if s is not None)
+        k = max(1, math.ceil(round(len(scored) * float(fraction), 6)))
+        got = {r["id"] for r in ranking.flag_top(df, "s", F.col("id"), fraction).collect() if r["flagged"]}
+        assert got == {i for _, i in scored[:k]}
+    assert ranking.flag_top(df.limit(0), "s", F.col("id"), "0.10").count() == 0

@@ -57,6 +57,8 @@ PAIRS = {
     "stream_silver_append": (q.stream_silver_append, sql.SILVER_ALL_SQL),
     "stream_gold_totals": (q.stream_gold_totals, sql.STREAM_GOLD_TOTALS_SQL),
     "stream_ingest_bronze": (q.stream_ingest_bronze, sql.STREAM_INGEST_BRONZE_SQL),
+    "accept_delivery": (q.accept_delivery, sql.ACCEPT_DELIVERY_SQL),
+    "generic_substitution_savings": (q.generic_substitution_savings, sql.GENERIC_SUBSTITUTION_SAVINGS_SQL),
     "specialty_cutoffs": (q.specialty_cutoffs, sql.SPECIALTY_CUTOFFS_SQL),
 }
 
