@@ -27,7 +27,7 @@ from spendlens.llm import exchange as ex
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 KEPT_WORDS = 400_000  # encoded words a worker keeps; only affects speed
-SLICE_BYTES = 8 << 20  # text encoded at once
+SLICE_BYTES = 4 << 20  # text encoded at once
 NO_PAIR = np.int64(1) << 40
 
 
@@ -114,15 +114,14 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> Iterable[bytes]:
         """Each text's token ids, as little-endian 32-bit integers."""
-        new: set[str] = set()
-        for text in texts:
-            new.update(self.split.findall(text))
+        split = [self.split.findall(text) for text in texts]
+        new = set().union(*split)
         if len(self.encoded) + len(new) > KEPT_WORDS:
             self.encoded.clear()
         words = [w for w in new if w not in self.encoded]
         self.encoded.update(zip(words, self.replay([w.encode() for w in words])))
-        for text in texts:
-            yield b"".join(map(self.encoded.__getitem__, self.split.findall(text)))
+        for own in split:
+            yield b"".join(map(self.encoded.__getitem__, own))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from spendlens.llm.exchange import slices
+from spendlens.llm.exchange import give_back, in_small_batches, slices
 
-SAMPLE_CHARS = 16_000  # letters of sample text per language
-SAMPLE_ROWS = 64
+SAMPLE_ROWS = 12  # labelled texts per language to learn from, each of them whole
+LONG = 10_000  # characters beyond which a text is learned from only if there are too few others
 WINDOW = 512  # phrases end at every so many characters, so that windows are parsed side by side
 UNKNOWN = "und"
 _MISS = np.int32(1) << 30
@@ -79,7 +79,7 @@ class Parser:
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [lang for lang, _ in samples]
-        texts = [letters(t)[:SAMPLE_CHARS] for _, t in samples]
+        texts = [letters(t) for _, t in samples]
         self.bits = np.log2([max(2, len(t)) for t in texts])
         alphabet = np.unique(np.concatenate(texts))
         self.width = len(alphabet) + 1  # class 0: characters in no sample
@@ -144,15 +144,14 @@ def _parser(samples: tuple[tuple[str, str], ...]) -> Parser:
 def language_samples(docs: DataFrame, train: Column, text: str = "text", lang: str = "lang", key: str = "doc_id") -> tuple[tuple[str, str], ...]:
     """(language, sample) from the labelled rows where ``train`` is true.
 
-    Takes up to SAMPLE_ROWS rows per language, picked by a hash of ``key``,
-    with up to SAMPLE_CHARS characters in all: the only step that doesn't look
-    at every document.
+    Takes the whole texts of up to SAMPLE_ROWS rows per language, picked by a
+    hash of ``key``, long ones last: the only step that doesn't look at every
+    document.
     """
-    each = SAMPLE_CHARS // 8
-    first = Window.partitionBy("lang").orderBy("h", "t")
+    first = Window.partitionBy("lang").orderBy(F.length("t") > LONG, "h", "t")
     rows = (
         docs.where(train & F.col(lang).isNotNull() & (F.length(text) > 0))
-        .select(F.col(lang).alias("lang"), F.xxhash64(F.lit(1), key).alias("h"), F.substring(text, 1, each).alias("t"))
+        .select(F.col(lang).alias("lang"), F.xxhash64(F.lit(1), key).alias("h"), F.col(text).alias("t"))
         .withColumn("n", F.row_number().over(first))
         .where(F.col("n") <= SAMPLE_ROWS)
         .orderBy("lang", "n")
@@ -171,18 +170,21 @@ def identify_languages(
     lang: str = "lang",
     key: str = "doc_id",
     samples: tuple[tuple[str, str], ...] | None = None,
+    names: tuple[str, str] = ("lang_pred", "lang_score"),
 ) -> DataFrame:
-    """``docs`` plus lang_pred and lang_score.
+    """``docs`` plus lang_pred and lang_score, or what ``names`` calls them.
 
     Learns from the rows where ``train`` is true and ``lang`` isn't null; null
     in ``train`` counts as false. ``samples`` from ``language_samples`` are used
     instead, if given. ``lang_score`` (0 to 1) is the predicted
     language's share of the likelihood. Null texts and texts without a letter
-    get "und" and 0, as do all texts if there is nothing to learn from. An
-    empty table gives an empty table.
+    get "und" and 0, as do all texts if there is nothing to learn from. Columns
+    of ``docs`` that have one of the new names are replaced. An empty table
+    gives an empty table.
     """
     if samples is None:
         samples = language_samples(docs, train, text, lang, key)
+    docs = in_small_batches(docs.drop(*names))
 
     def run(batches):
         for batch in batches:
@@ -193,8 +195,9 @@ def identify_languages(
                 else:
                     found, share = [UNKNOWN] * len(texts), np.zeros(len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(found, pa.string()), pa.array(share)], [*part.schema.names, "lang_pred", "lang_score"]
+                    [*part.columns, pa.array(found, pa.string()), pa.array(share)], [*part.schema.names, *names]
                 )
+                give_back()
 
-    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())])
+    schema = StructType([*docs.schema.fields, StructField(names[0], StringType()), StructField(names[1], DoubleType())])
     return docs.mapInArrow(run, schema)

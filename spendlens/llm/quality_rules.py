@@ -55,10 +55,9 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` (a few columns of it) plus n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_stop_words."""
     own = F.coalesce(F.col(text), F.lit(""))
     stops = ", ".join(f"'{w}'" for w in sorted(set(STOP_WORDS)))
-    blank = r"^[\x20\x09-\x0D]*$"
     return (
         docs.withColumn("_words", F.array_remove(F.split(own, r"[\x20\x09-\x0D]+"), ""))
-        .withColumn("_lines", F.filter(F.split(own, "\n"), lambda x: ~x.rlike(blank)))
+        .withColumn("_lines", F.filter(F.split(own, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
         .withColumn(
             "_windows",
             F.expr(

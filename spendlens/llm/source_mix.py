@@ -4,8 +4,10 @@ Each source gets a target in words. Documents of a source whose target is
 r times its size appear floor(r) times for certain; the rest of the target is
 drawn by Pareto order sampling: documents are ranked by their random odds
 divided by their inclusion odds, and the first ones are taken until their
-words fill what is left. The random number comes from the document's key, so
-a rerun takes the same documents.
+words fill what is left. Inclusion odds grow with the square root of a
+document's size, so long documents, whose contexts are worth more, are
+likelier to get another copy. The random number comes from key and text, so a
+rerun takes the same documents.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -23,7 +25,7 @@ CELLS = 1 << 12
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
-    """Targets for (source, source_size), one row per source.
+    """``sizes`` (source, source_size; one row per source) with a target for each.
 
     Sources in code point order, null last, take the weights in turn and share
     the total size by weight. A target stops at ``most`` times its source's
@@ -44,7 +46,62 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
     )
     level = F.min(F.when(F.col("_level") <= F.col("_full_at"), F.struct("_full_at", "_level"))).over(every)
     target = F.least(full.cast("double"), F.coalesce(level["_level"], F.lit(float("inf"))) * F.col("_w"))
-    return levels.withColumn("target", target).select("source", "source_size", "target")
+    return levels.withColumn("target", target).select(*sizes.columns, "target")
+
+
+def inclusion_rank(size: Column, u: Column) -> Column:
+    """A document's place in its source's order, in (0, 1): random odds over inclusion odds.
+
+    Reads the source's n (documents with words), source_size and rest (the
+    share still to draw) beside it.
+    """
+    relative = F.sqrt(F.greatest(size, F.lit(1)) * F.greatest("n", F.lit(1)) / F.greatest("source_size", F.lit(1)))
+    odds = u / (1 - u) * (1 - F.col("rest")) / F.nullif(F.col("rest"), F.lit(0.0)) / relative
+    return odds / (1 + odds)
+
+
+def _with_source(df: DataFrame, of_source: DataFrame) -> DataFrame:
+    """Each row with what ``of_source`` says of its source; null is a source."""
+    return df.join(of_source.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of")), "left").drop("_of")
+
+
+def _decided(docs: DataFrame, text: str, key: str, source: str, weights: Sequence[float], most: int, seed: int) -> DataFrame:
+    """(row, size, source_size, target, copies) for every row of ``docs``.
+
+    Sizes and random numbers alone show where each source's sample ends. Each
+    row is then decided by itself, whatever its key.
+    """
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    of_row = lambda c: F.col("row")[c]
+    packed = packed.select(
+        "row",
+        of_row(source).alias("source"),
+        F.coalesce(F.regexp_count(of_row(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), of_row(key), of_row(text)), 11) + 0.5) / float(1 << 53)).alias("u"),
+    )
+    rows = packed.select("source", "size", "u").persist(StorageLevel.DISK_ONLY)
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count_if(F.col("size") > 0).alias("n"))
+    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    plan = source_targets(sizes, weights, most).withColumn("sure", F.floor(ratio)).withColumn("rest", ratio - F.col("sure"))
+
+    ranked = _with_source(rows, plan).where("rest > 0").select(
+        "source", "size", inclusion_rank(F.col("size"), F.col("u")).alias("rank"), (F.col("rest") * F.col("source_size")).alias("want")
+    )
+    ranked = ranked.withColumn("cell", F.floor(F.col("rank") * CELLS))
+    cells = ranked.groupBy("source", "cell").agg(F.sum("size").alias("words"), F.first("want").alias("want"))
+    upto = F.sum("words").over(Window.partitionBy("source").orderBy("cell"))
+    last = cells.withColumn("upto", upto).where("upto >= want AND upto - words < want")
+    last = last.select("source", F.col("cell").alias("last"), (F.col("want") - F.col("upto") + F.col("words")).alias("room"))
+    # only the cell where the target is reached needs an exact order
+    order = Window.partitionBy("source").orderBy("rank", "size").rowsBetween(Window.unboundedPreceding, 0)
+    edge = _with_source(ranked, last).where("cell = last").withColumn("filled", F.sum("size").over(order))
+    edge = edge.where(F.col("filled") - F.col("size") / 2 <= F.col("room")).groupBy("source").agg(F.max(F.struct("rank", "size")).alias("end"))
+
+    ended = _with_source(_with_source(plan, last.drop("room")), edge)
+    own = inclusion_rank(F.col("size"), F.col("u"))
+    drawn = (F.floor(own * CELLS) < F.col("last")) | (F.struct(own.alias("rank"), F.col("size")) <= F.col("end"))
+    copies = F.col("sure") + F.coalesce(drawn, F.lit(False)).cast("long")
+    return _with_source(packed, ended).select("row", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix_sources(
@@ -61,45 +118,25 @@ def mix_sources(
     ``size`` is the text's number of words (null: 0), ``copies`` how often the
     mix takes the document and ``taken`` the words this gives. Each source's
     taken words differ from its target by less than one document. Null is a
-    source of its own. Rows that share a key and a source are taken or left
-    in a fixed order by size; other columns are ignored, and an empty table
-    gives an empty table.
+    source of its own. Rows equal in key, text and source are all taken equally
+    often, which can miss the target by all of them; null keys are keys like
+    others. Other columns are ignored, and an empty table gives an empty table.
     """
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11) + 0.5) / float(1 << 53)
-    rows = docs.select(
-        F.col(key).alias("_key"),
-        F.col(source).alias("source"),
-        F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        chance.alias("u"),
-    ).persist(StorageLevel.DISK_ONLY)
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = (
-        source_targets(sizes, weights, most)
-        .withColumn("sure", F.floor(ratio))
-        .withColumn("rest", ratio - F.col("sure"))
-        .withColumnRenamed("source", "_source")
-    )
-    # odds over odds, brought to (0, 1) to be counted in cells; 1 where nothing is left to draw
-    odds = F.col("u") / (1 - F.col("u")) * (1 - F.col("rest")) / F.col("rest")
-    ranked = rows.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
-    ranked = ranked.withColumn("rank", F.when(F.col("rest") > 0, odds / (1 + odds)).otherwise(1.0))
-    ranked = ranked.withColumn("cell", F.floor(F.col("rank") * CELLS))
-    cells = ranked.where("rest > 0").groupBy("source", "cell").agg(F.sum("size").alias("words"), F.first(F.col("rest") * F.col("source_size")).alias("want"))
-    upto = F.sum("words").over(Window.partitionBy("source").orderBy("cell"))
-    last = (
-        cells.withColumn("upto", upto)
-        .where("upto >= want AND upto - words < want")
-        .select(F.col("source").alias("_source"), F.col("cell").alias("last"), (F.col("want") - F.col("upto") + F.col("words")).alias("room"))
-    )
-    ranked = ranked.join(last, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
-    # only the cell where the target is reached needs an exact order
-    order = Window.partitionBy("source").orderBy("rank", "_key", "size")
-    edge = ranked.where("cell = last").withColumn("filled", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    edge = edge.withColumn("drawn", F.col("filled") - F.col("size") / 2 <= F.col("room"))
-    others = ranked.where("last IS NULL OR cell <> last").withColumn("drawn", F.coalesce(F.col("cell") < F.col("last"), F.lit(False)))
-    both = others.unionByName(edge.drop("filled"))
-    copies = F.col("sure") + F.col("drawn").cast("long")
-    return both.select(
-        F.col("_key").alias(key), "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies")
+    decided = _decided(docs.select(*dict.fromkeys([key, text, source])), text, key, source, weights, most, seed)
+    return decided.select(
+        F.col("row")[key].alias(key), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
     )
+
+
+def mixed_documents(
+    docs: DataFrame,
+    text: str = "text",
+    key: str = "doc_id",
+    source: str = "source",
+    weights: Sequence[float] = WEIGHTS,
+    most: int = MOST_COPIES,
+    seed: int = 7,
+) -> DataFrame:
+    """The rows of ``docs``, each as often as ``mix_sources`` takes it."""
+    decided = _decided(docs, text, key, source, weights, most, seed).where("copies > 0")
+    return decided.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("row.*")

@@ -82,3 +82,18 @@ def test_pipeline(spark, data_root):
         assert stage(spark, docs, folder).columns == docs.columns
     out = corpus_pipeline.run(spark, folder)
     assert out.columns == ["doc_id", "n_tokens", "ids"] and out.count() > 0
+
+
+def test_stages_with_repeated_rows_null_keys_and_clashing_columns(spark):
+    """Each text is made-up prose of its own, half of them without a key."""
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    rows = [(None if i % 2 else i, " ".join(word() for _ in range(40)), "aa", "s1", 7) for i in range(40)]
+    names = {"lang_score": "x", "lang_pred": "y", "copies": 3, "size": 1}
+    docs = spark.createDataFrame(rows + rows[:4], "doc_id long, text string, lang string, source string, n_chars int")
+    docs = docs.withColumns({name: F.lit(value) for name, value in names.items()}).persist()
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns, name
+        assert sorted(kept.collect(), key=repr) == sorted(docs.collect(), key=repr), name
+    assert corpus_pipeline.encode(spark, docs, "").count() == 44

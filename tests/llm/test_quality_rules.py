@@ -48,3 +48,9 @@ def test_no_user_functions_and_empty_table(spark, capsys):
     df.explain()
     plan = capsys.readouterr().out
     assert "Python" not in plan and "Arrow" not in plan and "Exchange" not in plan
+
+
+def test_lines_of_rare_line_ends_hold_words(spark):
+    """U+0085 and U+2028 end lines for a pattern's `$`, but are word characters here."""
+    text = "\u0085\n\u0085\n\u2028\n\u2028\n \n \n"
+    assert quality_verdicts(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().n_dup_lines == 2

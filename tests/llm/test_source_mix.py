@@ -1,6 +1,8 @@
 import random
 
-from spendlens.llm.source_mix import mix_sources, source_targets
+from pyspark.sql import functions as F
+
+from spendlens.llm.source_mix import mix_sources, mixed_documents, source_targets
 
 SCHEMA = "doc_id long, text string, source string, size string"
 
@@ -58,3 +60,36 @@ def test_empty_table_and_no_words(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
     out = mix_sources(spark.createDataFrame([(1, None, None, None), (None, " ", "a", None)], SCHEMA)).collect()
     assert [(r.size, r.target, r.taken) for r in out] == [(0, 0.0, 0)] * 2
+
+
+def test_draw_equals_ranking_by_odds(spark):
+    """One source with a target of half its size, ranked and filled one document after another."""
+    rng = random.Random(9)
+    sizes = {i: rng.choice([1, 5, 40, 400]) for i in range(500)}
+    rows = [(i, "w " * n, "a", "") for i, n in sizes.items()] + [(1000, "w " * sum(sizes.values()), "b", "")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    out = {r.doc_id: r for r in mix_sources(docs, weights=(1, 3)).collect()}
+    u = {r.doc_id: r.u for r in docs.select("doc_id", ((F.shiftrightunsigned(F.xxhash64(F.lit(7), "doc_id", "text"), 11) + 0.5) / 2.0**53).alias("u")).collect()}
+    mean, want = sum(sizes.values()) / len(sizes), out[0].target
+    assert want == sum(sizes.values()) / 2
+    filled, taken = 0, set()
+    for i in sorted(sizes, key=lambda i: u[i] / (1 - u[i]) / (sizes[i] / mean) ** 0.5):
+        if filled + sizes[i] / 2 > want:
+            break
+        filled += sizes[i]
+        taken.add(i)
+    assert {i for i in sizes if out[i].copies} == taken
+    long, short = ([i in taken for i, n in sizes.items() if n == size] for size in (400, 1))
+    assert sum(long) / len(long) > sum(short) / len(short)
+
+
+def test_rows_keep_their_columns_whatever_their_keys(spark):
+    rows = [(None if i % 2 else i, f"text {i} " * 9, "ab"[i % 2], str(i)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies string").withColumn("size", F.lit("x"))
+    for table, n in ((docs, 200), (docs.unionByName(docs), 400)):
+        mixed = mixed_documents(table)
+        assert mixed.columns == docs.columns
+        found = mixed.collect()
+        assert abs(len(found) - n) <= 4
+        assert {tuple(r)[:4] for r in found} <= set(rows)
+    assert mixed_documents(docs.limit(0)).count() == 0
