@@ -17,10 +17,17 @@ from spendlens.llm.byte_bpe import encode_documents
 from spendlens.llm.language_id import identify_languages, language_samples
 from spendlens.llm.near_duplicates import similar_documents
 from spendlens.llm.repeated_spans import remove_repeated_spans
-from spendlens.llm.source_mix import mix_sources
+from spendlens.llm.source_mix import mixed_documents
 from spendlens.plans.workspace import fresh_root
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as it takes to differ from the columns of ``docs``."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents for which one language is likelier than all others together.
 
@@ -31,12 +38,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     samples = language_samples(docs, labelled)
     if not samples:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_languages(docs, labelled, samples=samples).where("lang_score > 0.5").select(*docs.columns)
+    names = tuple(unused_name(docs, name) for name in ("lang_pred", "lang_score"))
+    return identify_languages(docs, labelled, samples=samples, names=names).where(F.col(names[1]) > 0.5).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near duplicates."""
-    extra = similar_documents(docs).where("component_id <> doc_id").select("doc_id")
+    extra = similar_documents(docs.select("doc_id", "text")).where("component_id <> doc_id").select("doc_id")
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -47,9 +55,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample documents until each source has its share of the words."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    mixed = docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return mixed.select(*docs.columns)
+    return mixed_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
