@@ -26,7 +26,7 @@ from spendlens.llm import exchange as ex
 # Contractions, letters, digits and other characters with one space before them, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-KEPT_WORDS = 400_000  # encoded words a worker keeps; only affects speed
+KEPT_WORDS = 400_000  # encoded words a task keeps; only affects speed
 SLICE_BYTES = 4 << 20  # text encoded at once
 NO_PAIR = np.int64(1) << 40
 
@@ -167,6 +167,8 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None, text: str =
                     ],
                     ["k", "n_tokens", "ids", "decoded"],
                 )
+        vocabulary.encoded.clear()  # the worker's next task may be another step's
+        ex.give_back()
 
     kind = docs.schema[key].dataType.simpleString()
     rows = ex.in_small_batches(docs).selectExpr(f"`{key}` AS k", f"`{text}` AS t")

@@ -97,14 +97,8 @@ def settled(docs: DataFrame) -> DataFrame:
     return docs.persist(StorageLevel.DISK_ONLY) if "Exchange" in plan else docs
 
 
-def to_blocks(
-    docs: DataFrame, text: str, pack: Callable[[pa.RecordBatch], bytes] = pack_rows, keep: bool = True, size: int = BLOCK_BYTES
-) -> DataFrame:
-    """Rows (block, rows): all rows of ``docs``, packed by about ``size`` bytes of text at a time.
-
-    With ``keep``, blocks are stored by block number, for several uses; else
-    each use packs them again from ``settled`` documents.
-    """
+def _packing(text: str, pack: Callable[[pa.RecordBatch], bytes], size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a task does to turn its rows into blocks."""
 
     def run(batches):
         task, k = TaskContext.get().partitionId(), 0
@@ -115,6 +109,18 @@ def to_blocks(
                 )
                 k += 1
 
+    return run
+
+
+def to_blocks(
+    docs: DataFrame, text: str, pack: Callable[[pa.RecordBatch], bytes] = pack_rows, keep: bool = True, size: int = BLOCK_BYTES
+) -> DataFrame:
+    """Rows (block, rows): all rows of ``docs``, packed by about ``size`` bytes of text at a time.
+
+    With ``keep``, blocks are stored by block number, for several uses; else
+    each use packs them again from ``settled`` documents.
+    """
+    run = _packing(text, pack, size)
     docs = in_small_batches(docs)
     if not keep:
         return settled(docs).mapInArrow(run, "block long, rows binary")
@@ -132,6 +138,7 @@ def totals_by_key(
     dtype: np.dtype | str,
     fold: Fold,
     statistics: Callable[[np.ndarray], np.ndarray] | None = None,
+    texts: tuple[DataFrame, str] | None = None,
 ) -> DataFrame:
     """Combine one value per key over all blocks: rows (block, answer, statistics).
 
@@ -141,7 +148,8 @@ def totals_by_key(
     ``answer`` holds, for each bucket in key order, the folded values followed
     by one flag per key that is set for exactly one of the blocks that sent
     the key. ``statistics`` sums an array over all distinct keys; each bucket
-    puts its share on one of its rows.
+    puts its share on one of its rows. ``texts``, the documents and text column
+    that ``to_blocks`` made unkept ``blocks`` of, lets one worker pack and read them.
     """
     buckets = 4 * partitions_of(blocks)
     columns = [c for c in blocks.columns if c != "block"]
@@ -198,7 +206,12 @@ def totals_by_key(
             }
         )
 
-    sent = blocks.mapInArrow(send, "bucket int, block long, keys binary, vals binary")
+    shape = "bucket int, block long, keys binary, vals binary"
+    if texts is None:
+        sent = blocks.mapInArrow(send, shape)
+    else:
+        packed = _packing(texts[1], pack_rows, BLOCK_BYTES)
+        sent = settled(texts[0]).mapInArrow(lambda batches: send(packed(batches)), shape)
     answers = sent.groupBy("bucket").applyInArrow(combine, "block long, bucket int, answer binary, stats array<double>")
     return answers if statistics is None else answers.persist(StorageLevel.DISK_ONLY)
 

@@ -67,14 +67,15 @@ def _prefixes(docs: DataFrame, text: str, key: str, size: int) -> DataFrame:
 
     The first ``reach`` of the shared shingles, under any order, are the prefix under that order.
     """
-    blocks = ex.to_blocks(docs.select(F.col(key).cast("long"), text), text, keep=False)
+    rows = docs.select(F.col(key).cast("long"), text)
+    blocks = ex.to_blocks(rows, text, keep=False)
 
     def request(packed):
         _, _, _, sets = _distinct_texts(ex.unpack_rows(packed), size)
         keys, _, counts = _count_keys(sets)
         return keys, counts
 
-    totals = ex.totals_by_key(blocks, request, np.uint32, lambda v, starts: np.add.reduceat(v, starts, dtype=np.uint32))
+    totals = ex.totals_by_key(blocks, request, np.uint32, lambda v, starts: np.add.reduceat(v, starts, dtype=np.uint32), texts=(rows, text))
 
     def prefixes(batches):
         for batch in batches:

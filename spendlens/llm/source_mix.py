@@ -22,6 +22,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 CELLS = 1 << 12
+MOST_SOURCES = 100_000  # figures of so many sources are sent to every task, and joined by source beyond
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -60,8 +61,9 @@ def inclusion_rank(size: Column, u: Column) -> Column:
     return odds / (1 + odds)
 
 
-def _with_source(df: DataFrame, of_source: DataFrame) -> DataFrame:
-    """Each row with what ``of_source`` says of its source; null is a source."""
+def _with_source(df: DataFrame, of_source: DataFrame, few: bool) -> DataFrame:
+    """Each row with what ``of_source`` says of its source; null is a source. With ``few`` sources, no row moves."""
+    of_source = F.broadcast(of_source) if few else of_source
     return df.join(of_source.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of")), "left").drop("_of")
 
 
@@ -84,7 +86,8 @@ def _decided(docs: DataFrame, text: str, key: str, source: str, weights: Sequenc
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = source_targets(sizes, weights, most).withColumn("sure", F.floor(ratio)).withColumn("rest", ratio - F.col("sure"))
 
-    ranked = _with_source(rows, plan).where("rest > 0").select(
+    few = sizes.limit(MOST_SOURCES + 1).count() <= MOST_SOURCES
+    ranked = _with_source(rows, plan, few).where("rest > 0").select(
         "source", "size", inclusion_rank(F.col("size"), F.col("u")).alias("rank"), (F.col("rest") * F.col("source_size")).alias("want")
     )
     ranked = ranked.withColumn("cell", F.floor(F.col("rank") * CELLS))
@@ -94,14 +97,14 @@ def _decided(docs: DataFrame, text: str, key: str, source: str, weights: Sequenc
     last = last.select("source", F.col("cell").alias("last"), (F.col("want") - F.col("upto") + F.col("words")).alias("room"))
     # only the cell where the target is reached needs an exact order
     order = Window.partitionBy("source").orderBy("rank", "size").rowsBetween(Window.unboundedPreceding, 0)
-    edge = _with_source(ranked, last).where("cell = last").withColumn("filled", F.sum("size").over(order))
+    edge = _with_source(ranked, last, few).where("cell = last").withColumn("filled", F.sum("size").over(order))
     edge = edge.where(F.col("filled") - F.col("size") / 2 <= F.col("room")).groupBy("source").agg(F.max(F.struct("rank", "size")).alias("end"))
 
-    ended = _with_source(_with_source(plan, last.drop("room")), edge)
+    ended = _with_source(_with_source(plan, last.drop("room"), few), edge, few)
     own = inclusion_rank(F.col("size"), F.col("u"))
     drawn = (F.floor(own * CELLS) < F.col("last")) | (F.struct(own.alias("rank"), F.col("size")) <= F.col("end"))
     copies = F.col("sure") + F.coalesce(drawn, F.lit(False)).cast("long")
-    return _with_source(packed, ended).select("row", "size", "source_size", "target", copies.alias("copies"))
+    return _with_source(packed, ended, few).select("row", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix_sources(
