@@ -20,6 +20,8 @@ from spendlens.llm.repeated_spans import remove_repeated_spans
 from spendlens.llm.source_mix import mixed_documents
 from spendlens.plans.workspace import fresh_root
 
+MOST_SENT = 2_000_000  # ids, 32 MB
+
 
 def unused_name(docs: DataFrame, name: str) -> str:
     """``name``, with as many underscores as it takes to differ from the columns of ``docs``."""
@@ -43,8 +45,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
-    extra = similar_documents(docs.select("doc_id", "text")).where("component_id <> doc_id").select("doc_id")
+    """Keep the document with the smallest id of each class of near duplicates.
+
+    Up to MOST_SENT ids to drop are sent to every task, so that the texts stay
+    where they are; beyond that, both sides are shuffled.
+    """
+    path = fresh_root(spark, "near-duplicates")
+    similar_documents(docs.select("doc_id", "text")).where("component_id <> doc_id").select("doc_id").write.parquet(path)
+    extra = spark.read.parquet(path)
+    extra = F.broadcast(extra) if extra.count() <= MOST_SENT else extra
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
 
 
