@@ -143,3 +143,24 @@ def clean_year(raw_year: DataFrame, year: int, spec: FeedSpec = PRESCRIBER_FEED)
     """
     typed = conform(raw_year, spec)
     return silver_from_typed(typed, spec, period=year), typed
+
+
+def changed_entities(before: DataFrame, after: DataFrame, spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:
+    """Entities whose silver rows differ between two versions of a period, compared as sets with nulls equal.
+
+    Returns the id, ``action`` ('added', 'removed' or 'updated') and how many
+    rows only one version holds: ``rows_gone`` and ``rows_new``. Equal rows
+    meet in one grouped aggregate, so neither version is sorted or joined.
+    """
+    columns = list(spec.clean_columns)
+    version = lambda df, old: df.select(*columns, F.lit(old).alias("_old"))
+    rows = version(before, True).unionByName(version(after, False)).groupBy(*columns)
+    rows = rows.agg(F.max("_old").alias("_before"), F.max(~F.col("_old")).alias("_after"))
+    per_entity = rows.groupBy(spec.id_column).agg(
+        F.count_if(~F.col("_after")).alias("rows_gone"),
+        F.count_if(~F.col("_before")).alias("rows_new"),
+        F.max("_before").alias("_known"),
+        F.max("_after").alias("_stays"),
+    )
+    action = F.when(~F.col("_known"), "added").when(~F.col("_stays"), "removed").otherwise("updated")
+    return per_entity.where("rows_gone > 0 OR rows_new > 0").select(spec.id_column, action.alias("action"), "rows_gone", "rows_new")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators import conform, learn, metrics, outcomes, quality, reports, rollup
+from spendlens.operators import conform, learn, metrics, names, outcomes, quality, reports, rollup
 from spendlens.plans import datasets as ds
 from spendlens.plans import forecast, tuning
 from spendlens.plans.stages import Experiment, Layout, Pipeline
@@ -184,6 +184,11 @@ def generic_substitution_savings(spark: SparkSession, data_dir: str) -> DataFram
     return reports.generic_substitution_savings(ds.silver_all(spark, data_dir))
 
 
+def misspelt_drug_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drug names that may be misspellings of one another, over all years."""
+    return names.misspelt_names(ds.silver_all(spark, data_dir))
+
+
 # -- cutoffs and labels -------------------------------------------------------
 def top_fraction_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.approx_top_cutoff(ds.gold_years(spark, data_dir, [LABEL_YEAR]))
@@ -413,6 +418,11 @@ def apply_revision_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipe.apply_revision(ds.revision_records(spark, data_dir), REVISED_YEAR)
 
 
+def refresh_revised_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescribers whose rows the revised delivery changes, after renewing their gold rows and no others."""
+    return _built(spark, data_dir, "refresh").refresh_revised(ds.revision_records(spark, data_dir), REVISED_YEAR)
+
+
 def accept_delivery(spark: SparkSession, data_dir: str, year: int = REVISED_YEAR) -> DataFrame:
     """Check a year's delivered CSV files by their headers and land those that have all needed columns."""
     shared_dir(spark)

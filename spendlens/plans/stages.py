@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import learn, metrics
-from spendlens.operators.conform import conform, distinct_with_copies, filter_states, silver_from_distinct
+from spendlens.operators.conform import (
+    changed_entities,
+    conform,
+    distinct_with_copies,
+    filter_states,
+    silver_from_distinct,
+    silver_from_typed,
+)
 from spendlens.operators.outcomes import hash_split, label_next_year, split_summary
 from spendlens.operators.quality import STAGE_AFTER, STAGE_BEFORE, warn_of_failures, quality_report
 from spendlens.operators.rollup import GOLD_COLUMNS, GOLD_SCHEMA, prescriber_year_features
@@ -268,6 +275,31 @@ class Pipeline:
         self.gold_year(year)
         return self.gold().where(F.col("year") == int(year))
 
+    def refresh_revised(self, raw_rows: DataFrame, year: int) -> DataFrame:
+        """Bring one year up to date with a re-delivery, computing gold only for prescribers whose rows changed.
+
+        Returns (npi, action, rows_gone, rows_new) for those whose stored and
+        new silver rows differ as sets; gold of all others is kept. Silver is
+        replaced last: a run stopped before that finds the same prescribers again.
+        """
+        spec, period = self.spec, self.spec.period_column
+        self.store.overwrite(raw_rows.select(*spec.raw_columns), self.layout.bronze(year))
+        bronze = self.store.read(self.spark, self.layout.bronze(year), RAW_SCHEMA, required=True)
+        staged = f"{self.layout.silver}_delivered"
+        self.store.overwrite(silver_from_typed(conform(bronze, spec), spec, period=year), staged)
+        new = self.store.read(self.spark, staged, SILVER_SCHEMA, required=True)
+        stored = self.store.scan_partition(self.spark, self.layout.silver, period, int(year), SILVER_SCHEMA)
+        changed = changed_entities(stored, new, spec).checkpoint(eager=True)
+
+        ids = changed.select(spec.id_column)
+        gold = self.store.scan_partition(self.spark, self.layout.gold, "year", int(year), GOLD_SCHEMA)
+        renewed = prescriber_year_features(new.join(ids, spec.id_column, "left_semi"), spec)
+        kept = gold.join(ids.withColumnRenamed(spec.id_column, "npi"), "npi", "left_anti").select(*GOLD_COLUMNS)
+        # a table can't be replaced while it is read
+        self.store.replace_partition(kept.unionByName(renewed).checkpoint(eager=True), self.layout.gold, "year", int(year))
+        self.store.replace_partition(new.select(*spec.silver_columns), self.layout.silver, period, int(year))
+        return changed
+
     # -- everything ---------------------------------------------------------
     def run_all(self, source: RawSource, years: Sequence[int], states: Sequence[str] | None = None,
                 feature_year: int = FEATURE_YEAR, label_year: int = LABEL_YEAR) -> DataFrame:

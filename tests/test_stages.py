@@ -154,3 +154,30 @@ def test_stored_audit_equals_one_pass_audit(spark, scratch_dir):
     stored = {(r["year"], r["stage"], r["check"]): r["value"] for r in pipe.quality_log().collect()}
     one_pass = quality.audit_both_stages(conform.typed_with_period(feed_df(spark, FEED)), [2022, 2023])
     assert stored == {(r["year"], r["stage"], r["check"]): r["value"] for r in one_pass.collect()}
+
+
+def test_refresh_renews_only_changed_prescribers(spark, scratch_dir):
+    """One prescriber stays as is (copies and letter case aside), one changes, one goes and one comes."""
+    pipe = _pipe(spark, scratch_dir)
+    named = lambda last, **other: {"prscrbr_npi": f"123456789{last}", **other}
+    first = [(2022, named(i)) for i in (1, 2, 3)] + [(2023, named(1))]
+    feed = feed_df(spark, first)
+    pipe.stage_bronze(lambda year: feed_year(feed, year), [2022, 2023])
+    pipe.stage_silver([2022, 2023])
+    pipe.stage_gold([2022, 2023])
+    other_years = [sorted(map(tuple, t.where("year = 2023").collect())) for t in (pipe.silver(), pipe.gold())]
+    # a mark in the gold row of the unchanged prescriber shows that it is kept, not computed again
+    marked = pipe.gold().where("year = 2022").withColumn("state", F.when(F.col("npi") == "1234567891", "kept").otherwise(F.col("state")))
+    pipe.store.replace_partition(marked.checkpoint(), pipe.layout.gold, "year", 2022)
+
+    revision = [named(1, brnd_name="VELMORA"), named(1), named(2, tot_clms="9"), named(2, tot_clms="10", brnd_name="Other"), named(4)]
+    revision = feed_year(feed_df(spark, [(2022, r) for r in revision]), 2022)
+    changed = {tuple(r) for r in pipe.refresh_revised(revision, 2022).collect()}
+    assert changed == {("1234567892", "updated", 1, 2), ("1234567893", "removed", 1, 0), ("1234567894", "added", 0, 1)}
+    gold = {r["npi"]: (r["total_claims"], r["state"]) for r in pipe.gold().where("year = 2022").collect()}
+    assert gold == {"1234567891": (8, "kept"), "1234567892": (19, "OR"), "1234567894": (8, "OR")}
+    assert [sorted(map(tuple, t.where("year = 2023").collect())) for t in (pipe.silver(), pipe.gold())] == other_years
+
+    tables = [sorted(map(tuple, t.collect())) for t in (pipe.silver(), pipe.gold())]
+    assert pipe.refresh_revised(revision, 2022).count() == 0
+    assert [sorted(map(tuple, t.collect())) for t in (pipe.silver(), pipe.gold())] == tables
