@@ -150,7 +150,7 @@ def katz_scores(docs: DataFrame, train: Column, text: str = "text", key: str = "
     def parts(columns):
         """The packed block, its counts by order, and its context sums."""
         packed, *answers = columns
-        counts = [ex.answer_array(a, np.uint32) for a in (answers[:1] + answers[1::2])]
+        counts = [ex.answer_array(a, np.int64) for a in (answers[:1] + answers[1::2])]
         return _Block(packed), counts, [ex.answer_array(a, CONTEXT)[0] for a in answers[2::2]]
 
     for k in range(1, order + 1):
@@ -158,9 +158,9 @@ def katz_scores(docs: DataFrame, train: Column, text: str = "text", key: str = "
         def count(packed, k=k):
             block = _Block(packed)
             keys, index = block.distinct(k)
-            return keys, np.bincount(index, weights=block.train, minlength=len(keys)).astype(np.uint32)
+            return keys, np.bincount(index, weights=block.train, minlength=len(keys)).astype(np.int64)
 
-        counted = ex.totals_by_key(blocks, count, np.uint32, _add, _count_statistics)
+        counted = ex.totals_by_key(blocks, count, np.int64, _add, _count_statistics)
         known = ex.with_answers(known, counted, f"counts{k}")
         stats.append(ex.summed_statistics(counted) or [0.0] * (TOP + 3))
         if k == 1:

@@ -4,9 +4,10 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from spendlens.llm.katz import TOP, discounts, katz_scores
+from spendlens.llm.katz import TOP, _add, discounts, katz_scores
 
 SCHEMA = "doc_id long, text string, train boolean"
 
@@ -93,3 +94,7 @@ def test_nothing_to_learn_from_and_empty_table(spark):
     out = katz_scores(spark.createDataFrame([(1, "a b", None), (None, None, False)], SCHEMA), F.col("train")).collect()
     assert sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens, r.score) for r in out) == [(0, 1, 0, 0, 0.0), (1, 3, 0, 0, 0.0)]
     assert katz_scores(spark.createDataFrame([], SCHEMA), F.col("train")).count() == 0
+
+
+def test_counts_beyond_32_bits_add_up():
+    assert _add(np.array([3_000_000_000, 3_000_000_000, 5]), np.array([0, 2])).tolist() == [6_000_000_000, 5]
