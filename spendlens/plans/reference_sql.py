@@ -477,22 +477,3 @@ SELECT coalesce(gone.npi, come.npi) AS npi,
     WHEN coalesce(gone.npi, come.npi) NOT IN (SELECT npi FROM new) THEN 'removed' ELSE 'updated' END AS action,
   coalesce(gone.n, 0) AS rows_gone, coalesce(come.n, 0) AS rows_new
 FROM gone FULL JOIN come ON gone.npi = come.npi"""
-
-MISSPELT_DRUG_NAMES_SQL = WITH_SILVER + f""",
-held AS (
-  SELECT name, count(*) AS n
-  FROM (SELECT brand_name AS name FROM silver UNION ALL SELECT generic_name FROM silver WHERE generic_name <> brand_name)
-  GROUP BY name
-),
-pairs AS (
-  SELECT a.name AS name, b.name AS similar_name, levenshtein(a.name, b.name) AS distance, a.n AS rows, b.n AS similar_rows
-  FROM held a JOIN held b ON abs(length(a.name) - length(b.name)) <= 2 AND (a.n < b.n OR a.n = b.n AND a.name < b.name)
-),
-cost AS (
-  SELECT least(brand_name, generic_name) AS x, greatest(brand_name, generic_name) AS y,
-    CAST(sum(CAST(total_drug_cost AS DECIMAL(38,2))) AS DOUBLE) AS cost
-  FROM silver WHERE {_IS_BRAND} GROUP BY ALL
-)
-SELECT name, similar_name, distance, rows, similar_rows, coalesce(cost, 0) AS disguised_cost
-FROM pairs LEFT JOIN cost ON x = least(name, similar_name) AND y = greatest(name, similar_name)
-WHERE distance <= 2"""

@@ -60,7 +60,6 @@ PAIRS = {
     "accept_delivery": (q.accept_delivery, sql.ACCEPT_DELIVERY_SQL),
     "generic_substitution_savings": (q.generic_substitution_savings, sql.GENERIC_SUBSTITUTION_SAVINGS_SQL),
     "refresh_revised_prescribers": (q.refresh_revised_prescribers, sql.REFRESH_REVISED_PRESCRIBERS_SQL),
-    "misspelt_drug_names": (q.misspelt_drug_names, sql.MISSPELT_DRUG_NAMES_SQL),
     "specialty_cutoffs": (q.specialty_cutoffs, sql.SPECIALTY_CUTOFFS_SQL),
 }
 
