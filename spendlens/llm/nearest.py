@@ -2,14 +2,17 @@
 
 Vectors are projected on a set of directions, and each direction keeps its own
 sorted array. A query opens a window around its own value in every array and
-counts, for each vector, the arrays in which it falls inside. Windows widen
-step by step until enough vectors have collided with the query in most arrays;
-those are then measured exactly on the original vectors. All rows are indexed,
-a block at a time, and each query asks every block.
-
-Within a block, vectors are scaled to a largest length of 1 and get one more
-coordinate that fills them up to length 1; the order by distance from a query
-is then the order by inner product.
+counts, for each vector, the arrays in which it falls inside. Vectors that
+collide with the query in most arrays are measured exactly.
+
+How wide windows begin is learned from a few queries that are compared with
+all rows: wide enough for nearly all of their nearest vectors. The more rows
+there are, the nearer these lie and the fewer other vectors windows let in.
+A query whose windows hold too few vectors widens them step by step.
+
+All rows are indexed, a block at a time. Within a block, vectors are scaled to
+a largest length of 1 and get one more coordinate that fills them up to
+length 1; the order by distance from a query is then the order by inner product.
 """
 
 from __future__ import annotations
@@ -21,10 +24,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PROJECTIONS = 64
-COLLISIONS = 0.7  # share of the arrays in which a candidate must fall inside the window
-CANDIDATES = 0.2  # share of a block to reach before windows stop widening
-WIDEN = 1.08
-BLOCK_ROWS = 4096
+COLLISIONS = 0.85  # share of the arrays in which a candidate must fall inside the window
+SAMPLE = 64  # queries compared with all rows to learn how wide windows begin
+CAUGHT = 0.97  # share of these queries' nearest vectors that the first windows must hold
+WIDEN = 1.15
+STEPS = 256  # places in a sorted array are kept to a 256th of its length, in one byte
+BLOCK_ROWS = 8192
 
 
 def _pack(ids: str, vectors: str, size: int):
@@ -55,51 +60,109 @@ class Block:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
+        self.repeats = len(np.unique(ids)) < len(ids)
         n, d = vectors.shape
-        scale = np.abs(vectors).max()
-        scaled = vectors / scale
+        scaled = vectors / np.abs(vectors).max()
         scaled /= np.sqrt((scaled**2).sum(axis=1).max())
         filled = np.concatenate([scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))[:, None]], axis=1)
         directions, _ = np.linalg.qr(np.random.default_rng(d).normal(size=(d + 1, min(PROJECTIONS, d + 1))))
         self.directions = directions * np.sqrt(d + 1)
-        values = filled @ self.directions
-        order = np.argsort(values, axis=0, kind="stable")
-        self.sorted = np.take_along_axis(values, order, axis=0).T.copy()
-        self.reach = 1.0
-        self.place = np.empty((values.shape[1], n), np.uint16 if n < 1 << 16 else np.uint32)
-        np.put_along_axis(self.place, order.T, np.arange(n, dtype=self.place.dtype)[None, :], axis=1)
-
-    def candidates(self, query: np.ndarray, least: int) -> np.ndarray:
-        """Positions of the vectors that collide with the query in enough arrays."""
-        n = len(self.ids)
-        unit = query / np.abs(query).max()
-        centre = (unit / np.sqrt((unit**2).sum())) @ self.directions[:-1]
-        needed = int(np.ceil(COLLISIONS * len(centre)))
-        reach = self.reach
-        while True:
-            low = np.array([np.searchsorted(s, c - reach) for s, c in zip(self.sorted, centre)])
-            high = np.array([np.searchsorted(s, c + reach, side="right") for s, c in zip(self.sorted, centre)])
-            kind = self.place.dtype
-            # unsigned: places before the window wrap around to large numbers
-            inside = (self.place - low.astype(kind)[:, None]) < (high - low).astype(kind)[:, None]
-            counts = inside.sum(axis=0, dtype=np.uint8)
-            found = np.flatnonzero(counts >= needed)
-            if len(found) >= least or (low == 0).all() and (high == n).all():
-                self.reach = reach / WIDEN  # where the next query begins
-                return found
-            reach *= WIDEN
-
-    def nearest(self, number: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k candidates with the largest inner product, ties to the smaller id."""
-        found = self.candidates(query, min(len(self.ids), max(int(CANDIDATES * len(self.ids)), 8 * k)))
-        found = found[self.ids[found] != number]
-        rough = self.vectors[found] @ query
-        if len(found) > k:
-            edge = np.partition(rough, len(rough) - k)[len(rough) - k]
-            found = found[rough >= edge - 1e-9 * max(1.0, abs(edge))]
-        score = (self.vectors[found] * query).sum(axis=1)
-        best = np.lexsort((self.ids[found], -score))[:k]
-        return self.ids[found][best], score[best]
+        self.values = (filled @ self.directions).T.copy()
+        self.needed = int(np.ceil(COLLISIONS * len(self.values)))
+
+    def sort(self) -> None:
+        """Build the sorted arrays and note each vector's place in them."""
+        m, n = self.values.shape
+        order = np.argsort(self.values, axis=1)
+        self.sorted = np.take_along_axis(self.values, order, axis=1)
+        self.place = np.empty((m, n), np.uint8)
+        np.put_along_axis(self.place, order, (np.arange(n) * STEPS // n).astype(np.uint8)[None, :], axis=1)
+        self.offset, self.inside = np.empty((m, n), np.uint8), np.empty((m, n), bool)
+
+    def centres(self, queries: np.ndarray) -> np.ndarray:
+        """Each query's own value in every array."""
+        unit = queries / np.abs(queries).max(axis=1, keepdims=True)
+        return (unit / np.sqrt((unit**2).sum(axis=1, keepdims=True))) @ self.directions[:-1]
+
+    def windows(self, centres: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """First place and number of further places of each window, rounded outwards; one row per query."""
+        n = self.values.shape[1]
+        low = np.stack([np.searchsorted(s, c - reach) for s, c in zip(self.sorted, centres.T)], axis=1)
+        high = np.stack([np.searchsorted(s, c + reach, side="right") for s, c in zip(self.sorted, centres.T)], axis=1)
+        first = np.minimum(low, n - 1) * STEPS // n
+        last = np.maximum(high - 1, 0) * STEPS // n
+        return first.astype(np.uint8), np.maximum(last - first, 0).astype(np.uint8)
+
+    def colliding(self, first: np.ndarray, further: np.ndarray) -> np.ndarray:
+        """Positions of the vectors that fall inside enough of one query's windows."""
+        # unsigned: places before the window wrap around to large numbers
+        np.subtract(self.place, first[:, None], out=self.offset)
+        np.less_equal(self.offset, further[:, None], out=self.inside)
+        return np.flatnonzero(self.inside.view(np.uint8).sum(axis=0, dtype=np.uint8) >= self.needed)
+
+    def best(self, found: np.ndarray, number: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and inner products of the k nearest in ``found``, ties to the smaller id."""
+        near = self.vectors[found]
+        rough = near @ query
+        if len(found) > k + 1 and not self.repeats:
+            edge = np.partition(rough, len(rough) - k - 1)[len(rough) - k - 1]
+            kept = rough >= edge - 1e-9 * max(1.0, abs(edge))
+            found, near = found[kept], near[kept]
+        score = (near * query).sum(axis=1)
+        order = np.lexsort((self.ids[found], -score))
+        order = order[self.ids[found[order]] != number]
+        if self.repeats:
+            order = order[np.sort(np.unique(self.ids[found[order]], return_index=True)[1])]
+        return found[order[:k]], score[order[:k]]
+
+    def nearest(self, numbers: np.ndarray, queries: np.ndarray, k: int, reach: float, least: int):
+        """For each query, the k nearest of at least ``least`` vectors that collide with it."""
+        centres = self.centres(queries)
+        first, further = self.windows(centres, reach)
+        for i, (number, query) in enumerate(zip(numbers, queries)):
+            found, wider = self.colliding(first[i], further[i]), reach
+            while len(found) < least:
+                wider *= WIDEN
+                low, more = self.windows(centres[i : i + 1], wider)
+                found = self.colliding(low[0], more[0])
+            yield self.best(found, number, query, k)
+
+    def reaches(self, numbers: np.ndarray, queries: np.ndarray, k: int):
+        """For each query, its k nearest of all vectors and how wide windows must be to find each."""
+        everything = np.arange(len(self.ids))
+        for number, query, centre in zip(numbers, queries, self.centres(queries)):
+            found, score = self.best(everything, number, query, k)
+            apart = np.abs(self.values[:, found] - centre[:, None])
+            yield found, score, np.partition(apart, self.needed - 1, axis=0)[self.needed - 1]
+
+
+def _unpack(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
+    numbers = np.frombuffer(ids, np.int64)
+    return numbers, np.frombuffer(vectors).reshape(len(numbers), -1)
+
+
+def _first_reach(blocks: DataFrame, asked: DataFrame, k: int) -> dict[int, float]:
+    """By length of vector, how wide windows begin, learned from SAMPLE queries and all rows."""
+    sample = asked.orderBy(F.xxhash64("k"), "k").limit(SAMPLE).coalesce(1).mapInArrow(_pack("k", "v", SAMPLE), blocks.schema)
+    queries: dict[int, list] = {}
+    for r in sample.collect():
+        queries.setdefault(r["length"], []).append(_unpack(r["ids"], r["vectors"]))
+
+    def measure(batches):
+        for batch in batches:
+            for r in batch.to_pylist():
+                block = Block(*_unpack(r["ids"], r["vectors"])) if r["length"] in queries else None
+                for numbers, vectors in queries.get(r["length"], ()):
+                    for number, (found, score, reach) in zip(numbers, block.reaches(numbers, vectors, k)):
+                        yield pa.RecordBatch.from_pydict(
+                            {"length": pa.array([r["length"]] * len(found), pa.int32()), "query_id": pa.array([number] * len(found), pa.int64()), "score": score, "reach": reach}
+                        )
+
+    near = blocks.mapInArrow(measure, "length int, query_id long, score double, reach double")
+    order = Window.partitionBy("length", "query_id").orderBy(F.desc("score"), "reach")
+    near = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    learned = near.groupBy("length").agg(F.percentile("reach", F.lit(CAUGHT)).alias("reach"))
+    return {r["length"]: r["reach"] * (1 + 1e-9) + 1e-9 for r in learned.collect()}
 
 
 def nearest_vectors(
@@ -112,41 +175,48 @@ def nearest_vectors(
     product in double precision, ties go to the smaller key, and a query with
     fewer than k candidates gets them all. Null keys and vectors that are
     null, empty, zero or hold null or non-finite numbers take no part; vectors
-    of different lengths don't meet. Other columns are ignored, and an empty
-    table gives an empty table.
+    of different lengths don't meet. Of rows that share a key, the nearest
+    counts. Other columns are ignored, and an empty table gives an empty table.
+    Starts jobs that learn how wide windows begin.
     """
-    rows = table.select(F.col(key).cast("long").alias("k"), F.col(vector).alias("v"))
+    spark = table.sparkSession
     kind = "length int, ids binary, vectors binary"
-    blocks = rows.mapInArrow(_pack("k", "v", BLOCK_ROWS), kind).persist(StorageLevel.DISK_ONLY)
-    asked = table.where(queries).select(F.col(key).cast("long").alias("k"), F.col(vector).alias("v"))
-    asked = asked.mapInArrow(_pack("k", "v", 4 * BLOCK_ROWS), kind).persist(StorageLevel.DISK_ONLY)
-    asked = asked.select(F.col("length"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+    own = (F.col(key).cast("long").alias("k"), F.col(vector).alias("v"))
+    blocks = table.select(*own).mapInArrow(_pack("k", "v", BLOCK_ROWS), kind).persist(StorageLevel.DISK_ONLY)
+    asked = table.where(queries).select(*own)
+    reach = _first_reach(blocks, asked, k)
+    rows = {r["length"]: r["n"] for r in blocks.groupBy("length").agg(F.sum(F.length("ids") / 8).alias("n")).collect()}
 
     def search(batches):
         built, block = None, None
         for batch in batches:
             for r in batch.to_pylist():
                 if built != r["ids"]:
-                    ids = np.frombuffer(r["ids"], np.int64)
-                    built, block = r["ids"], Block(ids, np.frombuffer(r["vectors"]).reshape(len(ids), -1))
-                numbers = np.frombuffer(r["query_ids"], np.int64)
-                vectors = np.frombuffer(r["queries"]).reshape(len(numbers), -1)
-                found = [block.nearest(i, q, k) for i, q in zip(numbers, vectors)]
-                sizes = [len(x) for x, _ in found]
+                    built, block = r["ids"], Block(*_unpack(r["ids"], r["vectors"]))
+                    block.sort()
+                numbers, vectors = _unpack(r["query_ids"], r["queries"])
+                # this block's part of the candidates that a query needs, with room to spare
+                least = min(len(block.ids), int(np.ceil(8 * (k + 1) * len(block.ids) / rows[r["length"]])))
+                # a length that the sample lacks: windows that hold everything
+                start = reach.get(r["length"], 4 * np.sqrt(r["length"] + 1))
+                found = list(block.nearest(numbers, vectors, k, start, least))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.repeat(numbers, sizes)),
-                        pa.array(np.concatenate([x for x, _ in found])),
-                        pa.array(np.concatenate([s for _, s in found])),
+                        pa.array(np.repeat(numbers, [len(x) for x, _ in found])),
+                        pa.array(block.ids[np.concatenate([x for x, _ in found])]),
+                        pa.array(np.concatenate([x for _, x in found])),
                     ],
                     ["query_id", "k", "score"],
                 )
 
-    # every query meets every block; blocks are spread over parts, and queries go to all of them
-    parts = 2 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = blocks.withColumn("part", F.pmod(F.hash("ids"), F.lit(parts)))
+    # every query meets every block: blocks are spread over parts, and queries go to all of them
+    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks.withColumn("part", F.pmod(F.monotonically_increasing_id() % 1000003, F.lit(parts)).cast("int"))
+    asked = asked.mapInArrow(_pack("k", "v", BLOCK_ROWS), kind).select("length", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    found = blocks.join(asked, ["length", "part"]).mapInArrow(search, "query_id long, k long, score double").dropDuplicates(["query_id", "k"])
+    # a given number of partitions keeps these small but laborious parts from being merged into a few tasks
+    met = blocks.repartition(parts, "length", "part").join(asked.repartition(parts, "length", "part"), ["length", "part"])
+    found = met.mapInArrow(search, "query_id long, k long, score double").groupBy("query_id", "k").agg(F.max("score").alias("score"))
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "k")
     ranked = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("k").alias(key), "score")
