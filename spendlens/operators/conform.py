@@ -8,6 +8,8 @@ only :func:`dedupe_exact` shuffles.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,17 +62,32 @@ def conform(df: DataFrame, spec: FeedSpec = PRESCRIBER_FEED, keep: Sequence[str]
     return normalize_text(parse_numbers(select_rename(df, spec, keep), spec), spec)
 
 
+def row_tests(spec: FeedSpec = PRESCRIBER_FEED) -> dict[str, Column]:
+    """What makes a typed row usable downstream, by the column tested: a well-formed
+    id, both drug names, positive count and non-negative money."""
+    return {
+        spec.id_column: matches_id(spec.id_column, spec.id_pattern),
+        spec.brand_column: F.col(spec.brand_column).isNotNull(),
+        spec.item_column: F.col(spec.item_column).isNotNull(),
+        spec.count_column: F.col(spec.count_column) > 0,
+        spec.money_column: F.col(spec.money_column) >= 0,
+    }
+
+
 def valid_row(spec: FeedSpec = PRESCRIBER_FEED) -> Column:
-    """True for a row usable downstream: a well-formed id, both drug names,
-    positive count and non-negative money. Null in any tested column is false."""
-    valid = (
-        matches_id(spec.id_column, spec.id_pattern)
-        & F.col(spec.brand_column).isNotNull()
-        & F.col(spec.item_column).isNotNull()
-        & (F.col(spec.count_column) > 0)
-        & (F.col(spec.money_column) >= 0)
-    )
-    return F.coalesce(valid, F.lit(False))
+    """True for a row that passes all of :func:`row_tests`. Null in any tested column is false."""
+    return F.coalesce(reduce(and_, row_tests(spec).values()), F.lit(False))
+
+
+def rejected_rows(raw: DataFrame, spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:
+    """Landed rows that cleaning drops as invalid, exactly as delivered, with ``reasons``.
+
+    ``reasons`` names the columns whose own test fails, by their clean names.
+    Repeated rows are all kept.
+    """
+    failed = [F.when(~F.coalesce(test, F.lit(False)), F.lit(column)) for column, test in row_tests(spec).items()]
+    typed = conform(raw, spec, keep=spec.raw_columns)
+    return typed.select(*spec.raw_columns, F.array_compact(F.array(*failed)).alias("reasons")).where(F.size("reasons") > 0)
 
 
 def filter_valid_rows(df: DataFrame, spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:

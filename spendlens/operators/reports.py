@@ -6,6 +6,8 @@ state), so map-side partial aggregation bounds the shuffle whatever the skew.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -167,3 +169,36 @@ def generic_substitution_savings(silver: DataFrame, spec: FeedSpec = PRESCRIBER_
         "generic_cost_per_claim",
         (F.col("brand_cost") - F.col("brand_claims") * F.col("generic_cost_per_claim")).alias("saving"),
     )
+
+
+def brand_cost_drivers(silver: DataFrame, years: Sequence[int], spec: FeedSpec = PRESCRIBER_FEED) -> DataFrame:
+    """Each brand drug's change in cost from the year before, split into a price and a volume part.
+
+    One row per year in ``years`` and drug with brand rows in that year or the
+    one before. A change of price counts at the mean of both years' claims, a
+    change of claims at the mean of both prices, so that the parts add up. A
+    drug new or gone is all volume.
+    """
+    drug = [spec.brand_column, spec.item_column]
+    yearly = silver.where(brand_flag(spec)).groupBy(F.col(spec.period_column).cast("int").alias("year"), *drug).agg(
+        F.sum(spec.count_column).alias("claims"), exact_sum(F.col(spec.money_column)).alias("cost")
+    )
+    # every yearly total is one year's "after" and the next one's "before"
+    sides = yearly.withColumn("side", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("year", F.col("year") + F.col("side"))
+    total = lambda c, side: F.coalesce(F.max(F.when(F.col("side") == side, F.col(c))), F.lit(0).cast(yearly.schema[c].dataType))
+    both = sides.where(F.col("year").isin(list(years))).groupBy("year", *drug).agg(
+        total("claims", 1).alias("claims_before"),
+        total("claims", 0).alias("claims_after"),
+        total("cost", 1).alias("cost_before"),
+        total("cost", 0).alias("cost_after"),
+    )
+    before, after = F.col("claims_before"), F.col("claims_after")
+    old_price, new_price = F.try_divide("cost_before", before), F.try_divide("cost_after", after)
+    price_effect = (new_price - old_price) * (before + after) / 2
+    volume_effect = (after - before) * (old_price + new_price) / 2
+    return both.select(
+        "year", F.col(spec.brand_column).alias("brand_name"), F.col(spec.item_column).alias("generic_name"),
+        "claims_before", "claims_after", "cost_before", "cost_after",
+        F.coalesce(price_effect, F.lit(0.0)).alias("price_effect"),
+        F.coalesce(volume_effect, F.col("cost_after") - F.col("cost_before")).alias("volume_effect"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spendlens.operators import conform, learn, metrics, names, outcomes, quality, reports, rollup
 from spendlens.plans import datasets as ds
 from spendlens.plans import forecast, tuning
-from spendlens.plans.stages import Experiment, Layout, Pipeline
+from spendlens.plans.stages import REJECTED_SCHEMA, Experiment, Layout, Pipeline, store_rejected_rows
 from spendlens.plans.workspace import fresh_root, shared_dir
 from spendlens.profile import DEFAULT_STATES, FEATURE_YEAR, FEED_YEARS, LABEL_YEAR, PRESCRIBER_FEED, TOP_FRACTION
 from spendlens.sources.feed import read_feed, read_feed_year, read_revision_lines, read_state_codes
@@ -310,6 +310,11 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, auroc double, precision_at_top_10pct double")
 
 
+def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure each model's metrics are, and its lead over last year's ranking: 95% intervals."""
+    return _experiment(spark, data_dir).intervals()
+
+
 def tune_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated settings of both learned models, and how the chosen ones do on test prescribers."""
     return tuning.tune_models(_experiment(spark, data_dir))
@@ -323,11 +328,24 @@ def flag_next_year_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.flag_spenders(newest, path)
 
 
+def brand_cost_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far prices and how far claims changed each brand drug's cost since the year before."""
+    return reports.brand_cost_drivers(ds.silver_all(spark, data_dir), FEED_YEARS[1:])
+
+
 # -- stored tables ------------------------------------------------------------
 def _pipeline(spark: SparkSession, label: str) -> Pipeline:
     return Pipeline(spark, TableStore(fresh_root(spark, label)), Layout())
 
 
+def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed rows that cleaning drops as invalid, stored by year with the reasons, for the feed's owner to correct."""
+    store = TableStore(fresh_root(spark, "rejected"))
+    for year in FEED_YEARS:
+        store_rejected_rows(store, read_feed_year(spark, data_dir, year), year)
+    return store.read(spark, "rejected_rows", REJECTED_SCHEMA).select("feed_year", *PRESCRIBER_FEED.raw_columns, "reasons")
+
+
 def _source(spark: SparkSession, data_dir: str):
     return lambda year: read_feed_year(spark, data_dir, year)
 

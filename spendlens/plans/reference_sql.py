@@ -477,3 +477,31 @@ SELECT coalesce(gone.npi, come.npi) AS npi,
     WHEN coalesce(gone.npi, come.npi) NOT IN (SELECT npi FROM new) THEN 'removed' ELSE 'updated' END AS action,
   coalesce(gone.n, 0) AS rows_gone, coalesce(come.n, 0) AS rows_new
 FROM gone FULL JOIN come ON gone.npi = come.npi"""
+
+BRAND_COST_DRIVERS_SQL = WITH_SILVER + f""",
+yearly AS (
+  SELECT year, brand_name, generic_name, CAST(sum(total_claims) AS BIGINT) AS n,
+    CAST(sum(CAST(total_drug_cost AS DECIMAL(38,2))) AS DOUBLE) AS cost
+  FROM silver WHERE {_IS_BRAND} GROUP BY ALL
+),
+old AS (SELECT * REPLACE (year + 1 AS year) FROM yearly WHERE year < 2024),
+new AS (SELECT * FROM yearly WHERE year > 2021)
+SELECT year, brand_name, generic_name, coalesce(old.n, 0) AS claims_before, coalesce(new.n, 0) AS claims_after,
+  coalesce(old.cost, 0) AS cost_before, coalesce(new.cost, 0) AS cost_after,
+  coalesce((new.cost / new.n - old.cost / old.n) * (old.n + new.n) / 2, 0) AS price_effect,
+  coalesce((new.n - old.n) * (old.cost / old.n + new.cost / new.n) / 2, coalesce(new.cost, 0) - coalesce(old.cost, 0)) AS volume_effect
+FROM old FULL JOIN new USING (year, brand_name, generic_name)"""
+
+_RAW = ", ".join(RAW_COLUMNS)
+QUARANTINE_REJECTED_ROWS_SQL = f"""WITH raw AS (SELECT *, row_number() OVER () AS line FROM rx_drug_rows),
+typed AS ({_typed_select("raw", None).replace("SELECT ", "SELECT line, ", 1)}),
+tested AS (
+  SELECT line, concat_ws(',',
+    CASE WHEN regexp_full_match(npi, '[0-9]{{10}}') THEN NULL ELSE 'npi' END,
+    CASE WHEN brand_name IS NULL THEN 'brand_name' END,
+    CASE WHEN generic_name IS NULL THEN 'generic_name' END,
+    CASE WHEN total_claims > 0 THEN NULL ELSE 'total_claims' END,
+    CASE WHEN total_drug_cost >= 0 THEN NULL ELSE 'total_drug_cost' END) AS reasons
+  FROM typed
+)
+SELECT feed_year, {_RAW}, string_split(reasons, ',') AS reasons FROM raw JOIN tested USING (line) WHERE reasons <> ''"""

@@ -14,17 +14,19 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators import learn, metrics
+from spendlens.operators import intervals, learn, metrics
 from spendlens.operators.conform import (
     changed_entities,
     conform,
     distinct_with_copies,
     filter_states,
+    rejected_rows,
     silver_from_distinct,
     silver_from_typed,
 )
@@ -53,6 +55,8 @@ MODEL_RESULT_SCHEMA = (
     "test_positive_rate double, auroc double, precision_at_top_10pct double"
 )
 
+REJECTED_SCHEMA = f"feed_year int, {RAW_SCHEMA}, reasons array<string>"
+
 BASELINE_RUN = "baseline_prior_year_brand_cost"
 
 RawSource = Callable[[int], DataFrame]
@@ -316,6 +320,12 @@ def _text(value) -> str:
 FITS = {"logistic_regression": learn.fit_logistic, "gradient_boosted_trees": learn.fit_boosted_trees}
 
 
+def store_rejected_rows(store: TableStore, raw_year: DataFrame, year: int, table: str = "rejected_rows") -> None:
+    """Keep the year's landed rows that cleaning drops as invalid, with reasons; replaces that year alone."""
+    rejected = rejected_rows(raw_year).withColumn("feed_year", F.lit(year))
+    store.replace_partition(rejected, table, "feed_year", year, empty=rejected.isEmpty())
+
+
 class Experiment:
     """One labelled, prepared and split feature year, shared by all three models."""
 
@@ -393,3 +403,17 @@ class Experiment:
             jobs = [pool.submit(baseline), pool.submit(learned, "logistic_regression"),
                     pool.submit(learned, "gradient_boosted_trees")]
             return [j.result() for j in jobs]
+
+    def intervals(self) -> DataFrame:
+        """95% intervals of all three models' metrics, and of each one's lead over the baseline."""
+        scores = {"baseline": self.baseline_scores()}
+        if self.context()["n_train"] > 0:
+            fitted = self.fitted_features()
+            known, new = fitted.transform(self.train), fitted.transform(self.test)
+            scores |= {name: learn.score_with(fit(known), new) for name, fit in FITS.items()}
+        scored = [df.select(F.lit(name).alias("model"), "npi", "label", "score") for name, df in scores.items()]
+        # the metrics and the resamples read the same scores
+        scored = reduce(DataFrame.unionByName, scored).checkpoint(eager=True)
+        missing = dict.fromkeys(intervals.METRICS)
+        values = {name: self.evaluate(scored.where(F.col("model") == name)) if name in scores else missing for name in ("baseline", *FITS)}
+        return intervals.metric_intervals(scored, values, self.context()["n_test"], self.fraction)

@@ -60,6 +60,8 @@ PAIRS = {
     "accept_delivery": (q.accept_delivery, sql.ACCEPT_DELIVERY_SQL),
     "generic_substitution_savings": (q.generic_substitution_savings, sql.GENERIC_SUBSTITUTION_SAVINGS_SQL),
     "refresh_revised_prescribers": (q.refresh_revised_prescribers, sql.REFRESH_REVISED_PRESCRIBERS_SQL),
+    "brand_cost_drivers": (q.brand_cost_drivers, sql.BRAND_COST_DRIVERS_SQL),
+    "quarantine_rejected_rows": (q.quarantine_rejected_rows, sql.QUARANTINE_REJECTED_ROWS_SQL),
     "specialty_cutoffs": (q.specialty_cutoffs, sql.SPECIALTY_CUTOFFS_SQL),
 }
 
