@@ -31,7 +31,7 @@ from spendlens.llm.words import U64, mix, words_of
 END, BEGIN = U64(1), U64(2)
 TOP = 5  # counts above this are trusted as they are
 _KEY = ~U64(0xFFF)  # sequences are told apart by 52 bits, single words by all 64
-CONTEXT = np.dtype([("total", "<f4"), ("left", "<f4"), ("below", "<f4")])
+CONTEXT = np.dtype([("total", "<f4"), ("left", "<f4"), ("below", "<f8")])
 
 
 def _pack(rows: pa.RecordBatch) -> bytes:
