@@ -31,7 +31,7 @@ from spendlens.llm.words import U64, mix, words_of
 END, BEGIN = U64(1), U64(2)
 TOP = 5  # counts above this are trusted as they are
 _KEY = ~U64(0xFFF)  # sequences are told apart by 52 bits, single words by all 64
-CONTEXT = np.dtype([("total", "<f4"), ("left", "<f4"), ("below", "<f8")])
+CONTEXT = np.dtype([("left", "<f4"), ("below", "<f8")])
 
 
 def _pack(rows: pa.RecordBatch) -> bytes:
@@ -76,12 +76,17 @@ class _Block:
         return (self.words, self.index) if length == 1 else np.unique(self.sequence(length), return_inverse=True)
 
 
+def _rounded(sums: np.ndarray) -> np.ndarray:
+    """Sums to eleven digits, whose last two bytes are zero and take no room when packed."""
+    return (sums.astype(np.float64).view(U64) & ~U64(0xFFFF)).view(np.float64)
+
+
 def _add(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     if values.dtype.names is None:
         return np.add.reduceat(values, starts, dtype=values.dtype)
     out = np.empty(len(starts), values.dtype)
     for name in values.dtype.names:
-        out[name] = np.add.reduceat(values[name], starts, dtype=np.float64)
+        out[name] = _rounded(np.add.reduceat(values[name], starts, dtype=np.float64))
     return out
 
 
@@ -120,7 +125,11 @@ def _probabilities(block: _Block, order: int, counts: list, contexts: list, stat
         seen = counts[k - 1][block.distinct(k)[1]]
         d = discounts(stats[k - 1][2:])
         sums = contexts[k - 2][np.unique(block.context(k - 1), return_inverse=True)[1]]
-        total, left, below = (sums[c].astype(np.float64) for c in CONTEXT.names)
+        left, below = (sums[c].astype(np.float64) for c in CONTEXT.names)
+        # some token follows every word, so a context's total is its own count, and the number of texts where one begins
+        total = np.empty(len(seen))
+        total[1:] = counts[k - 2][block.distinct(k - 1)[1]][:-1]
+        total[block.begins] = counts[0][block.index[block.ends[0]]]
         none_left = (total > 0) & (left < 1e-6)  # every word seen often: one more sighting stands for the rest
         total, left = total + none_left, np.where(none_left, 1.0, left)
         known = total > 0
@@ -176,8 +185,8 @@ def katz_scores(docs: DataFrame, train: Column, text: str = "text", key: str = "
             keys, index = np.unique(block.context(k - 1), return_inverse=True)
             out = np.zeros(len(keys), CONTEXT)
             left = (1 - discounts(stats[k - 1][2:])[np.minimum(seen, TOP + 1).astype(int)]) * seen
-            for name, values in (("total", seen), ("left", left), ("below", below)):
-                out[name] = np.bincount(index[first], weights=values, minlength=len(keys))
+            for name, values in (("left", left), ("below", below)):
+                out[name] = _rounded(np.bincount(index[first], weights=values, minlength=len(keys)))
             return keys, out
 
         known = ex.with_answers(known, ex.totals_by_key(known, context_sums, CONTEXT, _add), f"contexts{k}")
