@@ -6,6 +6,10 @@ Strength is a weighted sum of measures of the text, so the weights come from a
 logistic loss on the differences between the measures of preferred and other
 documents. A quantile of the labelled documents' strengths then separates good
 from bad: as many lie below it as are labelled bad.
+
+All labelled documents are learned from. They are dealt into parts that fit one
+task; each part learns weights from pairs of its own documents, and the model
+takes their mean. The quantile is exact and that of all labelled documents.
 """
 
 from __future__ import annotations
@@ -20,8 +24,10 @@ from pyspark.sql import functions as F
 
 from spendlens.llm import exchange as ex
 from spendlens.llm.words import words_of
+from spendlens.operators.ranking import kth_by_histograms
 
-LABELLED = 50_000  # labelled documents to learn from, picked by a hash of their key if there are more
+PART = 50_000  # labelled documents that one task learns from
+RARE = 20  # at least one in so many documents of a part has the rarer label, if need be by copies in several parts
 PARTNERS = 8  # pairs per labelled document
 PENALTY = 1e-3  # on squared weights, which keeps them finite where measures separate the labels fully
 NEAR = 4  # a word counts as repeated if it is among so many words before it
@@ -98,6 +104,37 @@ def fit_strength(measures: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, fl
     return weights, float(strengths[n_bad - 1 : n_bad + 1].mean())
 
 
+def strength(weights: np.ndarray) -> Column:
+    return sum((F.element_at("measures", i + 1) * float(w) for i, w in enumerate(weights)), F.lit(0.0))
+
+
+def learn_strength(labelled: DataFrame, per_part: int = PART) -> tuple[np.ndarray, float]:
+    """As ``fit_strength``, from all rows (k, good, measures) of a table of any size, which is read several times."""
+    sizes = {r["good"]: r["count"] for r in labelled.groupBy("good").count().collect()}
+    n_bad, n = sizes.get(False, 0), sum(sizes.values())
+    parts = max(1, math.ceil(n / per_part))
+    copies = {good: min(parts, math.ceil(n / RARE / size)) for good, size in sizes.items()}
+
+    def fit(part: pa.Table) -> pa.Table:
+        part = part.sort_by("k")
+        measures = part.column("measures").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(MEASURES))
+        weights, begin = fit_strength(measures, part.column("good").to_numpy().astype(bool))
+        return pa.table({"weights": pa.array([weights.tolist()], pa.list_(pa.float64())), "begin": [begin]})
+
+    turns = F.when(F.col("good"), copies.get(True, 1)).otherwise(copies.get(False, 1))
+    dealt = labelled.select("*", F.explode(F.sequence(F.lit(1), turns)).alias("turn"))
+    dealt = dealt.withColumn("part", F.pmod(F.pmod(F.xxhash64("k"), F.lit(parts)) + F.col("turn"), F.lit(parts)))
+    fits = dealt.groupBy("part").applyInArrow(fit, "weights array<double>, begin double").orderBy("weights").collect()
+    if len(fits) < 2 or n_bad in (0, n):
+        return (np.array(fits[0]["weights"]), fits[0]["begin"]) if fits else fit_strength(np.zeros((0, len(MEASURES))), np.zeros(0, bool))
+    weights = np.mean([f["weights"] for f in fits], axis=0)
+    strengths = labelled.select(F.lit(0).alias("all"), strength(weights).alias("s")).persist(StorageLevel.DISK_ONLY)
+    last = kth_by_histograms(strengths, "s", lambda _: F.lit(n_bad), "all").first()["kth"]
+    upto, above = strengths.agg(F.count_if(F.col("s") <= last), F.min(F.when(F.col("s") > last, F.col("s")))).first()
+    strengths.unpersist()
+    return weights, last if upto > n_bad else (last + above) / 2
+
+
 def preference_scores(
     docs: DataFrame,
     labels: DataFrame,
@@ -106,12 +143,12 @@ def preference_scores(
     text: str = "text",
     key: str = "doc_id",
     label: str = "quality",
-    most_labelled: int = LABELLED,
+    per_part: int = PART,
 ) -> DataFrame:
     """(``key``, held_out, score, predicted) for every row of ``docs``.
 
-    Learns from the rows of ``labels`` (``key``, ``label`` 1 or 0) whose
-    document is in ``train``, about ``most_labelled`` of them if there are more.
+    Learns from all rows of ``labels`` (``key``, ``label`` 1 or 0) whose document
+    is in ``train``, in parts of about ``per_part``.
     ``score`` (0 to 1) grows with the document's strength and is ``cut`` where
     good documents begin; ``predicted`` is 1 from there on. Null, empty and
     blank texts are measured as texts without words. Null labels and keys are
@@ -134,13 +171,9 @@ def preference_scores(
     measured = ex.in_small_batches(rows).mapInArrow(measure, f"k {kind}, held_out boolean, measures array<double>")
     measured = measured.persist(StorageLevel.DISK_ONLY)
     marks = labels.select(F.col(key).alias("k"), (F.col(label) == 1).alias("good")).where("good IS NOT NULL")
-    labelled = measured.where("NOT held_out").join(marks, "k")
-    part = min(1.0, most_labelled / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("k"), F.lit(1 << 20)) < part * (1 << 20)).select("good", "measures").orderBy("k").toArrow()
-    values = sample.column("measures").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(MEASURES))
-    weights, begin = fit_strength(values, sample.column("good").to_numpy().astype(bool))
-
-    strength = sum((F.element_at("measures", i + 1) * float(w) for i, w in enumerate(weights)), F.lit(0.0))
-    above = strength - F.lit(begin)
+    labelled = measured.where("NOT held_out").join(marks, "k").select("k", "good", "measures").persist(StorageLevel.DISK_ONLY)
+    weights, begin = learn_strength(labelled, per_part)
+    labelled.unpersist()
+    above = strength(weights) - F.lit(begin)
     score = 1 / (1 + F.exp(-above) * ((1 - cut) / cut))
     return measured.select(F.col("k").alias(key), "held_out", score.alias("score"), (score >= cut).cast("int").alias("predicted"))

@@ -79,3 +79,14 @@ def test_odd_rows(spark):
     unknown = preference_scores(docs, labels.limit(0), F.lit(True)).collect()
     assert {(round(r.score, 9), r.predicted) for r in unknown} == {(0.7, 1)}
     assert preference_scores(docs.limit(0), labels, F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("share", [1.0, 0.02])
+def test_all_labelled_documents_count(spark, share):
+    rows = [r for r in corpus(3000) if r[2] or r[0] % 100 < 100 * share]
+    docs = spark.createDataFrame([r[:2] for r in rows], SCHEMA).repartition(3)
+    labels = spark.createDataFrame([(i, q) for i, _, q in rows], LABELS)
+    out = {r.doc_id: r for r in preference_scores(docs, labels, F.col("doc_id") % 4 != 0, per_part=400).collect()}
+    learned = [(q, out[i].predicted) for i, _, q in rows if i % 4]
+    assert sum(not p for _, p in learned) == sum(not q for q, _ in learned)
+    assert sum(q == out[i].predicted for i, _, q in rows if i % 4 == 0) / sum(i % 4 == 0 for i, _, _ in rows) > 0.97
