@@ -79,3 +79,14 @@ def test_vaccine_rule(spark):
 def test_guarded_ratio(spark, num, den, expected):
     df = spark.createDataFrame([(num, den)], "n double, d double")
     assert df.select(guarded_ratio("n", "d")).first()[0] == expected
+
+
+def test_numbers_at_the_edges(spark):
+    from spendlens.functions import parse_decimal, parse_whole
+
+    cases = {"9223372036854775807": 2**63 - 1, "9223372036854775808": None, "-12.9": -12, "+5": 5, "1e3": 1000, "": None, " ,": None,
+             "000000000000000000007": 7, "1e999": None, "-1e999": None}
+    df = spark.createDataFrame([(t,) for t in cases], "t string").select("t", parse_whole("t").alias("w"), parse_decimal("t").alias("d"))
+    rows = {r.t: r for r in df.collect()}
+    assert {t: r.w for t, r in rows.items()} == cases
+    assert rows["1e999"].d is None and rows["-1e999"].d is None and rows["-12.9"].d == -12.9 and rows[""].d is None
