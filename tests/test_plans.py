@@ -49,3 +49,9 @@ def test_no_python_evaluation(spark, sample, name):
     plan = _plan(df)
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+def test_scan_tasks_hold_no_distinct_rows(spark, sample):
+    plan = _plan(ds.silver_all(spark, sample))
+    scanned = plan[plan.index("Exchange hashpartitioning("):]
+    assert "Aggregate" not in scanned and scanned.count("Exchange") == 1
