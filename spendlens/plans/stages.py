@@ -16,7 +16,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +44,7 @@ SILVER_SCHEMA = (
     "brand_name string, generic_name string, total_claims bigint, total_30day_fills double, "
     "total_day_supply bigint, total_drug_cost double, total_beneficiaries bigint, year int"
 )
+DISTINCT_SCHEMA = f"{SILVER_SCHEMA}, _copies bigint, _valid boolean"
 QUALITY_SCHEMA = (
     "stage string, check string, value double, threshold double, passed boolean, year int, checked_at timestamp"
 )
@@ -127,22 +127,20 @@ class Pipeline:
         """Clean one bronze year into silver, audit before and after, log the audit.
 
         The typed rows are collapsed into distinct rows with their copy
-        counts once and kept (memory, spilling to disk) for the two jobs
-        that read them: the before-cleaning audit, which weights each
-        distinct row by its copies, and the silver write. A lost block is
-        recomputed from the bronze table.
+        counts once and stored for the two jobs that read them: the
+        before-cleaning audit, which weights each distinct row by its copies,
+        and the silver write. Stored, they take no executor memory and come
+        back in files of even size; the next year's replace them.
         """
         bronze = self.store.read(self.spark, self.layout.bronze(year), RAW_SCHEMA, required=True)
-        distinct = distinct_with_copies(conform(bronze, self.spec), self.spec, period=year)
-        distinct = distinct.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            before = quality_report(distinct, STAGE_BEFORE, self.spec, with_rows=True, weight="_copies").collect()
-            bronze_rows = int(before[0]["rows"]) if before else 0
-            no_valid_rows = not before or int(before[0]["valid_rows"]) == 0
-            self.store.replace_partition(silver_from_distinct(distinct, self.spec), self.layout.silver,
-                                         self.spec.period_column, int(year), empty=no_valid_rows)
-        finally:
-            distinct.unpersist()
+        staged = f"{self.layout.silver}_distinct"
+        self.store.overwrite(distinct_with_copies(conform(bronze, self.spec), self.spec, period=year), staged)
+        distinct = self.store.read(self.spark, staged, DISTINCT_SCHEMA, required=True)
+        before = quality_report(distinct, STAGE_BEFORE, self.spec, with_rows=True, weight="_copies").collect()
+        bronze_rows = int(before[0]["rows"]) if before else 0
+        no_valid_rows = not before or int(before[0]["valid_rows"]) == 0
+        self.store.replace_partition(silver_from_distinct(distinct, self.spec), self.layout.silver,
+                                     self.spec.period_column, int(year), empty=no_valid_rows)
         written = self.store.scan_partition(self.spark, self.layout.silver, self.spec.period_column, int(year),
                                             SILVER_SCHEMA)
         after = quality_report(written, STAGE_AFTER, self.spec, with_rows=True).collect()

@@ -55,6 +55,15 @@ def test_stages_end_to_end_and_reruns(spark, scratch_dir):
     assert _counts(pipe.gold()) == {2022: 1}
 
 
+def test_silver_year_is_stored_in_few_files(spark, scratch_dir):
+    feed = feed_df(spark, [(2022, {"tot_clms": str(n)}) for n in range(20, 80)])
+    pipe = _pipe(spark, scratch_dir)
+    pipe.stage_bronze(lambda year: feed_year(feed, year), [2022])
+    pipe.stage_silver([2022])
+    assert pipe.silver().count() == 60
+    assert len(pipe.silver().inputFiles()) == 1
+
+
 def test_bronze_state_filter_is_exact(spark, scratch_dir):
     pipe = _pipe(spark, scratch_dir)
     rows = {r["year"]: r["rows"] for r in pipe.stage_bronze(_source(spark), [2022, 2023], ["CT"]).collect()}
