@@ -406,7 +406,8 @@ def table_scan_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_replace_year(spark: SparkSession, data_dir: str) -> DataFrame:
     pipe = _built(spark, data_dir, "replace", gold=False)
-    new_rows = ds.revision_silver(spark, data_dir, REVISED_YEAR)
+    # stored first, as replacing a year reads the new rows twice: to check their years and to write them
+    new_rows = ds.stored(ds.revision_silver(spark, data_dir, REVISED_YEAR))
     pipe.store.replace_partition(new_rows, pipe.layout.silver, "year", REVISED_YEAR)
     return pipe.silver()
 

@@ -4,7 +4,7 @@ from pyspark.errors import AnalysisException
 from spendlens.operators import conform
 from spendlens.plans.stages import REJECTED_SCHEMA, store_rejected_rows
 from spendlens.sources.tables import TableStore
-from tests.rows import raw_df
+from tests.rows import feed_df, raw_df
 
 SILVER_NAMES = ["npi", "last_org_name", "first_name", "city", "state", "specialty", "brand_name", "generic_name",
                 "total_claims", "total_30day_fills", "total_day_supply", "total_drug_cost", "total_beneficiaries"]
@@ -82,3 +82,9 @@ def test_storing_a_years_rejected_rows_again_replaces_that_year(spark, scratch_d
     for year, rows in ((2021, [bad, {}]), (2022, [bad, bad]), (2023, [bad]), (2022, [bad, {}]), (2023, [{}])):
         store_rejected_rows(store, raw_df(spark, rows), year)
     assert sorted(r.feed_year for r in store.read(spark, "rejected_rows", REJECTED_SCHEMA).collect()) == [2021, 2022]
+
+
+def test_cleaning_fits_in_one_compiled_method(spark):
+    """Java never compiles methods of over 8000 bytes, and each row would pass through one that is interpreted."""
+    stages = conform.typed_with_period(feed_df(spark, [(2022, {})]))._jdf.queryExecution().debug().codegenToSeq()
+    assert stages.size() == 1 and 0 < stages.head()._3().maxMethodCodeSize() <= 8000
