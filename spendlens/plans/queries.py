@@ -181,7 +181,7 @@ def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generic_substitution_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What generics of the same ingredient would save each prescriber, by year and ingredient."""
-    return reports.generic_substitution_savings(ds.silver_all(spark, data_dir))
+    return reports.generic_substitution_savings(ds.drug_spending(spark, data_dir))
 
 
 def misspelt_drug_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +330,7 @@ def flag_next_year_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_cost_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far prices and how far claims changed each brand drug's cost since the year before."""
-    return reports.brand_cost_drivers(ds.silver_all(spark, data_dir), FEED_YEARS[1:])
+    return reports.brand_cost_drivers(ds.drug_spending(spark, data_dir), FEED_YEARS[1:])
 
 
 # -- stored tables ------------------------------------------------------------
