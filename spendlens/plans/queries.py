@@ -186,7 +186,7 @@ def generic_substitution_savings(spark: SparkSession, data_dir: str) -> DataFram
 
 def misspelt_drug_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drug names that may be misspellings of one another, over all years."""
-    return names.misspelt_names(ds.silver_all(spark, data_dir))
+    return names.misspelt_names(ds.drug_spending(spark, data_dir))
 
 
 # -- cutoffs and labels -------------------------------------------------------

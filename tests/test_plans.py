@@ -57,7 +57,7 @@ def test_scan_tasks_hold_no_distinct_rows(spark, sample):
     assert "Aggregate" not in scanned and scanned.count("Exchange") == 1
 
 
-@pytest.mark.parametrize("name", ["generic_substitution_savings", "brand_cost_drivers"])
+@pytest.mark.parametrize("name", ["generic_substitution_savings", "misspelt_drug_names", "brand_cost_drivers"])
 def test_reports_read_cleaned_rows(spark, sample, name):
     plan = _plan(getattr(q, name)(spark, sample))
     assert "FileScan" in plan and "prscrbr_npi" not in plan
