@@ -65,3 +65,13 @@ def test_a_table_of_several_files_is_streamed_whole(spark, scratch_dir):
     assert queries.stream_silver_append(spark, scratch_dir).count() == 30
     totals = queries.stream_gold_totals(spark, scratch_dir).collect()
     assert sum(r["total_claims"] for r in totals) == sum(range(1, 31))
+
+
+def test_streamed_rows_are_cleaned_once(spark, scratch_dir):
+    """The test for validity stays behind the shuffle, so that it does not repeat the cleaning."""
+    src = os.path.join(scratch_dir, "in")
+    _write_files(spark, src, [ROWS])
+    query = landing.start_silver(_stream(spark, src), os.path.join(scratch_dir, "silver"), os.path.join(scratch_dir, "ck"))
+    landing.drain(query)
+    plan = query._jsq.explainInternal(False)
+    assert " Filter " in plan and " Filter " not in plan[plan.index("StreamingDeduplicate"):]
