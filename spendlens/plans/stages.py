@@ -1,8 +1,8 @@
 """The staged pipeline: bronze -> silver (+ quality log) -> gold -> model.
 
-Each stage reads only what the previous one stored and processes one year
-at a time, replacing that year alone, so rerunning a year is idempotent and
-never touches the others. A stopped run is resumed by calling it again with
+Each stage reads only what the previous one stored and processes each year
+by itself, replacing that year alone, so rerunning a year is idempotent and
+never touches the others. Silver and gold work on a few years at once. A stopped run is resumed by calling it again with
 the same ``run_id``: years already recorded as finished in the run ledger
 are skipped, and a year interrupted mid-write is simply redone, since its
 write replaces the whole year.
@@ -11,8 +11,10 @@ write replaces the whole year.
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -59,6 +61,8 @@ REJECTED_SCHEMA = f"feed_year int, {RAW_SCHEMA}, reasons array<string>"
 
 BASELINE_RUN = "baseline_prior_year_brand_cost"
 
+YEARS_AT_ONCE = 4  # a year's jobs are too short or uneven to keep a cluster busy alone
+
 RawSource = Callable[[int], DataFrame]
 
 
@@ -86,6 +90,12 @@ class Pipeline:
         self.layout = layout
         self.spec = spec
         self.run_id = run_id
+        self._appending = threading.Lock()  # two jobs can't append to one table at a time
+
+    def _for_each(self, years: Sequence[int], work: Callable[[int], object]) -> list:
+        """What ``work`` returns for each year, in order; different years run at once."""
+        with ThreadPoolExecutor(YEARS_AT_ONCE if len(set(years)) == len(years) else 1) as pool:
+            return list(pool.map(work, years))
 
     # -- run ledger -------------------------------------------------------
     def _finished(self, stage: str) -> set[int]:
@@ -99,7 +109,8 @@ class Pipeline:
         if self.run_id is None:
             return
         row = self.spark.createDataFrame([(self.run_id, stage, int(year))], "run_id string, stage string, year int")
-        self.store.append(row.withColumn("finished_at", F.current_timestamp()), self.layout.ledger, single_file=True)
+        with self._appending:
+            self.store.append(row.withColumn("finished_at", F.current_timestamp()), self.layout.ledger, single_file=True)
 
     # -- bronze -----------------------------------------------------------
     def ingest_year(self, source: RawSource, year: int, states: Sequence[str] | None = None) -> int:
@@ -130,10 +141,10 @@ class Pipeline:
         counts once and stored for the two jobs that read them: the
         before-cleaning audit, which weights each distinct row by its copies,
         and the silver write. Stored, they take no executor memory and come
-        back in files of even size; the next year's replace them.
+        back in files of even size; they are emptied once silver is written.
         """
         bronze = self.store.read(self.spark, self.layout.bronze(year), RAW_SCHEMA, required=True)
-        staged = f"{self.layout.silver}_distinct"
+        staged = f"{self.layout.silver}_distinct_{int(year)}"
         self.store.overwrite(distinct_with_copies(conform(bronze, self.spec), self.spec, period=year), staged)
         distinct = self.store.read(self.spark, staged, DISTINCT_SCHEMA, required=True)
         before = quality_report(distinct, STAGE_BEFORE, self.spec, with_rows=True, weight="_copies").collect()
@@ -141,6 +152,7 @@ class Pipeline:
         no_valid_rows = not before or int(before[0]["valid_rows"]) == 0
         self.store.replace_partition(silver_from_distinct(distinct, self.spec), self.layout.silver,
                                      self.spec.period_column, int(year), empty=no_valid_rows)
+        self.store.overwrite(self.spark.createDataFrame([], DISTINCT_SCHEMA), staged)
         written = self.store.scan_partition(self.spark, self.layout.silver, self.spec.period_column, int(year),
                                             SILVER_SCHEMA)
         after = quality_report(written, STAGE_AFTER, self.spec, with_rows=True).collect()
@@ -159,13 +171,14 @@ class Pipeline:
             "stage string, check string, value double, threshold double, passed boolean",
         )
         stamped = df.withColumn("year", F.lit(int(year)).cast("int")).withColumn("checked_at", F.current_timestamp())
-        self.store.append(stamped, self.layout.quality_log, single_file=True)
+        with self._appending:
+            self.store.append(stamped, self.layout.quality_log, single_file=True)
 
     def stage_silver(self, years: Sequence[int]) -> DataFrame:
         """Per year: clean, replace the year in silver, audit twice, append the audit."""
         done = self._finished("silver")
-        rows = []
-        for year in years:
+
+        def counts(year: int) -> tuple[int, int, int]:
             if year in done:
                 bronze_rows = self.store.read(self.spark, self.layout.bronze(year), RAW_SCHEMA).count()
                 silver_rows = self.store.scan_partition(
@@ -174,8 +187,9 @@ class Pipeline:
             else:
                 bronze_rows, silver_rows = self.silver_year(year)
                 self._mark("silver", year)
-            rows.append((int(year), bronze_rows, silver_rows))
-        return self.spark.createDataFrame(rows, "year int, bronze_rows bigint, silver_rows bigint")
+            return int(year), bronze_rows, silver_rows
+
+        return self.spark.createDataFrame(self._for_each(years, counts), "year int, bronze_rows bigint, silver_rows bigint")
 
     # -- gold -------------------------------------------------------------
     def gold_year(self, year: int) -> None:
@@ -189,10 +203,12 @@ class Pipeline:
     def stage_gold(self, years: Sequence[int]) -> DataFrame:
         """Per year: read that year of silver, roll it up, replace that year of gold."""
         done = self._finished("gold")
-        for year in years:
-            if year not in done:
-                self.gold_year(year)
-                self._mark("gold", year)
+
+        def renew(year: int) -> None:
+            self.gold_year(year)
+            self._mark("gold", year)
+
+        self._for_each([year for year in years if year not in done], renew)
         return self.gold()
 
     def silver(self) -> DataFrame:
@@ -381,8 +397,6 @@ class Experiment:
         The three are independent, so they run as concurrent Spark jobs from
         separate threads and share the cluster instead of queueing.
         """
-        from concurrent.futures import ThreadPoolExecutor
-
         params = {"logistic_regression": learn.LOGISTIC_PARAMS, "gradient_boosted_trees": learn.TREE_PARAMS}
         trained = self.context()["n_train"] > 0
         fitted = self.fitted_features() if trained else None

@@ -28,10 +28,13 @@ def _struct(schema: StructType | str) -> StructType:
     return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The Parquet table at ``path``, or zero rows if nothing was ever written there."""
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, table: str | None = None) -> DataFrame:
+    """The Parquet table at ``path``, or zero rows if nothing was ever written there.
+
+    ``table`` is the folder of the whole table where ``path`` is one partition of it.
+    """
     try:
-        return spark.read.schema(_struct(schema)).parquet(path)
+        return spark.read.schema(_struct(schema)).option("basePath", table or path).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -58,8 +61,9 @@ class TableStore:
         return read_or_empty(spark, self.path(name), schema)
 
     def scan_partition(self, spark: SparkSession, name: str, column: str, value, schema: StructType | str) -> DataFrame:
-        """Only the rows of one partition; the predicate prunes the other folders."""
-        return self.read(spark, name, schema).where(F.col(column) == F.lit(value))
+        """Only the rows of one partition. Other partitions are not even listed, so they may be replaced meanwhile."""
+        table = self.path(name)
+        return read_or_empty(spark, f"{table}/{column}={value}", schema, table).where(F.col(column) == F.lit(value))
 
     def overwrite(self, df: DataFrame, name: str) -> None:
         """Create or replace the whole table, schema included."""

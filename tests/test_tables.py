@@ -44,6 +44,16 @@ def test_scan_prunes_partitions(spark, scratch_dir):
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
 
 
+def test_scan_does_not_list_other_years(spark, scratch_dir):
+    """They may be replaced at the same time."""
+    store = TableStore(scratch_dir)
+    for year in (2021, 2022):
+        store.replace_partition(spark.createDataFrame([("a", 1, year)], SCHEMA), "t", "year", year)
+    scan = store.scan_partition(spark, "t", "year", 2021, SCHEMA)
+    assert [tuple(r) for r in scan.collect()] == [("a", 1, 2021)]
+    assert scan.inputFiles() and all("/year=2021/" in f for f in scan.inputFiles())
+
+
 def test_overwrite_replaces_schema_and_append_adds(spark, scratch_dir):
     store = TableStore(scratch_dir)
     store.overwrite(spark.createDataFrame([(1,)], "old int"), "w")
