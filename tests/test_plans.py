@@ -57,6 +57,10 @@ def test_scan_tasks_hold_no_distinct_rows(spark, sample):
     assert "Aggregate" not in scanned and scanned.count("Exchange") == 1
 
 
+def test_a_years_rows_are_dealt_out_once(spark, sample):
+    assert _plan(ds.silver_year(spark, sample, 2023)).count("Exchange") == 1
+
+
 @pytest.mark.parametrize("name", ["generic_substitution_savings", "misspelt_drug_names", "brand_cost_drivers"])
 def test_reports_read_cleaned_rows(spark, sample, name):
     plan = _plan(getattr(q, name)(spark, sample))
