@@ -41,6 +41,15 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, tabl
         return spark.createDataFrame([], _struct(schema))
 
 
+def in_partition(df: DataFrame, column: str, value, marker: str) -> DataFrame:
+    """``df`` with ``column`` as a constant; reading it fails with ``marker`` if a row has another value or null.
+
+    Spark sorts rows by the partition column before it writes them, unless that is a constant.
+    """
+    own = F.when(F.col(column) == F.lit(value), F.lit(True)).otherwise(F.raise_error(F.lit(marker)).cast("boolean"))
+    return df.where(own).withColumn(column, F.lit(value).cast(df.schema[column].dataType))
+
+
 class TableStore:
     """Named Parquet tables below ``root`` (a folder every executor can reach)."""
 
@@ -94,10 +103,9 @@ class TableStore:
             cleared.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
             return
         marker = f"row outside {column}={value} offered to {name}"
-        guard = F.when(F.col(column) == F.lit(value), F.col(column)).otherwise(F.raise_error(F.lit(marker)))
         try:
             (
-                df.withColumn(column, guard)
+                in_partition(df, column, value, marker)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(column)

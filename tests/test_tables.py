@@ -1,7 +1,7 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from spendlens.sources.tables import PartitionMismatch, TableStore
+from spendlens.sources.tables import PartitionMismatch, TableStore, in_partition
 
 SCHEMA = "k string, v int, year int"
 
@@ -29,6 +29,22 @@ def test_wrong_year_is_rejected_before_writing(spark, scratch_dir):
     assert _rows(store, spark) == [("a", 1, 2021)]
 
 
+@pytest.mark.parametrize("stray", [2023, None])
+def test_wrong_year_fails_the_write_of_counted_rows(spark, scratch_dir, stray):
+    store = TableStore(scratch_dir)
+    store.replace_partition(spark.createDataFrame([("a", 1, 2021)], SCHEMA), "t", "year", 2021)
+    with pytest.raises(PartitionMismatch):
+        store.replace_partition(spark.createDataFrame([("x", 9, 2021), ("y", 9, stray)], SCHEMA), "t", "year", 2021, empty=False)
+    assert _rows(store, spark) == [("a", 1, 2021)]
+
+
+def test_rows_of_one_partition_need_no_sort(spark):
+    """Spark leaves out the sort before a partitioned write only where the partition column is a constant."""
+    rows = in_partition(spark.createDataFrame([("a", 1, 2021)], SCHEMA), "year", 2021, "stray row")
+    assert "2021 AS year#" in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in rows.collect()] == [("a", 1, 2021)]
+
+
 def test_missing_table_is_created_and_reads_empty_before(spark, scratch_dir):
     store = TableStore(scratch_dir)
     assert store.read(spark, "t", SCHEMA).count() == 0
